@@ -30,15 +30,3 @@ def equal_width_bin(x: Column, mn, mx, bins: int, clamp: bool = False) -> Column
     if clamp:
         idx = F.greatest(idx, F.lit(0))
     return F.when(x.isNull(), F.lit(None)).when(mx_c == mn_c, F.lit(0)).otherwise(idx).cast("int")
-
-
-def bin_low(mn, mx, bins: int, b: Column) -> Column:
-    """Lower edge ``mn + bin * w`` with ``w = (mx - mn) / bins``."""
-    w = (F.lit(mx).cast("double") - F.lit(mn).cast("double")) / F.lit(float(bins))
-    return F.lit(mn).cast("double") + b.cast("double") * w
-
-
-def bin_high(mn, mx, bins: int, b: Column) -> Column:
-    """Upper edge ``mn + (bin + 1) * w``."""
-    w = (F.lit(mx).cast("double") - F.lit(mn).cast("double")) / F.lit(float(bins))
-    return F.lit(mn).cast("double") + (b.cast("double") + F.lit(1.0)) * w
