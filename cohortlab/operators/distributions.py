@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.binning import equal_width_bin, usable_double
+from cohortlab.functions.pairs import fan_out_pairs, pair_names
 
 
 def value_ranges(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
@@ -73,16 +74,13 @@ def pair_grid(df: DataFrame, cols: Sequence[str], bins: int = 10,
     most ``pairs * bins**2`` rows per task whatever the input size.
     """
     ranges = ranges or value_ranges(df, cols)
-    binned = df.select(*[
-        (equal_width_bin(usable_double(c), ranges[c][0], ranges[c][1], bins)
-         if ranges[c][0] is not None else F.lit(None).cast("int")).alias(f"b_{c}")
-        for c in cols])
-    cells = [F.struct(F.lit(a).alias("x_col"), F.lit(b).alias("y_col"),
-                      F.col(f"b_{a}").alias("x_bin"), F.col(f"b_{b}").alias("y_bin"))
-             for i, a in enumerate(cols) for b in cols[i + 1:]]
-    return binned.select(F.inline(F.array(*cells))) \
-        .filter(F.col("x_bin").isNotNull() & F.col("y_bin").isNotNull()) \
-        .groupBy("x_col", "y_col", "x_bin", "y_bin").agg(F.count(F.lit(1)).alias("n"))
+    bins_of = [(equal_width_bin(usable_double(c), ranges[c][0], ranges[c][1], bins)
+                if ranges[c][0] is not None else F.lit(None).cast("int")) for c in cols]
+    cells = fan_out_pairs(df, bins_of).filter(F.col("x").isNotNull() & F.col("y").isNotNull()) \
+        .groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+    x_col, y_col = pair_names(cols, F.col("pair"))
+    return cells.select(x_col.alias("x_col"), y_col.alias("y_col"), F.col("x").alias("x_bin"),
+                        F.col("y").alias("y_bin"), "n")
 
 
 def trend(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.binning import usable_double
+from cohortlab.functions.pairs import fan_out_pairs, pair_names
 
 PSI_FLOOR = 0.0001
 
@@ -20,27 +21,22 @@ PSI_FLOOR = 0.0001
 def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every column pair (x before y) over rows where both are present.
 
-    Null when fewer than two rows or either side has zero variance. Built from
-    sample covariance and pairwise standard deviations, which stay defined
-    where a direct correlation would divide by zero.
+    Null when fewer than two rows or either side has zero variance. Each row
+    fans out to one ``(pair, x, y)`` row per pair; the grouped aggregate has
+    one small group per pair and combines map-side. It is built from sample
+    covariance and pairwise standard deviations, which stay defined where a
+    direct correlation would divide by zero.
     """
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            x, y = F.col(a).cast("double"), F.col(b).cast("double")
-            both = x.isNotNull() & y.isNotNull()
-            k = f"{a}__{b}"
-            aggs += [F.count_if(both).alias(f"n__{k}"), F.covar_samp(x, y).alias(f"cov__{k}"),
-                     F.stddev_samp(F.when(both, x)).alias(f"sx__{k}"),
-                     F.stddev_samp(F.when(both, y)).alias(f"sy__{k}")]
-            pairs.append((a, b, k))
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(
-        F.lit(a).alias("x_col"), F.lit(b).alias("y_col"), F.col(f"n__{k}").alias("n"),
-        F.when((F.col(f"n__{k}") >= 2) & (F.col(f"sx__{k}") > 0) & (F.col(f"sy__{k}") > 0),
-               F.col(f"cov__{k}") / (F.col(f"sx__{k}") * F.col(f"sy__{k}"))).alias("corr"))
-        for a, b, k in pairs])
-    return wide.select(F.inline(rows))
+    fanned = fan_out_pairs(df, [F.col(c).cast("double") for c in cols])
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    stats = fanned.groupBy("pair").agg(
+        F.count_if(both).alias("n"), F.covar_samp(x, y).alias("cov"),
+        F.stddev_samp(x).alias("sx"), F.stddev_samp(y).alias("sy"))
+    x_col, y_col = pair_names(cols, F.col("pair"))
+    return stats.select(x_col.alias("x_col"), y_col.alias("y_col"), "n", F.when(
+        (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
+        F.col("cov") / (F.col("sx") * F.col("sy"))).alias("corr"))
 
 
 def _clamped_bin(x: Column, mn: float, mx: float, bins: int) -> Column:
