@@ -10,6 +10,7 @@ from cohortlab.functions.labels import band_preset, decode_preset
 from cohortlab.operators import distributions as D
 from cohortlab.plans.common import CURRENT_EXAMS_SQL, current
 from cohortlab.plans.exploration import _band_sql, _case_sql
+from cohortlab.session import materialize
 
 
 def _hist_sql(col: str, bins: int, name: bool = False) -> str:
@@ -69,7 +70,8 @@ AGE_BAND_SEX_ROWS_SQL = (f"WITH {CURRENT_EXAMS_SQL}\nSELECT exam_id, {_band_sql(
 
 
 def _hist(spark: SparkSession, root: str, col: str, bins: int) -> DataFrame:
-    return D.histogram(current(spark, root).select(col), col, bins)
+    values = materialize(spark, current(spark, root).select(col), f"values_{col}")
+    return D.histogram(values, col, bins)
 
 
 def hist_age(spark: SparkSession, root: str) -> DataFrame:
@@ -105,7 +107,7 @@ def hist_target(spark: SparkSession, root: str) -> DataFrame:
 def histograms_one_scan(spark: SparkSession, root: str) -> DataFrame:
     """The six histograms in one long result: one range pass, one binning pass."""
     cols = [c for c, _ in P.HISTOGRAMS]
-    return D.histograms(current(spark, root).select(*cols), P.HISTOGRAMS)
+    return D.histograms(materialize(spark, current(spark, root).select(*cols), "histogram_values"), P.HISTOGRAMS)
 
 
 def age_vs_trestbps(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +117,8 @@ def age_vs_trestbps(spark: SparkSession, root: str) -> DataFrame:
 
 def pair_grid(spark: SparkSession, root: str) -> DataFrame:
     """Binned joint counts for every pair of the 14 measure columns (a scatter matrix)."""
-    return D.pair_grid(current(spark, root).select(*P.MEASURES), P.MEASURES, 10)
+    values = materialize(spark, current(spark, root).select(*P.MEASURES), "pair_grid_values")
+    return D.pair_grid(values, P.MEASURES, 10)
 
 
 def age_vs_thalach(spark: SparkSession, root: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab import presets as P
-from cohortlab.session import fresh_dir
+from cohortlab.session import fresh_dir, spread
 from cohortlab.sources import extracts as X
 from cohortlab.sources.tables import read_table
 
@@ -89,7 +90,8 @@ INFER_EXTRACT_SCHEMA_SQL = _infer_sql()
 
 def classified_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every landed line with its status, reason and typed values."""
-    return X.classify_lines(read_table(spark, root, "exam_csv_lines"), P.MEASURES, DECIMAL_COLUMNS)
+    lines = spread(read_table(spark, root, "exam_csv_lines").select("file_name", "line_no", "line"))
+    return X.classify_lines(lines, P.MEASURES, DECIMAL_COLUMNS)
 
 
 def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -108,9 +110,17 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str])
 
 
 def write_ingest(spark: SparkSession, classified: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write accepted rows to the typed table and rejected lines to the quarantine, idempotently."""
-    append_new(spark, X.accepted_rows(classified, P.MEASURES), table_path, LINE_KEY)
-    append_new(spark, X.rejected_rows(classified), quarantine_path, LINE_KEY)
+    """Write accepted rows to the typed table and rejected lines to the quarantine, idempotently.
+
+    The classified lines are kept (memory, then disk) for the two writes so
+    each line is parsed once; a lost block is recomputed from the lines.
+    """
+    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        append_new(spark, X.accepted_rows(kept, P.MEASURES), table_path, LINE_KEY)
+        append_new(spark, X.rejected_rows(kept), quarantine_path, LINE_KEY)
+    finally:
+        kept.unpersist()
 
 
 def ingest_exam_extracts(spark: SparkSession, root: str) -> DataFrame:

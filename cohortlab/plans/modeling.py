@@ -14,7 +14,7 @@ from cohortlab.operators import model as T
 from cohortlab.operators import split as S
 from cohortlab.operators.predictions import latest_predictions
 from cohortlab.plans.common import CURRENT_EXAMS_SQL, current
-from cohortlab.session import fresh_dir
+from cohortlab.session import fresh_dir, materialize
 from cohortlab.sources.tables import read_table
 
 _BUCKET_SQL = ("CAST(CAST(concat('0x', substr(md5(concat('{seed}:', CAST({key} AS VARCHAR))), 1, 8)) AS BIGINT) "
@@ -106,9 +106,13 @@ class FittedTree:
 
 
 def fit_default_tree(spark: SparkSession, root: str, model_dir: str | None = None) -> FittedTree:
-    """Fit the default tree on the usable training side and save it under ``model_dir``."""
+    """Fit the default tree on the usable training side and save it under ``model_dir``.
+
+    The training rows are written once and read back, so the learner's
+    several passes scan a plain table instead of re-running deduplication.
+    """
     split = _usable_split(spark, root)
-    train = split.filter(F.col("side") == "train")
+    train = materialize(spark, split.filter(F.col("side") == "train").select(*P.FEATURES, P.LABEL), "train_rows")
     model = T.fit_tree(train, P.FEATURES, P.LABEL, seed=P.SPLIT_SEED, **P.TREE_PARAMS)
     path = T.save_model(model, model_dir or fresh_dir(spark, "tree_model"))
     return FittedTree(model, path)

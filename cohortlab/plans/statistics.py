@@ -9,6 +9,7 @@ from cohortlab import presets as P
 from cohortlab.functions.keys import month_start, normalise_site
 from cohortlab.operators import stats as T
 from cohortlab.plans.common import CURRENT_EXAMS_SQL, current
+from cohortlab.session import materialize
 
 FEATURE_CORRELATIONS_SQL = f"WITH {CURRENT_EXAMS_SQL}\n" + "\nUNION ALL\n".join(
     f"SELECT '{a}' AS x_col, '{b}' AS y_col, count_if({a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
@@ -56,7 +57,7 @@ def feature_drift_psi(spark: SparkSession, root: str) -> DataFrame:
     year = F.year("exam_ts")
     side = F.when(year == 2023, F.lit("base")).when(year == 2025, F.lit("current"))
     df = current(spark, root).select("exam_ts", *P.FEATURES).filter(year.isin(2023, 2025))
-    return T.population_stability(df, P.FEATURES, side, bins=10)
+    return T.population_stability(materialize(spark, df, "drift_values"), P.FEATURES, side, bins=10)
 
 
 def approx_measure_quantiles(spark: SparkSession, root: str) -> DataFrame:

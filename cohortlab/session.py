@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: UTC calendar arithmetic, adaptive
 # execution (partition coalescing and skew-join splitting), and no web UI.
@@ -62,3 +62,29 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the work root for one run of one job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table below the work root and return it read back.
+
+    Used where a job reads the same derived rows in several passes: the rows
+    are computed once, later passes scan only the columns they need, and the
+    written table cuts the lineage a retry would otherwise recompute.
+    """
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions than cores.
+
+    A small table in one file with one row group is read by a single task;
+    for CPU-heavy per-row work (text parsing) that task would be the whole
+    job. A large, well-split input already has enough partitions and is left
+    as it is, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

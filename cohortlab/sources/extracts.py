@@ -49,7 +49,9 @@ def valid_header(names: Column, expected: Sequence[str]) -> Column:
 
 
 def _field(fields: Column, names: Column, col: str) -> Column:
-    return F.trim(F.element_at(fields, F.array_position(names, F.lit(col)).cast("int")))
+    """Trimmed field at the header position of ``col``; null when the line has no such field."""
+    pos = F.array_position(names, F.lit(col)).cast("int")
+    return F.when(pos > 0, F.trim(F.try_element_at(fields, pos)))
 
 
 def _int_ok(v: Column) -> Column:
@@ -62,32 +64,42 @@ def classify_lines(lines: DataFrame, columns: Sequence[str], decimal_columns: Se
 
     ``headers`` (one row per file: ``file_name, _names, header_ok, has_bom,
     crlf``) may come from earlier input, as when a stream's batch holds only
-    part of a file; by default it is built from the lines themselves.
+    part of a file; by default it is built from the lines themselves. Each
+    field is extracted and checked once, in its own column, and the status,
+    reason and typed values read those columns. The trimmed field texts stay
+    in the output as ``_v_<column>`` for schema inference.
     """
     cleaned = lines.withColumn("_clean", clean_line(F.col("line")))
     if headers is None:
         headers = file_headers(cleaned, columns)
     joined = cleaned.join(bounded_broadcast(headers, HEADER_ROW_LIMIT), "file_name", "left")
-    fields = F.split(F.col("_clean"), ",", -1)
-    names = F.col("_names")
-    header_ok = F.coalesce(F.col("header_ok"), F.lit(False))
-    is_header = F.col("line_no") == 1
     trimmed = F.trim(F.col("_clean"))
-    skipped = (trimmed == "") | trimmed.startswith("#") | valid_header(header_names(F.col("_clean")), columns)
-    values = {c: _field(fields, names, c) for c in columns}
-    bad_value = F.lit(False)
-    for c in columns:
-        ok = values[c].rlike(DECIMAL_PATTERN) if c in decimal_columns else _int_ok(values[c])
-        bad_value = bad_value | ~F.coalesce(ok, F.lit(False))
-    status = F.when(~header_ok, "rejected").when(is_header, "header").when(skipped, "skipped") \
-        .when(F.size(fields) != len(columns), "rejected").when(bad_value, "rejected").otherwise("accepted")
-    reason = F.when(~header_ok, "bad_header").when(is_header | skipped, F.lit(None)) \
-        .when(F.size(fields) != len(columns), "field_count").when(bad_value, "bad_value")
-    typed = [F.when(status == "accepted", values[c].try_cast("double" if c in decimal_columns else "int"))
-             .alias(c) for c in columns]
-    return joined.select("file_name", "line_no", "line", status.alias("status"), reason.alias("reason"),
-                         header_ok.alias("header_ok"), F.col("has_bom"), F.col("crlf"), names.alias("_names"),
-                         *typed)
+    step1 = joined.select(
+        "file_name", "line_no", "line", "_names", "has_bom", "crlf",
+        F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"),
+        F.split(F.col("_clean"), ",", -1).alias("_fields"),
+        ((trimmed == "") | trimmed.startswith("#") |
+         valid_header(header_names(F.col("_clean")), columns)).alias("_skip"))
+    step2 = step1.select("*", F.size("_fields").alias("_n_fields"),
+                         *[_field(F.col("_fields"), F.col("_names"), c).alias(f"_v_{c}") for c in columns])
+    checks = [(F.col(f"_v_{c}").rlike(DECIMAL_PATTERN) if c in decimal_columns else _int_ok(F.col(f"_v_{c}")))
+              for c in columns]
+    all_ok = F.lit(True)
+    for ok in checks:
+        all_ok = all_ok & F.coalesce(ok, F.lit(False))
+    step3 = step2.withColumn("_values_ok", all_ok)
+    header_ok, is_header, skipped = F.col("header_ok"), F.col("line_no") == 1, F.col("_skip")
+    wrong_count = F.col("_n_fields") != len(columns)
+    step4 = step3.withColumn(
+        "status", F.when(~header_ok, "rejected").when(is_header, "header").when(skipped, "skipped")
+        .when(wrong_count, "rejected").when(~F.col("_values_ok"), "rejected").otherwise("accepted")) \
+        .withColumn("reason", F.when(~header_ok, "bad_header").when(is_header | skipped, F.lit(None))
+                    .when(wrong_count, "field_count").when(~F.col("_values_ok"), "bad_value"))
+    accepted = F.col("status") == "accepted"
+    typed = [F.when(accepted, F.col(f"_v_{c}").try_cast("double" if c in decimal_columns else "int")).alias(c)
+             for c in columns]
+    return step4.select("file_name", "line_no", "line", "status", "reason", "header_ok", "has_bom", "crlf",
+                        "_n_fields", *[f"_v_{c}" for c in columns], *typed)
 
 
 def file_headers(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -136,12 +148,11 @@ def infer_types(classified: DataFrame, columns: Sequence[str]) -> DataFrame:
     STRING (also for a column with no values).
     """
     data = classified.filter(F.col("header_ok") & (F.col("line_no") != 1)
-                                 & F.col("status").isin("accepted", "rejected")
-                                 & (F.size(F.split(clean_line(F.col("line")), ",", -1)) == len(columns)))
-    fields = F.split(clean_line(F.col("line")), ",", -1)
+                             & F.col("status").isin("accepted", "rejected")
+                             & (F.col("_n_fields") == len(columns)))
     aggs = []
     for c in columns:
-        v = _field(fields, F.col("_names"), c)
+        v = F.col(f"_v_{c}")
         present = v.isNotNull() & (v != "")
         aggs += [F.count_if(present).alias(f"n__{c}"),
                  F.count_if(present & ~(v.rlike(INT_PATTERN) & v.try_cast("int").isNotNull())).alias(f"ni__{c}"),
