@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.functions.joins import bounded_broadcast
 from cohortlab.functions.keys import safe_ratio
 
 
@@ -46,27 +45,33 @@ def metrics_table(counts: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def auc(df: DataFrame, score: str, label: str, group: str, buckets: int = 1024) -> DataFrame:
+def auc(df: DataFrame, score: str, label: str, group: str, buckets: int = 256) -> DataFrame:
     """Exact area under the ROC curve per group: P(score of a positive > a negative), ties half.
 
     Scores are first collapsed to distinct values with their positive and
     negative counts. Negatives ranked below each value are a prefix sum, split
-    into two levels so no single task sorts a whole group: score-range buckets
-    get their offsets from a small per-bucket table, and each bucket sums its
-    own values in parallel. The numerator is kept as an exact integer.
+    into two levels so no single task sorts a whole group: the distinct values
+    are cut into ``buckets`` ranges at approximate quantiles (so the ranges
+    hold similar numbers of values however the scores cluster), a small
+    per-range table gives each range its offset, and each range sums its own
+    values in parallel. Only the cut points are approximate, so the result is
+    exact; the numerator is kept as an exact integer.
     """
     y = F.col(label)
     values = df.filter(F.col(score).isNotNull() & y.isin(0, 1)) \
-        .groupBy(group, score).agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")) \
-        .withColumn("bucket", F.least(F.greatest(F.floor(F.col(score) * buckets), F.lit(0)),
-                                      F.lit(buckets - 1)).cast("int"))
-    per_bucket = values.groupBy(group, "bucket").agg(F.sum("neg").alias("bucket_neg"))
+        .groupBy(group, score).agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = values.groupBy(group).agg(F.percentile_approx(score, probs, 10_000).alias("_cuts"))
+    s = F.col(score)
+    bucketed = values.join(cuts, group).withColumn(
+        "bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < s)).cast("int")).drop("_cuts")
+    per_bucket = bucketed.groupBy(group, "bucket").agg(F.sum("neg").alias("bucket_neg"))
     before_bucket = Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(group, "bucket",
                                 F.coalesce(F.sum("bucket_neg").over(before_bucket), F.lit(0)).alias("offset"))
     within = Window.partitionBy(group, "bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = values.withColumn("local", F.coalesce(F.sum("neg").over(within), F.lit(0))) \
-        .join(bounded_broadcast(offsets), [group, "bucket"])
+    ranked = bucketed.withColumn("local", F.coalesce(F.sum("neg").over(within), F.lit(0))) \
+        .join(offsets, [group, "bucket"])
     big = "decimal(38,0)"
     term = F.col("pos").cast(big) * (F.lit(2).cast(big) * (F.col("offset") + F.col("local")).cast(big)
                                      + F.col("neg").cast(big))

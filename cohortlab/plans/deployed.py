@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.joins import bounded_broadcast
 from cohortlab.functions.keys import normalise_site
 from cohortlab.operators import metrics as M
 from cohortlab.operators import predictions as D
@@ -90,7 +89,7 @@ def _labelled(spark: SparkSession, root: str, extra: list[str] | None = None) ->
 
 
 def _all_models(spark: SparkSession, root: str) -> DataFrame:
-    return bounded_broadcast(_predictions(spark, root).select("model_id").distinct(), 100_000)
+    return _predictions(spark, root).select("model_id").distinct()
 
 
 def latest_prediction_per_exam(spark: SparkSession, root: str) -> DataFrame:

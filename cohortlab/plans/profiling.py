@@ -9,7 +9,8 @@ from cohortlab import presets as P
 from cohortlab.operators import curate as C
 from cohortlab.operators import profile as R
 from cohortlab.plans.common import CURRENT_EXAMS_SQL, current, exams, site_norm_sql
-from cohortlab.sources.tables import register_view, scan_view
+from cohortlab.session import fresh_dir
+from cohortlab.sources.tables import read_delimited, register_view, scan_view
 
 EXAM_VIEW = "exams"
 
@@ -57,6 +58,20 @@ EXAM_VERSION_REPORT_SQL = (
     "FROM exams GROUP BY exam_id HAVING count(*) >= 2")
 
 
+CSV_ROUND_TRIP_SQL = f"WITH {CURRENT_EXAMS_SQL}\nSELECT exam_id, {', '.join(P.MEASURES)} FROM current_exams"
+
+
+def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Export the current exams' measures as CSV with a header, then load them back by format name.
+
+    Types come back from inference over the data (integers, one decimal
+    column); empty fields read back as nulls.
+    """
+    path = fresh_dir(spark, "exam_measures_csv")
+    current(spark, root).select("exam_id", *P.MEASURES).write.option("header", True).csv(path)
+    return read_delimited(spark, path, fmt="csv", header=True, sep=",", infer_schema=True)
+
+
 def profile_exams(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sample stddev, min and max of the 13 features and the label."""
     return R.summary(current(spark, root), P.MEASURES)

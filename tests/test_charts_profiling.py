@@ -25,7 +25,7 @@ CASES = [
     (S.exam_row_count, S.EXAM_ROW_COUNT_SQL), (S.missing_value_report, S.MISSING_VALUE_REPORT_SQL),
     (S.code_domain_report, S.CODE_DOMAIN_REPORT_SQL), (S.scan_exam_view, S.SCAN_EXAM_VIEW_SQL),
     (S.curate_exams, S.CURATE_EXAMS_SQL), (S.dedupe_exact_rows, S.DEDUPE_EXACT_ROWS_SQL),
-    (S.exam_version_report, S.EXAM_VERSION_REPORT_SQL),
+    (S.exam_version_report, S.EXAM_VERSION_REPORT_SQL), (S.csv_round_trip, S.CSV_ROUND_TRIP_SQL),
 ]
 
 
@@ -70,3 +70,18 @@ def test_sorted_rows_put_null_ages_first(spark, odd):
     nulls = sum(a is None for a in ages)
     assert all(a is None for a in ages[:nulls])
     assert ages[nulls:] == sorted(ages[nulls:])
+
+
+def test_csv_dialect_bom_crlf_and_inference(spark, tmp_path):
+    path = tmp_path / "dialect.csv"
+    path.write_bytes("\ufeffk,x\r\n1,0\r\n2,2.5\r\n".encode("utf-8"))
+    from cohortlab.sources.tables import read_delimited
+    df = read_delimited(spark, str(path), header=True, infer_schema=True)
+    assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == [("k", "int"), ("x", "double")]
+    assert [(r.k, r.x) for r in df.orderBy("k").collect()] == [(1, 0.0), (2, 2.5)]
+
+
+def test_csv_round_trip_types(spark, small):
+    df = S.csv_round_trip(spark, small)
+    types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
+    assert types["exam_id"] == "bigint" and types["oldpeak"] == "double" and types["age"] == "int"

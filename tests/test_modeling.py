@@ -51,7 +51,7 @@ def test_no_predicted_positive_gives_null_precision(spark):
 def test_auc_with_ties_against_brute_force(spark):
     rows = [(1, 0.9, 1), (1, 0.9, 0), (1, 0.1, 0), (1, 0.5, 1), (1, 0.5, 0), (1, 0.2, 1), (2, 0.3, 1)]
     df = spark.createDataFrame(rows, "g int, s double, y int")
-    got = {r.g: (r.n_pos, r.n_neg, r.auc) for r in M.auc(df, "s", "y", "g", buckets=4).collect()}
+    got = {r.g: (r.n_pos, r.n_neg, r.auc) for r in M.auc(df, "s", "y", "g", buckets=3).collect()}
     pos = [s for g, s, y in rows if g == 1 and y == 1]
     neg = [s for g, s, y in rows if g == 1 and y == 0]
     brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
@@ -93,3 +93,27 @@ def test_train_evaluate_counts_cover_test_side(spark, small):
     test_rows = G.split_sizes(spark, small).filter("side = 'test'").first().n
     assert metrics["TP"] + metrics["FP"] + metrics["TN"] + metrics["FN"] == test_rows
     assert 0.0 <= metrics["Accuracy"] <= 1.0
+
+
+def test_auc_with_clustered_scores_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [(1, 0.5 + rng.random() * 1e-4, int(rng.random() < 0.4)) for _ in range(400)]
+    rows += [(1, 0.5, 1), (1, 0.5, 0)]
+    df = spark.createDataFrame(rows, "g int, s double, y int")
+    got = M.auc(df, "s", "y", "g", buckets=16).first()
+    pos = [s for _, s, y in rows if y == 1]
+    neg = [s for _, s, y in rows if y == 0]
+    brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+    assert got.auc == pytest.approx(brute, abs=1e-12)
+
+
+def test_random_split_keeps_every_row_once(spark):
+    from cohortlab.operators.split import random_split
+
+    rows = [(i % 7, i % 3) for i in range(200)] + [(1, 1)] * 5
+    df = spark.createDataFrame(rows, "a int, b int")
+    train, test = random_split(df, [0.7, 0.3], seed=42)
+    both = sorted(tuple(r) for r in train.unionAll(test).collect())
+    assert both == sorted(rows)
