@@ -99,40 +99,54 @@ def assembly_left_out(spark: SparkSession, root: str) -> DataFrame:
     return T.left_out_count(current(spark, root), P.FEATURES, P.LABEL)
 
 
+def prepared_exams(spark: SparkSession, root: str) -> DataFrame:
+    """Current exams with features, label, split side and a ``usable`` flag, written once.
+
+    Training, scoring, split sizes and the left-out count all read this
+    table, so deduplication runs once per job and each later pass scans
+    only the columns it needs.
+    """
+    rows = S.keyed_split(current(spark, root).select("exam_id", *P.FEATURES, P.LABEL), "exam_id",
+                         P.SPLIT_SEED, P.TRAIN_PERCENT) \
+        .withColumn("usable", T.usable_filter(P.FEATURES, P.LABEL))
+    return materialize(spark, rows, "prepared_exams")
+
+
 @dataclass
 class FittedTree:
     model: DecisionTreeClassificationModel
     path: str
 
 
-def fit_default_tree(spark: SparkSession, root: str, model_dir: str | None = None) -> FittedTree:
-    """Fit the default tree on the usable training side and save it under ``model_dir``.
-
-    The training rows are written once and read back, so the learner's
-    several passes scan a plain table instead of re-running deduplication.
-    """
-    split = _usable_split(spark, root)
-    train = materialize(spark, split.filter(F.col("side") == "train").select(*P.FEATURES, P.LABEL), "train_rows")
+def fit_on(spark: SparkSession, prepared: DataFrame, model_dir: str | None = None) -> FittedTree:
+    """Fit the default tree on the usable training side of ``prepared`` and save it."""
+    train = prepared.filter(F.col("usable") & (F.col("side") == "train"))
     model = T.fit_tree(train, P.FEATURES, P.LABEL, seed=P.SPLIT_SEED, **P.TREE_PARAMS)
     path = T.save_model(model, model_dir or fresh_dir(spark, "tree_model"))
     return FittedTree(model, path)
 
 
+def fit_default_tree(spark: SparkSession, root: str, model_dir: str | None = None) -> FittedTree:
+    """Fit the default tree on the usable training side and save it under ``model_dir``."""
+    return fit_on(spark, prepared_exams(spark, root), model_dir)
+
+
 def fit_tree(spark: SparkSession, root: str) -> DataFrame:
     """The fitted default tree as node rows, read back from the saved model."""
     fitted = fit_default_tree(spark, root)
     return T.saved_tree_nodes(spark, fitted.path, P.FEATURES)
 
 
-def _scored_test(spark: SparkSession, root: str, model: DecisionTreeClassificationModel) -> DataFrame:
-    test = _usable_split(spark, root).filter(F.col("side") == "test")
+def _scored_test(prepared: DataFrame, model: DecisionTreeClassificationModel) -> DataFrame:
+    test = prepared.filter(F.col("usable") & (F.col("side") == "test"))
     return T.score(model, test, P.FEATURES)
 
 
 def predicted_vs_actual(spark: SparkSession, root: str) -> DataFrame:
     """Each usable test-side exam scored by the fitted tree, beside its true label."""
-    fitted = fit_default_tree(spark, root)
-    return _scored_test(spark, root, fitted.model).select(
+    prepared = prepared_exams(spark, root)
+    fitted = fit_on(spark, prepared)
+    return _scored_test(prepared, fitted.model).select(
         "exam_id", T.features_array(P.FEATURES).alias("features"),
         "prediction", "prob_pos", F.col(P.LABEL).alias("true_label"))
 
@@ -146,11 +160,13 @@ def tree_feature_importance(spark: SparkSession, root: str) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
     """Fit, score the test side and write metrics, split sizes, left-out counts and the model."""
     paths = {name: f"{out_dir}/{name}" for name in ("model", "metrics", "split_sizes", "left_out")}
-    assembly_left_out(spark, root).write.mode("overwrite").parquet(paths["left_out"])
-    split_sizes(spark, root).write.mode("overwrite").parquet(paths["split_sizes"])
-    fitted = fit_default_tree(spark, root, paths["model"])
-    scored = _scored_test(spark, root, fitted.model)
-    counts = M.confusion_counts(scored, P.LABEL, "prediction")
+    prepared = prepared_exams(spark, root)
+    prepared.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("usable").alias("n_usable"),
+                 F.count_if(~F.col("usable")).alias("n_left_out")) \
+        .write.mode("overwrite").parquet(paths["left_out"])
+    S.split_sizes(prepared.filter("usable")).write.mode("overwrite").parquet(paths["split_sizes"])
+    fitted = fit_on(spark, prepared, paths["model"])
+    counts = M.confusion_counts(_scored_test(prepared, fitted.model), P.LABEL, "prediction")
     M.metrics_table(counts).write.mode("overwrite").parquet(paths["metrics"])
     return paths
 
