@@ -45,7 +45,7 @@ def metrics_table(counts: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def auc(df: DataFrame, score: str, label: str, group: str, buckets: int = 256) -> DataFrame:
+def auc(df: DataFrame, score: str, label: str, group: str, buckets: int = 64) -> DataFrame:
     """Exact area under the ROC curve per group: P(score of a positive > a negative), ties half.
 
     Scores are first collapsed to distinct values with their positive and
@@ -61,7 +61,7 @@ def auc(df: DataFrame, score: str, label: str, group: str, buckets: int = 256) -
     values = df.filter(F.col(score).isNotNull() & y.isin(0, 1)) \
         .groupBy(group, score).agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = values.groupBy(group).agg(F.percentile_approx(score, probs, 10_000).alias("_cuts"))
+    cuts = values.groupBy(group).agg(F.percentile_approx(score, probs, 1_000).alias("_cuts"))
     s = F.col(score)
     bucketed = values.join(cuts, group).withColumn(
         "bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < s)).cast("int")).drop("_cuts")

@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: UTC calendar arithmetic, adaptive
 # execution (partition coalescing and skew-join splitting), and no web UI.
+# Joins are never broadcast from static size estimates; a side is broadcast
+# either after a bounded row count (functions.joins.bounded_broadcast) or by
+# adaptive execution once the side's shuffle output has been measured.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
