@@ -27,38 +27,58 @@ def value_ranges(df: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float |
     return {c: (row[f"mn_{c}"], row[f"mx_{c}"]) for c in cols}
 
 
-def histogram(df: DataFrame, col: str, bins: int = 10,
-              ranges: dict | None = None) -> DataFrame:
+def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """``(bin, lo, hi, n)`` for the non-empty equal-width bins of ``col``; no values gives no rows."""
-    return histograms(df, [(col, bins)], ranges=ranges).drop("column_name")
+    return histograms(df, [(col, bins)]).drop("column_name")
 
 
-def histograms(df: DataFrame, specs: Sequence[tuple[str, int]],
-               ranges: dict | None = None) -> DataFrame:
-    """Several histograms in one long result ``(column_name, bin, lo, hi, n)`` from one binning scan."""
-    cols = [c for c, _ in specs]
-    ranges = ranges or value_ranges(df, cols)
-    entries = []
+def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(column_name, value, n)``: how often each usable value of each column occurs, in one scan."""
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), usable_double(c).alias("value")) for c in cols])
+    return df.select(F.inline(entries)).filter(F.col("value").isNotNull()) \
+        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def histograms_from_counts(counts: DataFrame, specs: Sequence[tuple[str, int]]) -> DataFrame:
+    """Histograms ``(column_name, bin, lo, hi, n)`` from a ``value_counts`` table.
+
+    The counts table holds one row per distinct value, so its range pass and
+    binning pass are cheap however large the table it was counted from.
+    """
+    ranges = counts.groupBy("column_name").agg(F.min("value").alias("mn"), F.max("value").alias("mx")).collect()
+    found = {r.column_name: (r.mn, r.mx) for r in ranges}
+    branches = None
     for c, bins in specs:
-        mn, mx = ranges[c]
-        if mn is None:
+        if c not in found:
             continue
-        b = equal_width_bin(usable_double(c), mn, mx, bins)
-        entries.append(F.struct(F.lit(c).alias("column_name"), b.alias("bin"),
-                                F.lit(float(mn)).alias("mn"), F.lit(float(mx)).alias("mx"),
-                                F.lit(bins).alias("bins")))
-    if not entries:
-        return df.sparkSession.createDataFrame([], "column_name string, bin int, lo double, hi double, n bigint")
-    counts = df.select(F.inline(F.array(*entries))).filter(F.col("bin").isNotNull()) \
-        .groupBy("column_name", "bin", "mn", "mx", "bins").agg(F.count(F.lit(1)).alias("n"))
+        mn, mx = found[c]
+        b = equal_width_bin(F.col("value"), mn, mx, bins)
+        info = F.struct(b.alias("bin"), F.lit(float(mn)).alias("mn"), F.lit(float(mx)).alias("mx"),
+                        F.lit(bins).alias("bins"))
+        cond = F.col("column_name") == c
+        branches = F.when(cond, info) if branches is None else branches.when(cond, info)
+    if branches is None:
+        return counts.sparkSession.createDataFrame([], "column_name string, bin int, lo double, hi double, n bigint")
+    binned = counts.withColumn("_b", branches).filter(F.col("_b").isNotNull()) \
+        .groupBy("column_name", "_b.bin", "_b.mn", "_b.mx", "_b.bins").agg(F.sum("n").cast("bigint").alias("n"))
     w = (F.col("mx") - F.col("mn")) / F.col("bins").cast("double")
-    return counts.select(
+    return binned.select(
         "column_name", "bin",
         (F.col("mn") + F.col("bin").cast("double") * w).alias("lo"),
         (F.col("mn") + (F.col("bin").cast("double") + F.lit(1.0)) * w).alias("hi"),
         "n")
 
 
+def histograms(df: DataFrame, specs: Sequence[tuple[str, int]]) -> DataFrame:
+    """Several histograms in one long result ``(column_name, bin, lo, hi, n)``.
+
+    Values are counted per distinct value first; ranges and bins then come
+    from that small table (see ``histograms_from_counts``). Callers that want
+    the counting pass to run only once write the counts table first.
+    """
+    return histograms_from_counts(value_counts(df, [c for c, _ in specs]), specs)
+
+
 def scatter(df: DataFrame, x: str, y: str) -> DataFrame:
     """Weighted scatter points: one row per distinct ``(x, y)`` with both present, and its count."""
     return df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).groupBy(x, y) \

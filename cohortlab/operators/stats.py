@@ -46,32 +46,41 @@ def _clamped_bin(x: Column, mn: float, mx: float, bins: int) -> Column:
         .otherwise(raw).cast("int")
 
 
-def population_stability(df: DataFrame, cols: Sequence[str], side: Column, bins: int = 10) -> DataFrame:
-    """PSI of each column between rows where ``side`` is 'base' and rows where it is 'current'.
+def side_value_counts(df: DataFrame, cols: Sequence[str], side: Column) -> DataFrame:
+    """``(feature, side, value, n)`` for rows whose ``side`` is 'base' or 'current', in one scan."""
+    entries = F.array(*[F.struct(F.lit(c).alias("feature"), usable_double(c).alias("value")) for c in cols])
+    return df.select(side.alias("side"), F.inline(entries)) \
+        .filter(F.col("side").isNotNull() & F.col("value").isNotNull()) \
+        .groupBy("feature", "side", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def population_stability(counts: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
+    """PSI of each column between its 'base' and 'current' sides, from a ``side_value_counts`` table.
 
     Bins come from the baseline's range (equal width, maximum in the last bin);
     current values outside it go to the first or last bin. Shares below
     ``PSI_FLOOR`` are raised to it. One row per column with both sides non-empty.
     """
-    tagged = df.withColumn("_side", side).filter(F.col("_side").isNotNull())
-    base = tagged.filter(F.col("_side") == "base")
-    row = base.agg(*[e for c in cols for e in (F.min(usable_double(c)).alias(f"mn_{c}"),
-                                                F.max(usable_double(c)).alias(f"mx_{c}"))]).first()
-    entries = []
+    ranges = counts.filter(F.col("side") == "base").groupBy("feature") \
+        .agg(F.min("value").alias("mn"), F.max("value").alias("mx")).collect()
+    found = {r.feature: (r.mn, r.mx) for r in ranges}
+    branches = None
     for c in cols:
-        mn, mx = row[f"mn_{c}"], row[f"mx_{c}"]
-        if mn is None:
+        if c not in found:
             continue
-        entries.append(F.struct(F.lit(c).alias("feature"), _clamped_bin(usable_double(c), mn, mx, bins).alias("bin")))
-    if not entries:
-        return df.sparkSession.createDataFrame([], "feature string, n_base bigint, n_current bigint, psi double")
-    counts = tagged.select("_side", F.inline(F.array(*entries))).filter(F.col("bin").isNotNull()) \
-        .groupBy("feature", "bin").agg(F.count_if(F.col("_side") == "base").alias("nb"),
-                                       F.count_if(F.col("_side") == "current").alias("nc"))
-    totals = counts.groupBy("feature").agg(F.sum("nb").alias("n_base"), F.sum("nc").alias("n_current")) \
+        mn, mx = found[c]
+        b = _clamped_bin(F.col("value"), mn, mx, bins)
+        branches = F.when(F.col("feature") == c, b) if branches is None else branches.when(F.col("feature") == c, b)
+    if branches is None:
+        return counts.sparkSession.createDataFrame([], "feature string, n_base bigint, n_current bigint, psi double")
+    per_bin = counts.withColumn("bin", branches).filter(F.col("bin").isNotNull()) \
+        .groupBy("feature", "bin").agg(F.sum(F.when(F.col("side") == "base", F.col("n"))).alias("nb"),
+                                       F.sum(F.when(F.col("side") == "current", F.col("n"))).alias("nc"))
+    totals = per_bin.groupBy("feature").agg(F.sum("nb").alias("n_base"), F.sum("nc").alias("n_current")) \
         .filter((F.col("n_base") > 0) & (F.col("n_current") > 0))
-    grid = totals.select("feature", "n_base", "n_current", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    shares = grid.join(counts, ["feature", "bin"], "left").select(
+    grid = totals.select("feature", "n_base", "n_current",
+                         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    shares = grid.join(per_bin, ["feature", "bin"], "left").select(
         "feature", "n_base", "n_current",
         F.greatest(F.coalesce("nb", F.lit(0)) / F.col("n_base"), F.lit(PSI_FLOOR)).alias("b"),
         F.greatest(F.coalesce("nc", F.lit(0)) / F.col("n_current"), F.lit(PSI_FLOOR)).alias("c"))

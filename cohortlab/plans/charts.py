@@ -69,9 +69,13 @@ AGE_BAND_SEX_ROWS_SQL = (f"WITH {CURRENT_EXAMS_SQL}\nSELECT exam_id, {_band_sql(
                          f"{_case_sql('sex', P.SEX_MALE_FIRST)} AS sex_label FROM current_exams")
 
 
+def _histograms(spark: SparkSession, root: str, specs: list[tuple[str, int]]) -> DataFrame:
+    counts = materialize(spark, D.value_counts(current(spark, root), [c for c, _ in specs]), "value_counts")
+    return D.histograms_from_counts(counts, specs)
+
+
 def _hist(spark: SparkSession, root: str, col: str, bins: int) -> DataFrame:
-    values = materialize(spark, current(spark, root).select(col), f"values_{col}")
-    return D.histogram(values, col, bins)
+    return _histograms(spark, root, [(col, bins)]).drop("column_name")
 
 
 def hist_age(spark: SparkSession, root: str) -> DataFrame:
@@ -106,8 +110,7 @@ def hist_target(spark: SparkSession, root: str) -> DataFrame:
 
 def histograms_one_scan(spark: SparkSession, root: str) -> DataFrame:
     """The six histograms in one long result: one range pass, one binning pass."""
-    cols = [c for c, _ in P.HISTOGRAMS]
-    return D.histograms(materialize(spark, current(spark, root).select(*cols), "histogram_values"), P.HISTOGRAMS)
+    return _histograms(spark, root, P.HISTOGRAMS)
 
 
 def age_vs_trestbps(spark: SparkSession, root: str) -> DataFrame:

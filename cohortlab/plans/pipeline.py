@@ -84,7 +84,8 @@ def run_screening_report(spark: SparkSession, root: str, out_dir: str) -> DataFr
     report.write("frequencies", X.frequency_long(curated, P.CODED + ["age", "target"]))
     report.write("outcome_crosstabs", X.crosstab_long(curated, P.CODED + ["age"]))
     report.write("age_band_by_sex", X.band_by_label(curated, "age", P.AGE_BANDS, "sex", P.SEX_MALE_FIRST))
-    report.write("histograms", D.histograms(curated, P.HISTOGRAMS))
+    counts = report.write("value_counts", D.value_counts(curated, [c for c, _ in P.HISTOGRAMS]))
+    report.write("histograms", D.histograms_from_counts(counts, P.HISTOGRAMS))
     report.write("pair_grid", D.pair_grid(curated, P.MEASURES, 10))
     report.write("feature_correlations", ST.pairwise_correlations(curated, P.MEASURES))
     report.write("site_outcome_rates", Q.site_rates(curated, sites))

@@ -56,8 +56,9 @@ def feature_drift_psi(spark: SparkSession, root: str) -> DataFrame:
     """Population stability index of each feature, exams of 2023 against exams of 2025."""
     year = F.year("exam_ts")
     side = F.when(year == 2023, F.lit("base")).when(year == 2025, F.lit("current"))
-    df = current(spark, root).select("exam_ts", *P.FEATURES).filter(year.isin(2023, 2025))
-    return T.population_stability(materialize(spark, df, "drift_values"), P.FEATURES, side, bins=10)
+    df = current(spark, root).filter(year.isin(2023, 2025))
+    counts = materialize(spark, T.side_value_counts(df, P.FEATURES, side), "drift_value_counts")
+    return T.population_stability(counts, P.FEATURES, bins=10)
 
 
 def approx_measure_quantiles(spark: SparkSession, root: str) -> DataFrame:
