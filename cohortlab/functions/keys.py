@@ -28,10 +28,23 @@ def hash_bucket(key: Column | str, seed: int, modulo: int = 100) -> Column:
     return (value % F.lit(modulo)).cast("int")
 
 
-def month_start(ts: Column | str) -> Column:
-    """First day of the timestamp's calendar month, in the session time zone (UTC)."""
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    return F.trunc(F.to_date(t), "month")
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def month_start(ts: Column | str) -> Column:
+    """First day of the timestamp's UTC calendar month."""
+    return F.trunc(utc_date(ts), "month")
+
+
+def utc_year(ts: Column | str) -> Column:
+    """The timestamp's UTC calendar year."""
+    return F.year(utc_date(ts))
 
 
 def safe_ratio(num: Column, den: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.joins import bounded_broadcast
-from cohortlab.functions.keys import normalise_site, safe_ratio
+from cohortlab.functions.keys import month_start, normalise_site, safe_ratio, utc_date
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -118,7 +118,7 @@ def late_arrivals(exams: DataFrame, days: int = 5) -> DataFrame:
     """Per (site, exam month): deliveries, deliveries more than ``days`` late, largest delay in hours."""
     delay = delay_micros("ingested_at", "exam_ts")
     return exams.groupBy(normalise_site("site_code").alias("site"),
-                         F.trunc(F.to_date("exam_ts"), "month").alias("month")).agg(
+                         month_start("exam_ts").alias("month")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(delay > F.lit(days * MICROS_PER_DAY)).alias("n_late"),
         (F.max(delay).cast("double") / F.lit(float(MICROS_PER_HOUR))).alias("max_delay_hours"))
@@ -157,7 +157,7 @@ def age_mismatches(exams: DataFrame, registry: DataFrame, tolerance: int = 1) ->
         .select(F.col("patient_id").alias("_pid"), "birth_date")
     ex = exams.filter(F.col("age").isNotNull()).select("exam_id", "patient_id", "age", "exam_ts")
     joined = ex.join(reg, F.col("patient_id") == F.col("_pid")) \
-        .withColumn("implied_age", full_years(F.col("birth_date"), F.to_date("exam_ts")))
+        .withColumn("implied_age", full_years(F.col("birth_date"), utc_date("exam_ts")))
     return joined.withColumn("diff", (F.col("age") - F.col("implied_age")).cast("int")) \
         .filter(F.abs("diff") > tolerance) \
         .select("exam_id", "patient_id", "age", "implied_age", "diff")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import presets as P
-from cohortlab.functions.keys import month_start, normalise_site
+from cohortlab.functions.keys import month_start, normalise_site, utc_year
 from cohortlab.operators import stats as T
 from cohortlab.plans.common import CURRENT_EXAMS_SQL, current
 from cohortlab.session import materialize
@@ -54,7 +54,7 @@ def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_drift_psi(spark: SparkSession, root: str) -> DataFrame:
     """Population stability index of each feature, exams of 2023 against exams of 2025."""
-    year = F.year("exam_ts")
+    year = utc_year("exam_ts")
     side = F.when(year == 2023, F.lit("base")).when(year == 2025, F.lit("current"))
     df = current(spark, root).filter(year.isin(2023, 2025))
     counts = materialize(spark, T.side_value_counts(df, P.FEATURES, side), "drift_value_counts")

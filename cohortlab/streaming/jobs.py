@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab import presets as P
-from cohortlab.functions.keys import normalise_site
+from cohortlab.functions.keys import normalise_site, utc_date
 from cohortlab.operators.model import compile_stored_trees, score_with_stored_trees
 from cohortlab.sources import extracts as X
 from cohortlab.streaming import upsert as U
@@ -158,7 +158,7 @@ def daily_site_count_stream(spark: SparkSession, source: str, schema: StructType
         .dropDuplicatesWithinWatermark(["exam_id"])
     counts = stream.groupBy(F.window("exam_ts", "1 day"), normalise_site("site_code").alias("site")) \
         .agg(F.count(F.lit(1)).alias("n")) \
-        .select("site", F.to_date(F.col("window.start")).alias("day"), "n")
+        .select("site", utc_date(F.col("window.start")).alias("day"), "n")
     query = counts.writeStream.queryName("daily_site_counts").outputMode("append").format("parquet") \
         .option("path", paths.table("daily_site_counts")).option("checkpointLocation", paths.checkpoint) \
         .trigger(availableNow=True).start()

@@ -57,3 +57,17 @@ def test_validation_writes_disjoint_clean_and_quarantine(spark, small, tmp_path)
     total = K.current(spark, small).count()
     assert clean.count() + quarantined.count() == total
     assert clean.join(quarantined, "exam_id").count() == 0
+
+
+def test_calendar_keys_ignore_session_time_zone(spark):
+    from cohortlab.functions.keys import month_start, utc_date, utc_year
+
+    # 2024-01-31 23:30 UTC, already 1 February in Tokyo.
+    df = spark.range(1).select(F.timestamp_micros(F.lit(1_706_743_800_000_000)).alias("ts"))
+    before = df.select(utc_date("ts"), month_start("ts"), utc_year("ts")).first()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        after = df.select(utc_date("ts"), month_start("ts"), utc_year("ts")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tuple(before) == tuple(after) == (datetime.date(2024, 1, 31), datetime.date(2024, 1, 1), 2024)
