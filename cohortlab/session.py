@@ -53,11 +53,15 @@ def work_root(spark: SparkSession) -> str:
     It is the session's checkpoint folder, which a cluster points at shared
     storage. Only a local session without one gets a fresh temporary folder.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    conf_root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    root = (sc.getCheckpointDir() if sc is not None else None) or conf_root
     if root:
         return root.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     root = tempfile.mkdtemp(prefix="cohortlab-")
     sc.setCheckpointDir(root)
@@ -89,7 +93,9 @@ def spread(df: DataFrame) -> DataFrame:
     job. A large, well-split input already has enough partitions and is left
     as it is, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        return df
+    return df.repartition(cores) if narrow else df
