@@ -96,3 +96,13 @@ def band_by_label(df: DataFrame, col: str, bands: tuple, label_col: str, codeboo
     return df.groupBy(band_preset(F.col(col), bands).alias(band_name),
                       decode_preset(F.col(label_col), codebook).alias(label_name)) \
         .agg(F.count(F.lit(1)).alias("n"))
+
+
+def outcome_rate_by_band_and_label(df: DataFrame, col: str, bands: tuple, label_col: str, codebook: tuple,
+                                   outcome: str = "target", positive: int = 1) -> DataFrame:
+    """Per (band, label): rows, rows with a known outcome, and the share of those that are positive."""
+    return df.groupBy(band_preset(F.col(col), bands).alias("age_band"),
+                      decode_preset(F.col(label_col), codebook).alias("sex_label")).agg(
+        F.count(F.lit(1)).alias("n_exams"), F.count(outcome).alias("n_labelled"),
+        F.try_divide(F.count_if(F.col(outcome) == positive).cast("double"),
+                     F.count(outcome).cast("double")).alias("disease_rate"))

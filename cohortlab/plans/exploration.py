@@ -68,6 +68,11 @@ AGE_BAND_BY_SEX_SQL = (f"WITH {CURRENT_EXAMS_SQL}\nSELECT {_band_sql('age', P.AG
                        f"{_case_sql('sex', P.SEX_MALE_FIRST)} AS sex_label, count(*) AS n "
                        "FROM current_exams GROUP BY 1, 2")
 
+DISEASE_RATE_BY_BAND_SEX_SQL = (
+    f"WITH {CURRENT_EXAMS_SQL}\nSELECT {_band_sql('age', P.AGE_BANDS)} AS age_band, "
+    f"{_case_sql('sex', P.SEX_MALE_FIRST)} AS sex_label, count(*) AS n_exams, count(target) AS n_labelled, "
+    "count_if(target = 1) / nullif(count(target), 0) AS disease_rate FROM current_exams GROUP BY 1, 2")
+
 _ONE_SCAN_FREQ_COLS = P.CODED + ["age", "target"]
 _ONE_SCAN_XTAB_COLS = P.CODED + ["age"]
 
@@ -199,3 +204,9 @@ def frequency_one_scan(spark: SparkSession, root: str) -> DataFrame:
 def crosstab_one_scan(spark: SparkSession, root: str) -> DataFrame:
     """All outcome cross-tabs of the coded columns and age from one scan."""
     return explore.crosstab_long(current(spark, root), _ONE_SCAN_XTAB_COLS)
+
+
+def disease_rate_by_band_sex(spark: SparkSession, root: str) -> DataFrame:
+    """Disease rate among labelled current exams per age band and sex label."""
+    return explore.outcome_rate_by_band_and_label(current(spark, root), "age", P.AGE_BANDS, "sex",
+                                                  P.SEX_MALE_FIRST)

@@ -24,6 +24,7 @@ CASES = [
     (X.age_band_per_age, X.AGE_BAND_PER_AGE_SQL), (X.age_band_totals, X.AGE_BAND_TOTALS_SQL),
     (X.age_band_by_sex, X.AGE_BAND_BY_SEX_SQL),
     (X.frequency_one_scan, X.FREQUENCY_ONE_SCAN_SQL), (X.crosstab_one_scan, X.CROSSTAB_ONE_SCAN_SQL),
+    (X.disease_rate_by_band_sex, X.DISEASE_RATE_BY_BAND_SEX_SQL),
 ]
 
 

@@ -117,3 +117,18 @@ def test_random_split_keeps_every_row_once(spark):
     train, test = random_split(df, [0.7, 0.3], seed=42)
     both = sorted(tuple(r) for r in train.unionAll(test).collect())
     assert both == sorted(rows)
+
+
+def test_accuracy_laws_against_majority_class(spark, small):
+    prepared = G.prepared_exams(spark, small)
+    fitted = G.fit_on(spark, prepared)
+    train = prepared.filter(F.col("usable") & (F.col("side") == "train"))
+    majority = train.groupBy(P.LABEL).count().orderBy(F.col("count").desc()).first()
+    n_train = train.count()
+    scored_train = T.score(fitted.model, train, P.FEATURES)
+    train_acc = scored_train.filter(F.col("prediction") == F.col(P.LABEL).cast("double")).count() / n_train
+    assert train_acc >= majority["count"] / n_train
+    test = prepared.filter(F.col("usable") & (F.col("side") == "test"))
+    test_share = test.filter(F.col(P.LABEL) == majority[P.LABEL]).count() / test.count()
+    metrics = {r.metric: r.value for r in G.train_evaluate_tree(spark, small).collect()}
+    assert metrics["Accuracy"] >= test_share - 0.02
