@@ -31,6 +31,7 @@ def test_matches_sql(spark, small, odd, query, sql):
 
 
 def test_dialect_cases(spark):
+    # Made-up extract files and lines for the test.
     f = "landing/cln-101/2024-01-01/a.csv"
     shuffled = ",".join(reversed(P.MEASURES)).upper().replace(",", ", ")
     g = "landing/cln-102/2024-01-01/b.csv"
@@ -54,6 +55,7 @@ def test_dialect_cases(spark):
 
 
 def test_thirteen_column_layout_rejects_whole_file(spark):
+    # A made-up extract in the older 13-column layout.
     f = "landing/cln-103/2024-01-01/old.csv"
     old_header = ",".join(c for c in P.MEASURES if c != "thal")
     rows = [(f, 1, old_header), (f, 2, "63,1,3,145,233,1,0,150,0,2.3,0,0,1"), (f, 3, "")]
