@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlab.operators.curate import current_exams
 from cohortlab.plans import charts, clinical, deployed, exploration, profiling, statistics

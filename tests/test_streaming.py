@@ -9,6 +9,7 @@ from cohortlab.operators.curate import current_exams
 from cohortlab.plans.extracts import DECIMAL_COLUMNS
 from cohortlab.sources import extracts as X
 from cohortlab.streaming import jobs as J
+from cohortlab.streaming import upsert as U
 
 BASE = datetime.datetime(2024, 3, 1, 8, 0)
 EXAM_SCHEMA = "exam_id long, revision int, ingested_at timestamp, site_code string, target int, chol int"
@@ -38,6 +39,9 @@ def test_curate_stream_is_order_free_idempotent_and_restartable(spark, tmp_path)
     want = {r.exam_id: (r.revision, r.chol) for r in current_exams(everything).collect()}
     assert {k: v[:2] for k, v in got.items()} == want
     assert got[1][2] == "CLN-108" and got[3][2] is None
+    snapshot = U.compact(spark, paths.table("curated_exams"), str(tmp_path / "snapshot"), J.EXAM_KEY,
+                         J.EXAM_VERSION)
+    assert {r.exam_id: (r.revision, r.chol) for r in spark.read.parquet(snapshot).collect()} == want
 
 
 def test_outcome_counts_follow_corrections(spark, tmp_path):
