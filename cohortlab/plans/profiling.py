@@ -43,6 +43,14 @@ CODE_DOMAIN_REPORT_SQL = f"WITH {CURRENT_EXAMS_SQL}\n" + "\nUNION ALL\n".join(
 
 SCAN_EXAM_VIEW_SQL = "SELECT * FROM exams"
 
+# Spark's simple type names for the column types the exams table uses.
+EXAM_SCHEMA_REPORT_SQL = (
+    "SELECT CAST(row_number() OVER () AS INTEGER) AS position, column_name, CASE column_type "
+    "WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' "
+    "WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' "
+    "WHEN 'TIMESTAMP' THEN 'timestamp' WHEN 'DATE' THEN 'date' END AS data_type, true AS nullable "
+    "FROM (DESCRIBE exams)")
+
 CURATE_EXAMS_SQL = (f"WITH {CURRENT_EXAMS_SQL}\nSELECT exam_id, patient_id, site_code, "
                     f"{site_norm_sql('site_code')} AS site_norm, exam_ts, ingested_at, revision, device, "
                     f"{', '.join(P.MEASURES)}, note FROM current_exams")

@@ -26,6 +26,7 @@ CASES = [
     (S.code_domain_report, S.CODE_DOMAIN_REPORT_SQL), (S.scan_exam_view, S.SCAN_EXAM_VIEW_SQL),
     (S.curate_exams, S.CURATE_EXAMS_SQL), (S.dedupe_exact_rows, S.DEDUPE_EXACT_ROWS_SQL),
     (S.exam_version_report, S.EXAM_VERSION_REPORT_SQL), (S.csv_round_trip, S.CSV_ROUND_TRIP_SQL),
+    (S.exam_schema_report, S.EXAM_SCHEMA_REPORT_SQL),
 ]
 
 
