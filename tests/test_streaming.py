@@ -94,3 +94,24 @@ def test_stream_scores_keep_the_current_version(spark, tmp_path):
     J.score_stream(spark, f"{landing}/*", newest.schema, trees, paths)
     got = [(r.exam_id, r.model_id, r.prediction) for r in J.stream_scores(spark, paths).collect()]
     assert got == [(1, 7, 1.0)]
+
+
+def test_daily_counts_emit_closed_days_with_distinct_exams(spark, tmp_path):
+    # Made-up deliveries over three days; exam 2 is delivered twice and corrected once.
+    def at(day, hour):
+        return BASE.replace(hour=0) + datetime.timedelta(days=day, hours=hour)
+
+    schema = "exam_id long, revision int, ingested_at timestamp, exam_ts timestamp, site_code string"
+    batches = [
+        [(1, 1, at(0, 9), at(0, 8), "CLN-101"), (2, 1, at(0, 10), at(0, 9), "cln101")],
+        [(2, 1, at(1, 1), at(0, 9), "CLN-101"), (3, 1, at(1, 9), at(1, 8), "CLN-102")],
+        [(2, 2, at(2, 9), at(0, 9), "CLN-101"), (4, 1, at(2, 9), at(2, 8), "CLN-101")],
+    ]
+    landing, paths = str(tmp_path / "landing"), J.StreamPaths(str(tmp_path / "ck"), str(tmp_path / "tables"))
+    for i, rows in enumerate(batches):
+        _land(spark, rows, schema, f"{landing}/b{i}")
+    J.daily_site_count_stream(spark, f"{landing}/*", spark.createDataFrame([], schema).schema, paths,
+                              lateness="1 hour")
+    got = {(r.site, r.day): r.n for r in J.daily_site_counts(spark, paths).collect()}
+    day = BASE.date()
+    assert got == {("CLN-101", day): 2, ("CLN-102", day + datetime.timedelta(days=1)): 1}
