@@ -48,12 +48,17 @@ def valid_header(names: Column, expected: Sequence[str]) -> Column:
         (F.array_sort(names) == F.array(*[F.lit(c) for c in sorted(expected)]))
 
 
-def _field(fields: Column, names: Column, col: str) -> Column:
-    """Trimmed field at the header position of ``col``; null when the line has no such field."""
-    pos = F.array_position(names, F.lit(col)).cast("int")
+def _field(fields: Column, positions: Column, index: int) -> Column:
+    """Trimmed field at the file's header position of expected column ``index`` (0-based)."""
+    pos = F.element_at(positions, index + 1)
     return F.when(pos > 0, F.trim(F.try_element_at(fields, pos)))
 
 
+def header_positions(names: Column, columns: Sequence[str]) -> Column:
+    """For each expected column in order, its 1-based position in the file's header (0 when absent)."""
+    return F.array(*[F.array_position(names, F.lit(c)).cast("int") for c in columns])
+
+
 def _int_ok(v: Column) -> Column:
     return v.rlike(INT_PATTERN) & v.try_cast("int").isNotNull()
 
@@ -62,8 +67,8 @@ def classify_lines(lines: DataFrame, columns: Sequence[str], decimal_columns: Se
                    headers: DataFrame | None = None) -> DataFrame:
     """Every line with ``status`` (header, accepted, skipped, rejected), ``reason`` and typed values.
 
-    ``headers`` (one row per file: ``file_name, _names, header_ok, has_bom,
-    crlf``) may come from earlier input, as when a stream's batch holds only
+    ``headers`` (one row per file: ``file_name, _positions, header_ok,
+    has_bom, crlf``) may come from earlier input, as when a stream's batch holds only
     part of a file; by default it is built from the lines themselves. Each
     field is extracted and checked once, in its own column, and the status,
     reason and typed values read those columns. The trimmed field texts stay
@@ -74,14 +79,18 @@ def classify_lines(lines: DataFrame, columns: Sequence[str], decimal_columns: Se
         headers = file_headers(cleaned, columns)
     joined = cleaned.join(bounded_broadcast(headers, HEADER_ROW_LIMIT), "file_name", "left")
     trimmed = F.trim(F.col("_clean"))
+    # Only a line starting with a letter can be a repeated header; others skip the header check.
+    maybe_header = trimmed.rlike("^[A-Za-z]")
     step1 = joined.select(
-        "file_name", "line_no", "line", "_names", "has_bom", "crlf",
+        "file_name", "line_no", "line", "_positions", "has_bom", "crlf",
         F.coalesce(F.col("header_ok"), F.lit(False)).alias("header_ok"),
         F.split(F.col("_clean"), ",", -1).alias("_fields"),
         ((trimmed == "") | trimmed.startswith("#") |
-         valid_header(header_names(F.col("_clean")), columns)).alias("_skip"))
+         F.coalesce(F.when(maybe_header, valid_header(header_names(F.col("_clean")), columns)),
+                    F.lit(False))).alias("_skip"))
     step2 = step1.select("*", F.size("_fields").alias("_n_fields"),
-                         *[_field(F.col("_fields"), F.col("_names"), c).alias(f"_v_{c}") for c in columns])
+                         *[_field(F.col("_fields"), F.col("_positions"), i).alias(f"_v_{c}")
+                           for i, c in enumerate(columns)])
     checks = [(F.col(f"_v_{c}").rlike(DECIMAL_PATTERN) if c in decimal_columns else _int_ok(F.col(f"_v_{c}")))
               for c in columns]
     all_ok = F.lit(True)
@@ -105,9 +114,10 @@ def classify_lines(lines: DataFrame, columns: Sequence[str], decimal_columns: Se
 def file_headers(cleaned: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per file from its line 1: parsed names, validity, byte-order mark and CRLF use."""
     first = cleaned.filter(F.col("line_no") == 1)
+    names = header_names(F.col("_clean"))
     return first.select(
-        "file_name", header_names(F.col("_clean")).alias("_names"),
-        valid_header(header_names(F.col("_clean")), columns).alias("header_ok"),
+        "file_name", header_positions(names, columns).alias("_positions"),
+        valid_header(names, columns).alias("header_ok"),
         F.col("line").startswith(BOM).alias("has_bom"), F.col("line").endswith("\r").alias("crlf"))
 
 
