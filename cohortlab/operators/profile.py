@@ -1,7 +1,8 @@
 """Profiling: summary statistics, schema listing, null and code-domain reports.
 
-Every report is one aggregation over the table (partial aggregates combine
-map-side), then reshaped from one wide row to long rows with ``inline``.
+Every report is one aggregation over the table whose partial aggregates
+combine map-side; rows are reshaped between long and wide form with
+``inline`` and ``pivot``.
 """
 
 from __future__ import annotations
@@ -15,10 +16,20 @@ from pyspark.sql.types import NumericType
 STATS = ["count", "mean", "stddev", "min", "max"]
 
 
-def _stat_exprs(c: str) -> list:
-    v = F.col(c).cast("double")
-    return [F.count(v).cast("double").alias(f"count__{c}"), F.avg(v).alias(f"mean__{c}"),
-            F.stddev_samp(v).alias(f"stddev__{c}"), F.min(v).alias(f"min__{c}"), F.max(v).alias(f"max__{c}")]
+def column_stats(df: DataFrame, cols: Sequence[str], group: str | None = None) -> DataFrame:
+    """``([group,] column_name, n, mean, stddev, min, max)`` per column, as DOUBLE statistics.
+
+    Each row fans out to one ``(column_name, value)`` row per column and one
+    small aggregate runs per (group, column); this keeps generated code small
+    however many columns are profiled, and partial aggregates combine map-side.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+                        for c in cols])
+    keys = ([F.col(group)] if group else [])
+    stats = df.select(*keys, F.inline(entries)).groupBy(*keys, "column_name").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    return stats
 
 
 def summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -26,21 +37,17 @@ def summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     Nulls are ignored; the standard deviation is null below two values.
     """
-    wide = df.agg(*[e for c in cols for e in _stat_exprs(c)])
-    rows = F.array(*[F.struct(F.lit(s).alias("summary"), *[F.col(f"{s}__{c}").alias(c) for c in cols])
-                     for s in STATS])
-    return wide.select(F.inline(rows))
+    stats = column_stats(df, cols)
+    cells = F.array(*[F.struct(F.lit(name).alias("summary"), F.col(src).cast("double").alias("value"))
+                      for name, src in zip(STATS, ["n", "mean", "stddev", "min", "max"])])
+    long = stats.select("column_name", F.inline(cells))
+    return long.groupBy("summary").pivot("column_name", list(cols)).agg(F.first("value")) \
+        .select("summary", *[F.col(c).cast("double").alias(c) for c in cols])
 
 
 def summary_by_group(df: DataFrame, group: str, cols: Sequence[str]) -> DataFrame:
     """Per group value (null its own group) and column: ``n, mean, stddev, min, max`` as DOUBLE."""
-    wide = df.groupBy(group).agg(*[e for c in cols for e in _stat_exprs(c)])
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                              F.col(f"count__{c}").cast("bigint").alias("n"),
-                              F.col(f"mean__{c}").alias("mean"), F.col(f"stddev__{c}").alias("stddev"),
-                              F.col(f"min__{c}").alias("min"), F.col(f"max__{c}").alias("max"))
-                     for c in cols])
-    return wide.select(F.col(group), F.inline(rows))
+    return column_stats(df, cols, group).select(group, "column_name", "n", "mean", "stddev", "min", "max")
 
 
 def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:

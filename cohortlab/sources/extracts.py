@@ -150,7 +150,7 @@ def file_summary(classified: DataFrame) -> DataFrame:
 
 
 def infer_types(classified: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Column types as header-plus-inference loading would pick them, from one global aggregation.
+    """Column types as header-plus-inference loading would pick them, from one pass over the lines.
 
     Data lines of good files with exactly one field per column take part;
     empty fields are ignored. INT if every value is a 32-bit integer, else
@@ -160,20 +160,19 @@ def infer_types(classified: DataFrame, columns: Sequence[str]) -> DataFrame:
     data = classified.filter(F.col("header_ok") & (F.col("line_no") != 1)
                              & F.col("status").isin("accepted", "rejected")
                              & (F.col("_n_fields") == len(columns)))
-    aggs = []
-    for c in columns:
-        v = F.col(f"_v_{c}")
-        present = v.isNotNull() & (v != "")
-        aggs += [F.count_if(present).alias(f"n__{c}"),
-                 F.count_if(present & ~(v.rlike(INT_PATTERN) & v.try_cast("int").isNotNull())).alias(f"ni__{c}"),
-                 F.count_if(present & ~(v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull())).alias(f"nl__{c}"),
-                 F.count_if(present & ~v.rlike(DECIMAL_PATTERN)).alias(f"nd__{c}")]
-    wide = data.agg(*aggs)
-
-    def kind(c: str) -> Column:
-        return F.when(F.col(f"n__{c}") == 0, "STRING").when(F.col(f"ni__{c}") == 0, "INT") \
-            .when(F.col(f"nl__{c}") == 0, "BIGINT").when(F.col(f"nd__{c}") == 0, "DOUBLE").otherwise("STRING")
-
-    rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
-                              kind(c).alias("inferred_type")) for i, c in enumerate(columns)])
-    return wide.select(F.inline(rows))
+    entries = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
+                                 F.col(f"_v_{c}").alias("v")) for i, c in enumerate(columns)])
+    v = F.col("v")
+    present = v.isNotNull() & (v != "")
+    counts = data.select(F.inline(entries)).groupBy("position", "column_name").agg(
+        F.count_if(present).alias("n"),
+        F.count_if(present & ~(v.rlike(INT_PATTERN) & v.try_cast("int").isNotNull())).alias("not_int"),
+        F.count_if(present & ~(v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull())).alias("not_long"),
+        F.count_if(present & ~v.rlike(DECIMAL_PATTERN)).alias("not_decimal"))
+    kind = F.when(F.col("n") == 0, "STRING").when(F.col("not_int") == 0, "INT") \
+        .when(F.col("not_long") == 0, "BIGINT").when(F.col("not_decimal") == 0, "DOUBLE").otherwise("STRING")
+    found = counts.select("position", "column_name", kind.alias("inferred_type"))
+    every = data.sparkSession.createDataFrame([(i + 1, c) for i, c in enumerate(columns)],
+                                              "position int, column_name string")
+    return every.join(found, ["position", "column_name"], "left").select(
+        "position", "column_name", F.coalesce("inferred_type", F.lit("STRING")).alias("inferred_type"))
