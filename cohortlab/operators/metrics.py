@@ -96,18 +96,16 @@ def threshold_sweep(df: DataFrame, score: str, label: str, group: str,
                     thresholds: Sequence[float]) -> DataFrame:
     """Per group and threshold (positive when score >= t): tp, fp, fn, precision, recall.
 
-    Every threshold's counts come from the same single aggregation.
+    Each row fans out to one row per threshold, so every threshold's counts
+    come from the same single pass and aggregation.
     """
-    s, y = F.col(score), F.col(label)
-    aggs = []
-    for i, t in enumerate(thresholds):
-        aggs += [F.count_if((s >= t) & (y == 1)).alias(f"tp{i}"), F.count_if((s >= t) & (y == 0)).alias(f"fp{i}"),
-                 F.count_if((s < t) & (y == 1)).alias(f"fn{i}")]
-    wide = df.groupBy(group).agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(float(t)).alias("threshold"), F.col(f"tp{i}").alias("tp"),
-                              F.col(f"fp{i}").alias("fp"), F.col(f"fn{i}").alias("fn"))
-                     for i, t in enumerate(thresholds)])
-    return wide.select(group, F.inline(rows)).select(
+    s, y, t = F.col(score), F.col(label), F.col("threshold")
+    fanned = df.select(group, score, label,
+                       F.explode(F.array(*[F.lit(float(v)) for v in thresholds])).alias("threshold"))
+    counts = fanned.groupBy(group, "threshold").agg(
+        F.count_if((s >= t) & (y == 1)).alias("tp"), F.count_if((s >= t) & (y == 0)).alias("fp"),
+        F.count_if((s < t) & (y == 1)).alias("fn"))
+    return counts.select(
         group, "threshold", "tp", "fp", "fn",
         safe_ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
         safe_ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"))

@@ -59,19 +59,17 @@ def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:
 def missing_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: rows, nulls, zeros (numeric columns only, else null) and the null share."""
     numeric = {f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)}
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in cols:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"null__{c}"))
-        if c in numeric:
-            aggs.append(F.count_if(F.col(c) == 0).alias(f"zero__{c}"))
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("n_rows"),
-                              F.col(f"null__{c}").alias("n_null"),
-                              (F.col(f"zero__{c}") if c in numeric else F.lit(None).cast("bigint")).alias("n_zero"),
-                              F.try_divide(F.col(f"null__{c}").cast("double"),
-                                           F.col("_rows").cast("double")).alias("null_share"))
-                     for c in cols])
-    return wide.select(F.inline(rows))
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(c in numeric).alias("numeric"),
+                                 F.col(c).isNull().alias("is_null"),
+                                 (F.coalesce(F.col(c) == 0, F.lit(False)) if c in numeric else F.lit(False))
+                                 .alias("is_zero")) for c in cols])
+    counts = df.select(F.inline(entries)).groupBy("column_name", "numeric").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("is_null").alias("n_null"),
+        F.count_if("is_zero").alias("zeros"))
+    return counts.select("column_name", "n_rows", "n_null",
+                         F.when(F.col("numeric"), F.col("zeros")).alias("n_zero"),
+                         F.try_divide(F.col("n_null").cast("double"), F.col("n_rows").cast("double"))
+                         .alias("null_share"))
 
 
 def code_domain(df: DataFrame, domains: Mapping[str, Sequence[int]]) -> DataFrame:
