@@ -50,15 +50,7 @@ def _as_text(c: Column) -> Column:
     return c.cast("string")
 
 
-def violations(exams: DataFrame, sites: DataFrame, registry: DataFrame,
-               columns: list[str], ranges: Mapping[str, tuple]) -> DataFrame:
-    """One row ``(exam_id, rule, value_text)`` per rule an exam breaks.
-
-    Rules: ``null_<col>``, ``range_<col>`` (outside the inclusive range),
-    ``unknown_site`` and ``unknown_patient``. Each exam builds its list of
-    broken rules in one projection, then the list is exploded.
-    """
-    flagged = with_reference_flags(exams, sites, registry)
+def _broken_rules(flagged: DataFrame, columns: list[str], ranges: Mapping[str, tuple]):
     checks = []
     for c in columns:
         v = F.col(c)
@@ -71,11 +63,43 @@ def violations(exams: DataFrame, sites: DataFrame, registry: DataFrame,
                                                          F.col("site_norm").alias("value_text"))))
     checks.append(F.when(F.col("missing_patient"), F.struct(F.lit("unknown_patient").alias("rule"),
                                                             _as_text(F.col("patient_id")).alias("value_text"))))
-    broken = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
+def violations(exams: DataFrame, sites: DataFrame, registry: DataFrame,
+               columns: list[str], ranges: Mapping[str, tuple]) -> DataFrame:
+    """One row ``(exam_id, rule, value_text)`` per rule an exam breaks.
+
+    Rules: ``null_<col>``, ``range_<col>`` (outside the inclusive range),
+    ``unknown_site`` and ``unknown_patient``. Each exam builds its list of
+    broken rules in one projection, then the list is exploded.
+    """
+    flagged = with_reference_flags(exams, sites, registry)
+    broken = _broken_rules(flagged, columns, ranges)
     return flagged.select("exam_id", "site_norm", F.explode(broken).alias("v")) \
         .select("exam_id", "site_norm", F.col("v.rule").alias("rule"), F.col("v.value_text").alias("value_text"))
 
 
+def violation_summary(exams: DataFrame, sites: DataFrame, registry: DataFrame,
+                      columns: list[str], ranges: Mapping[str, tuple]) -> DataFrame:
+    """Per (site, rule): exams breaking it, all exams at the site and the share affected, in one pass.
+
+    Every exam contributes one row per broken rule plus one site-total row
+    (rule null); a single aggregation counts both, and the small per-site
+    totals are then matched to the per-rule counts.
+    """
+    flagged = with_reference_flags(exams, sites, registry)
+    rules = F.transform(_broken_rules(flagged, columns, ranges), lambda x: x["rule"])
+    tagged = F.concat(F.array(F.lit(None).cast("string")), rules)
+    counts = flagged.select("site_norm", F.explode(tagged).alias("rule")) \
+        .groupBy(F.col("site_norm").alias("site"), "rule").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.filter(F.col("rule").isNull()).select(F.col("site").alias("_site"), F.col("n").alias("n_exams"))
+    per_rule = counts.filter(F.col("rule").isNotNull())
+    return per_rule.join(totals, per_rule["site"].eqNullSafe(totals["_site"]), "left").select(
+        "site", "rule", F.col("n").alias("n_violations"), "n_exams",
+        safe_ratio(F.col("n"), F.col("n_exams")).alias("share"))
+
+
 def quarantine_split(exams: DataFrame, broken: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean exams, quarantined exams with their sorted rule list), split by exam_id."""
     rules = broken.groupBy("exam_id").agg(F.array_sort(F.collect_set("rule")).alias("rules"))

@@ -181,4 +181,5 @@ def validate_exams(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Violations per clinic and rule, with the share of the clinic's exams affected."""
-    return Q.quarantine_summary(current(spark, root), exam_violations(spark, root))
+    return Q.violation_summary(current(spark, root), _sites(spark, root), _registry(spark, root),
+                               P.MEASURES, P.VALID_RANGES)
