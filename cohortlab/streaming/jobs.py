@@ -45,42 +45,96 @@ def read_landing(spark: SparkSession, source: str, schema: StructType, max_files
     return reader.parquet(source)
 
 
-def curate_stream(spark: SparkSession, source: str, schema: StructType, paths: StreamPaths,
-                  max_files: int | None = 1) -> None:
-    """Upsert arriving deliveries into the curated exams table (highest revision, then latest arrival)."""
-    table = paths.table("curated_exams")
+def newest_versions(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Streaming per-key maximum by ``order`` (then the other columns), kept in Spark's state store.
+
+    In update mode every micro-batch emits, for each key it touched, the key's
+    greatest version so far; an older version arriving late leaves the stored
+    maximum unchanged. Per-batch work is proportional to the batch, and the
+    state is checkpointed, so a restart resumes from the last committed batch.
+    """
+    rest = [c for c in stream.columns if c not in keys and c not in order]
+    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_best")
+    return stream.groupBy(*keys).agg(best).select(*keys, "_best.*")
+
 
+def _write_versions(table: str, checkpoint: str, versions: DataFrame, name: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        U.upsert_batch(spark, batch.withColumn("site_norm", normalise_site("site_code")), table,
-                       EXAM_KEY, EXAM_VERSION, batch_id)
+        batch.write.mode("overwrite").parquet(U.partition_path(table, batch_id))
 
-    U.run_available(read_landing(spark, source, schema, max_files), paths.checkpoint, handle, "curate_exams")
+    query = versions.writeStream.queryName(name).outputMode("update").foreachBatch(handle) \
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def curate_stream(spark: SparkSession, source: str, schema: StructType, paths: StreamPaths,
+                  max_files: int | None = 1) -> None:
+    """Upsert arriving deliveries into the curated exams table (highest revision, then latest arrival).
+
+    The current version of every exam lives in the stream's state store; each
+    micro-batch writes the current versions of the exams it touched to its own
+    partition (overwritten if the batch is re-run), and readers keep the
+    greatest version per exam.
+    """
+    stream = read_landing(spark, source, schema, max_files).withColumn("site_norm", normalise_site("site_code"))
+    _write_versions(paths.table("curated_exams"), paths.checkpoint,
+                    newest_versions(stream, EXAM_KEY, EXAM_VERSION), "curate_exams")
 
 
 def curated_exams(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return U.read_upserted(spark, paths.table("curated_exams"), EXAM_KEY, EXAM_VERSION)
 
 
+COUNT_CHANGE_SCHEMA = "site string, target int, change int"
+CURRENT_LABEL_STATE = "revision int, ingested_micros long, site string, target int"
+
+
+def _label_changes(key, batches, state):
+    """Per exam: +1 for its new current (site, target), -1 for the one it replaces, if the version moved."""
+    import pandas as pd
+
+    rows = pd.concat(list(batches)).sort_values(["revision", "ingested_micros"], ascending=False)
+    top = rows.iloc[0]
+    version = (int(top["revision"]), int(top["ingested_micros"]))
+    out = []
+    if state.exists:
+        revision, micros, site, target = state.get
+        if version <= (revision, micros):
+            return
+        out.append((site, target, -1))
+    site = None if pd.isna(top["site"]) else str(top["site"])
+    target = None if pd.isna(top["target"]) else int(top["target"])
+    out.append((site, target, 1))
+    state.update((version[0], version[1], site, target))
+    yield pd.DataFrame(out, columns=["site", "target", "change"]).astype({"target": "Int32", "change": "int32"})
+
+
 def outcome_count_stream(spark: SparkSession, source: str, schema: StructType, paths: StreamPaths,
                          max_files: int | None = 1) -> None:
     """Keep per-(site, target) counts of current exams as deliveries and corrections arrive.
 
-    Each batch upserts its deliveries; every exam that gets a new current
-    version adds +1 to its new (site, target) and -1 to the one it displaces.
-    The per-batch count changes are small (one row per touched group).
+    A stateful operator keyed by exam keeps each exam's current version and
+    (site, target); when a newer version arrives it emits +1 for the new
+    (site, target) and -1 for the replaced one. Each batch writes its summed
+    changes (one row per touched group) to its own partition; the counts are
+    the sum over all committed batches.
     """
-    table, changes = paths.table("curated_exams"), paths.table("outcome_count_changes")
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    stream = read_landing(spark, source, schema, max_files).select(
+        *EXAM_KEY, "revision", F.unix_micros("ingested_at").alias("ingested_micros"),
+        normalise_site("site_code").alias("site"), F.col("target").cast("int").alias("target"))
+    changes = stream.groupBy(*EXAM_KEY).applyInPandasWithState(
+        _label_changes, COUNT_CHANGE_SCHEMA, CURRENT_LABEL_STATE, "append", GroupStateTimeout.NoTimeout)
+    table = paths.table("outcome_count_changes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*EXAM_KEY, *EXAM_VERSION, normalise_site("site_code").alias("site"), "target")
-        winners, displaced = U.upsert_batch(spark, rows, table, EXAM_KEY, EXAM_VERSION, batch_id)
-        delta = winners.select("site", "target", F.lit(1).alias("change"))
-        if displaced is not None:
-            delta = delta.unionByName(displaced.select("site", "target", F.lit(-1).alias("change")))
-        delta.groupBy("site", "target").agg(F.sum("change").alias("change")) \
-            .write.mode("overwrite").parquet(U.partition_path(changes, batch_id))
+        batch.groupBy("site", "target").agg(F.sum("change").alias("change")) \
+            .write.mode("overwrite").parquet(U.partition_path(table, batch_id))
 
-    U.run_available(read_landing(spark, source, schema, max_files), paths.checkpoint, handle, "outcome_counts")
+    U.run_available(changes, paths.checkpoint, handle, "outcome_counts")
 
 
 def outcome_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -94,13 +148,10 @@ def score_stream(spark: SparkSession, source: str, schema: StructType, tree_node
                  paths: StreamPaths, max_files: int | None = 1) -> None:
     """Score each delivery with every stored tree; keep the score of each exam's current version."""
     compiled = compile_stored_trees(tree_nodes, P.FEATURES)
-    table = paths.table("tree_scores")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_with_stored_trees(batch, compiled, [*EXAM_KEY, *EXAM_VERSION])
-        U.upsert_batch(spark, scored, table, SCORE_KEY, EXAM_VERSION, batch_id)
-
-    U.run_available(read_landing(spark, source, schema, max_files), paths.checkpoint, handle, "score_exams")
+    scored = score_with_stored_trees(read_landing(spark, source, schema, max_files), compiled,
+                                     [*EXAM_KEY, *EXAM_VERSION])
+    _write_versions(paths.table("tree_scores"), paths.checkpoint,
+                    newest_versions(scored, SCORE_KEY, EXAM_VERSION), "score_exams")
 
 
 def stream_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -1,17 +1,13 @@
-"""A keyed, versioned upsert table that micro-batches write to idempotently.
-
-The table is a folder of per-batch partitions ``batch_id=<n>``. Batch ``n``
-writes only the rows that beat the current version of their key as of the
-batches before ``n`` (greater by the version columns, compared in order), so
-an older revision arriving late never replaces a newer one, and a repeated
-delivery writes nothing. Re-running batch ``n`` after a failure overwrites its
-own partition with the same rows, which makes every batch exactly-once
-together with the stream's checkpoint. Readers take the greatest version per
+"""A keyed, versioned table that streaming micro-batches write to idempotently.
+
+The table is a folder of per-batch partitions ``batch_id=<n>``. A streaming
+job keeps the current version of every key in Spark's state store and, in
+each micro-batch, writes the current versions of the keys that batch touched
+to partition ``n``. Re-running batch ``n`` after a failure overwrites its own
+partition with the same rows, which together with the checkpoint makes every
+batch exactly-once. An older version arriving late never becomes current,
+because the stored maximum only grows. Readers take the greatest version per
 key across partitions; ``compact`` folds the partitions into one snapshot.
-
-This is merge-on-read: a batch costs a scan of the key columns of earlier
-partitions (pruned to the batch's keys by a semi join), never a rewrite of
-the whole table.
 """
 
 from __future__ import annotations
@@ -51,41 +47,6 @@ def current_versions(spark: SparkSession, table_path: str, keys: Sequence[str],
     return latest_per_key(df.drop(BATCH_COL), keys, order)
 
 
-def newer_than(candidates: DataFrame, previous: DataFrame | None, keys: Sequence[str],
-               order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """(candidates that beat the previous version of their key, those previous versions)."""
-    if previous is None:
-        return candidates, None
-    prev = previous.join(candidates.select(*keys), list(keys), "left_semi")
-    renamed = prev.select(*keys, *[F.col(c).alias(f"_prev_{c}") for c in prev.columns if c not in keys])
-    joined = candidates.join(renamed, list(keys), "left")
-    mine = F.struct(*[F.col(c) for c in order])
-    theirs = F.struct(*[F.col(f"_prev_{c}") for c in order])
-    beats = F.col(f"_prev_{order[0]}").isNull() | (mine > theirs)
-    winners = joined.filter(beats)
-    displaced = winners.filter(F.col(f"_prev_{order[0]}").isNotNull()).select(
-        *keys, *[F.col(f"_prev_{c}").alias(c) for c in prev.columns if c not in keys])
-    return winners.select(*candidates.columns), displaced
-
-
-def upsert_batch(spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str],
-                 order: Sequence[str], batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-    """Write batch ``batch_id``'s winning rows; return (winners, the versions they displace).
-
-    The winners are written first and read back, so the returned frames do not
-    re-run the comparison.
-    """
-    newest = latest_per_key(batch, keys, order)
-    previous = current_versions(spark, table_path, keys, order, before=batch_id)
-    winners, displaced = newer_than(newest, previous, keys, order)
-    path = partition_path(table_path, batch_id)
-    winners.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    if displaced is None:
-        return written, None
-    return written, displaced.join(written.select(*keys), list(keys), "left_semi")
-
-
 def read_upserted(spark: SparkSession, table_path: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The table's current rows: one per key, its greatest version."""
     df = current_versions(spark, table_path, keys, order)
