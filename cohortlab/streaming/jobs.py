@@ -163,9 +163,10 @@ def extract_stream(spark: SparkSession, source: str, schema: StructType, paths:
                    max_files: int | None = 1) -> None:
     """Type landed CSV lines as they arrive, using each file's header even when it came in an earlier batch.
 
-    Headers seen so far are kept in a table of their own. Lines whose file
-    header has not arrived yet wait in a pending table and are retried with
-    the next batch, so no line is typed without its header.
+    Headers seen so far are kept in a table of their own, and each batch joins
+    only the headers of the files it holds. Lines whose file header has not
+    arrived yet wait in a pending table and are retried with the next batch,
+    so no line is typed without its header.
     """
     headers, pending = paths.table("headers"), paths.table("pending")
     typed, quarantine = paths.table("exam_measurements"), paths.table("quarantine")
@@ -176,8 +177,9 @@ def extract_stream(spark: SparkSession, source: str, schema: StructType, paths:
         if waiting is not None:
             lines = lines.unionByName(waiting.select("file_name", "line_no", "line"))
         X.header_rows(lines, columns).write.mode("overwrite").parquet(U.partition_path(headers, batch_id))
+        files = lines.select("file_name").distinct()
         known = spark.read.parquet(headers).filter(F.col(U.BATCH_COL) <= batch_id).drop(U.BATCH_COL) \
-            .dropDuplicates(["file_name"])
+            .join(files, "file_name", "left_semi").dropDuplicates(["file_name"])
         ready = lines.join(known.select("file_name"), "file_name", "left_semi")
         lines.join(known.select("file_name"), "file_name", "left_anti") \
             .write.mode("overwrite").parquet(U.partition_path(pending, batch_id))
