@@ -19,8 +19,8 @@ def _hist_sql(col: str, bins: int, name: bool = False) -> str:
             f"mn + (bin + 1) * ((mx - mn) / {bins}) AS hi, count(*) AS n FROM ("
             f"SELECT CASE WHEN mx = mn THEN 0 ELSE CAST(least(floor((x - mn) * {bins} / (mx - mn)), {bins - 1}) "
             f"AS INTEGER) END AS bin, mn, mx FROM "
-            f"(SELECT CAST({col} AS DOUBLE) AS x FROM current_exams WHERE {col} IS NOT NULL) v, "
-            f"(SELECT min(CAST({col} AS DOUBLE)) AS mn, max(CAST({col} AS DOUBLE)) AS mx FROM current_exams) r"
+            f"(SELECT CAST({col} AS DOUBLE) AS x, min(CAST({col} AS DOUBLE)) OVER () AS mn, "
+            f"max(CAST({col} AS DOUBLE)) OVER () AS mx FROM current_exams) v WHERE x IS NOT NULL"
             f") b GROUP BY bin, mn, mx")
 
 
@@ -41,13 +41,14 @@ def _pair_grid_sql(cols: list[str], bins: int) -> str:
     binned = ", ".join(
         f"CASE WHEN {c} IS NULL THEN NULL WHEN mx_{c} = mn_{c} THEN 0 ELSE CAST(least(floor((CAST({c} AS DOUBLE) "
         f"- mn_{c}) * {bins} / (mx_{c} - mn_{c})), {bins - 1}) AS INTEGER) END AS b_{c}" for c in cols)
-    ranges = ", ".join(f"min(CAST({c} AS DOUBLE)) AS mn_{c}, max(CAST({c} AS DOUBLE)) AS mx_{c}" for c in cols)
+    ranges = ", ".join(f"min(CAST({c} AS DOUBLE)) OVER () AS mn_{c}, max(CAST({c} AS DOUBLE)) OVER () AS mx_{c}"
+                       for c in cols)
     cells = "\nUNION ALL\n".join(
         f"SELECT '{a}' AS x_col, '{b}' AS y_col, b_{a} AS x_bin, b_{b} AS y_bin, count(*) AS n FROM binned "
         f"WHERE b_{a} IS NOT NULL AND b_{b} IS NOT NULL GROUP BY b_{a}, b_{b}"
         for i, a in enumerate(cols) for b in cols[i + 1:])
-    return (f"WITH {CURRENT_EXAMS_SQL}, r AS (SELECT {ranges} FROM current_exams), "
-            f"binned AS (SELECT {binned} FROM current_exams, r)\n{cells}")
+    return (f"WITH {CURRENT_EXAMS_SQL}, r AS (SELECT *, {ranges} FROM current_exams), "
+            f"binned AS (SELECT {binned} FROM r)\n{cells}")
 
 
 PAIR_GRID_SQL = _pair_grid_sql(P.MEASURES, 10)

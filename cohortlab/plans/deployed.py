@@ -52,11 +52,11 @@ CALIBRATION_TABLE_SQL = _LABELLED_SQL + (
     "WHERE target IS NOT NULL AND prob_pos IS NOT NULL GROUP BY 1, 2")
 
 THRESHOLD_SWEEP_SQL = _LABELLED_CTES + ", " + (
-    "t AS (SELECT unnest([" + ", ".join(f"CAST({t} AS DOUBLE)" for t in THRESHOLDS) + "]) AS threshold), "
+    "t AS (SELECT model_id, prob_pos, target, unnest([" + ", ".join(f"CAST({t} AS DOUBLE)" for t in THRESHOLDS)
+    + "]) AS threshold FROM labelled WHERE target IS NOT NULL AND prob_pos IS NOT NULL), "
     "c AS (SELECT model_id, threshold, CAST(count_if(prob_pos >= threshold AND target = 1) AS BIGINT) AS tp, "
     "CAST(count_if(prob_pos >= threshold AND target = 0) AS BIGINT) AS fp, "
-    "CAST(count_if(prob_pos < threshold AND target = 1) AS BIGINT) AS fn FROM labelled, t "
-    "WHERE target IS NOT NULL AND prob_pos IS NOT NULL GROUP BY model_id, threshold)\n"
+    "CAST(count_if(prob_pos < threshold AND target = 1) AS BIGINT) AS fn FROM t GROUP BY model_id, threshold)\n"
     "SELECT model_id, threshold, tp, fp, fn, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall "
     "FROM c")
 

@@ -47,7 +47,7 @@ _VALUE_SQL = "CASE n.feature " + " ".join(f"WHEN '{c}' THEN CAST(e.{c} AS DOUBLE
 STORED_TREE_SCORES_SQL = (
     f"WITH RECURSIVE {CURRENT_EXAMS_SQL}, e AS (SELECT exam_id, {', '.join(P.FEATURES)} FROM current_exams), "
     "walk(exam_id, model_id, node_id) AS ("
-    "SELECT e.exam_id, m.model_id, 0 FROM e, (SELECT DISTINCT model_id FROM tree_nodes) m "
+    "SELECT exam_id, unnest((SELECT list(DISTINCT model_id) FROM tree_nodes)) AS model_id, 0 FROM e "
     f"UNION ALL SELECT w.exam_id, w.model_id, CASE WHEN {_VALUE_SQL} IS NULL THEN NULL "
     f"WHEN {_VALUE_SQL} <= n.threshold THEN n.left_id ELSE n.right_id END "
     "FROM walk w JOIN tree_nodes n ON n.model_id = w.model_id AND n.node_id = w.node_id "

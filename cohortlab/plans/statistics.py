@@ -25,9 +25,10 @@ def _psi_sql(bins: int = 10) -> str:
         parts.append(
             f"SELECT '{c}' AS feature, side, CASE WHEN x < mn THEN 0 WHEN x > mx THEN {bins - 1} WHEN mx = mn THEN 0 "
             f"ELSE CAST(least(floor((x - mn) * {bins} / (mx - mn)), {bins - 1}) AS INTEGER) END AS bin "
-            f"FROM (SELECT side, CAST({c} AS DOUBLE) AS x FROM sides WHERE {c} IS NOT NULL) v, "
-            f"(SELECT min(CAST({c} AS DOUBLE)) AS mn, max(CAST({c} AS DOUBLE)) AS mx FROM sides WHERE side = 'base') r "
-            "WHERE r.mn IS NOT NULL")
+            f"FROM (SELECT side, CAST({c} AS DOUBLE) AS x, "
+            f"min(CASE WHEN side = 'base' THEN CAST({c} AS DOUBLE) END) OVER () AS mn, "
+            f"max(CASE WHEN side = 'base' THEN CAST({c} AS DOUBLE) END) OVER () AS mx FROM sides) v "
+            f"WHERE x IS NOT NULL AND mn IS NOT NULL")
     return (
         f"WITH {CURRENT_EXAMS_SQL}, sides AS (SELECT *, CASE year(exam_ts) WHEN 2023 THEN 'base' "
         "WHEN 2025 THEN 'current' END AS side FROM current_exams WHERE year(exam_ts) IN (2023, 2025)), "
@@ -36,7 +37,7 @@ def _psi_sql(bins: int = 10) -> str:
         "FROM binned GROUP BY feature HAVING count_if(side = 'base') > 0 AND count_if(side = 'current') > 0), "
         "counts AS (SELECT feature, bin, count_if(side = 'base') AS nb, count_if(side = 'current') AS nc "
         "FROM binned GROUP BY feature, bin), "
-        f"grid AS (SELECT t.*, g.bin FROM totals t, range({bins}) g(bin)), "
+        f"grid AS (SELECT t.*, unnest(range({bins})) AS bin FROM totals t), "
         "shares AS (SELECT g.feature, g.n_base, g.n_current, greatest(coalesce(c.nb, 0) / g.n_base, 0.0001) AS b, "
         "greatest(coalesce(c.nc, 0) / g.n_current, 0.0001) AS c FROM grid g LEFT JOIN counts c "
         "ON c.feature = g.feature AND c.bin = g.bin)\n"
