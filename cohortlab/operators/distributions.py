@@ -1,9 +1,11 @@
 """Tables behind charts: histograms, weighted scatter points, a pair grid and trends.
 
 Chart data is aggregated in Spark rather than handed to a plotting tool as raw
-rows. Equal-width bins need each column's range first: one global aggregate
-returns a single row of minima and maxima, which becomes literals of the
-binning pass (no cross join, nothing proportional to the data on the driver).
+rows. Equal-width bins need each column's range first. Histograms take it from
+a per-value counts table; the pair grid from one global aggregate. Either way
+the driver receives one row of minima and maxima per column, which become
+literals of the binning pass (no cross join, nothing proportional to the data
+on the driver).
 """
 
 from __future__ import annotations
