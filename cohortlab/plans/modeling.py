@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import presets as P
+from cohortlab.functions.keys import normalise_site
 from cohortlab.operators import metrics as M
 from cohortlab.operators import model as T
 from cohortlab.operators import split as S
@@ -106,7 +107,8 @@ def prepared_exams(spark: SparkSession, root: str) -> DataFrame:
     table, so deduplication runs once per job and each later pass scans
     only the columns it needs.
     """
-    rows = S.keyed_split(current(spark, root).select("exam_id", *P.FEATURES, P.LABEL), "exam_id",
+    rows = S.keyed_split(current(spark, root).select("exam_id", normalise_site("site_code").alias("site"),
+                                                     *P.FEATURES, P.LABEL), "exam_id",
                          P.SPLIT_SEED, P.TRAIN_PERCENT) \
         .withColumn("usable", T.usable_filter(P.FEATURES, P.LABEL))
     return materialize(spark, rows, "prepared_exams")
@@ -177,6 +179,14 @@ def train_evaluate_tree(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["metrics"])
 
 
+def tree_metrics_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out confusion counts and accuracy of the fitted default tree per clinic (null site its own group)."""
+    prepared = prepared_exams(spark, root)
+    fitted = fit_on(spark, prepared)
+    counts = M.confusion_counts(_scored_test(prepared, fitted.model), P.LABEL, "prediction", ["site"])
+    return counts.select("site", "tp", "fp", "tn", "fn", M.ratio_columns()[0])
+
+
 def stored_tree_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every current exam scored by every stored tree: ``(exam_id, model_id, prediction)``."""
     compiled = T.compile_stored_trees(read_table(spark, root, "tree_nodes"), P.FEATURES)

@@ -132,3 +132,24 @@ def test_accuracy_laws_against_majority_class(spark, small):
     test_share = test.filter(F.col(P.LABEL) == majority[P.LABEL]).count() / test.count()
     metrics = {r.metric: r.value for r in G.train_evaluate_tree(spark, small).collect()}
     assert metrics["Accuracy"] >= test_share - 0.02
+
+
+def test_assembler_handles_sparse_rows_and_rejects_nulls(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    cols = ", ".join(f"{c} double" for c in P.FEATURES)
+    zeros = tuple([0.0] * 12 + [3.0])
+    with_null = tuple([1.0] * 12 + [None])
+    df = spark.createDataFrame([zeros], cols)
+    out = T.assembler(P.FEATURES).transform(df).select(vector_to_array("features").alias("a")).first().a
+    assert out == list(zeros)
+    bad = spark.createDataFrame([with_null], cols)
+    with pytest.raises(Exception):
+        T.assembler(P.FEATURES).transform(bad).collect()
+
+
+def test_tree_metrics_by_site_add_up_to_the_overall_counts(spark, small):
+    per_site = G.tree_metrics_by_site(spark, small).agg(*[F.sum(c).alias(c) for c in ("tp", "fp", "tn", "fn")]).first()
+    overall = {r.metric: r.value for r in G.train_evaluate_tree(spark, small).collect()}
+    assert (per_site.tp, per_site.fp, per_site.tn, per_site.fn) == \
+        (overall["TP"], overall["FP"], overall["TN"], overall["FN"])
