@@ -92,20 +92,30 @@ CURRENT_LABEL_STATE = "revision int, ingested_micros long, site string, target i
 
 
 def _label_changes(key, batches, state):
-    """Per exam: +1 for its new current (site, target), -1 for the one it replaces, if the version moved."""
+    """Per exam: +1 for its new current (site, target), -1 for the one it replaces, if the version moved.
+
+    The exam's rows arrive as Arrow-sized chunks; only the best row seen so far
+    is kept, so an exam with very many deliveries in one batch needs no more
+    memory than one chunk.
+    """
     import pandas as pd
 
-    rows = pd.concat(list(batches)).sort_values(["revision", "ingested_micros"], ascending=False)
-    top = rows.iloc[0]
-    version = (int(top["revision"]), int(top["ingested_micros"]))
+    best = None
+    for chunk in batches:
+        top = chunk.sort_values(["revision", "ingested_micros"], ascending=False).iloc[0]
+        if best is None or (top["revision"], top["ingested_micros"]) > (best["revision"], best["ingested_micros"]):
+            best = top
+    if best is None:
+        return
+    version = (int(best["revision"]), int(best["ingested_micros"]))
     out = []
     if state.exists:
         revision, micros, site, target = state.get
         if version <= (revision, micros):
             return
         out.append((site, target, -1))
-    site = None if pd.isna(top["site"]) else str(top["site"])
-    target = None if pd.isna(top["target"]) else int(top["target"])
+    site = None if pd.isna(best["site"]) else str(best["site"])
+    target = None if pd.isna(best["target"]) else int(best["target"])
     out.append((site, target, 1))
     state.update((version[0], version[1], site, target))
     yield pd.DataFrame(out, columns=["site", "target", "change"]).astype({"target": "Int32", "change": "int32"})
