@@ -45,26 +45,37 @@ def metrics_table(counts: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def auc(df: DataFrame, score: str, label: str, group: str, buckets: int = 64) -> DataFrame:
+def auc(df: DataFrame, score: str, label: str, group: str, buckets: int = 1024,
+        fine_bins: int = 1 << 16) -> DataFrame:
     """Exact area under the ROC curve per group: P(score of a positive > a negative), ties half.
 
     Scores are first collapsed to distinct values with their positive and
     negative counts. Negatives ranked below each value are a prefix sum, split
-    into two levels so no single task sorts a whole group: the distinct values
-    are cut into ``buckets`` ranges at approximate quantiles (so the ranges
-    hold similar numbers of values however the scores cluster), a small
-    per-range table gives each range its offset, and each range sums its own
-    values in parallel. Only the cut points are approximate, so the result is
+    into two levels so no single task sorts a whole group. Distinct values are
+    placed in ``fine_bins`` equal-width bins of their group's range; a small
+    per-bin table (at most ``fine_bins`` rows per group) merges neighbouring
+    bins into about ``buckets`` ranges holding similar numbers of values, so
+    the ranges stay balanced however the scores cluster. A per-range table
+    gives each range its offset and each range sums its own values in
+    parallel. Only the cut points depend on the binning, so the result is
     exact; the numerator is kept as an exact integer.
     """
-    y = F.col(label)
-    values = df.filter(F.col(score).isNotNull() & y.isin(0, 1)) \
+    y, s = F.col(label), F.col(score)
+    values = df.filter(s.isNotNull() & y.isin(0, 1)) \
         .groupBy(group, score).agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = values.groupBy(group).agg(F.percentile_approx(score, probs, 1_000).alias("_cuts"))
-    s = F.col(score)
-    bucketed = values.join(cuts, group).withColumn(
-        "bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < s)).cast("int")).drop("_cuts")
+    spans = values.groupBy(group).agg(F.min(score).alias("_mn"), F.max(score).alias("_mx"))
+    fine = F.when(F.col("_mx") == F.col("_mn"), F.lit(0)).otherwise(
+        F.least(F.floor((s - F.col("_mn")) * F.lit(float(fine_bins)) / (F.col("_mx") - F.col("_mn"))),
+                F.lit(fine_bins - 1))).cast("int")
+    binned = values.join(spans, group).withColumn("fine", fine).drop("_mn", "_mx")
+    per_fine = binned.groupBy(group, "fine").agg(F.count(F.lit(1)).alias("k"))
+    upto = Window.partitionBy(group).orderBy("fine").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(group)
+    ranges = per_fine.select(
+        group, "fine",
+        F.least(F.floor(F.coalesce(F.sum("k").over(upto), F.lit(0)) * F.lit(buckets) / F.sum("k").over(whole)),
+                F.lit(buckets - 1)).cast("int").alias("bucket"))
+    bucketed = binned.join(ranges, [group, "fine"]).drop("fine")
     per_bucket = bucketed.groupBy(group, "bucket").agg(F.sum("neg").alias("bucket_neg"))
     before_bucket = Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(group, "bucket",
