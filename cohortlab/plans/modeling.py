@@ -160,13 +160,23 @@ def tree_feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_and_evaluate(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Fit, score the test side and write metrics, split sizes, left-out counts and the model."""
+    """Fit, score the test side and write metrics, split sizes, left-out counts and the model.
+
+    One aggregation over the prepared exams gives both the left-out count and
+    the split sizes (a single row reaches the driver).
+    """
     paths = {name: f"{out_dir}/{name}" for name in ("model", "metrics", "split_sizes", "left_out")}
     prepared = prepared_exams(spark, root)
-    prepared.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("usable").alias("n_usable"),
-                 F.count_if(~F.col("usable")).alias("n_left_out")) \
+    usable = F.col("usable")
+    counts = prepared.agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(usable).alias("n_usable"),
+        F.count_if(~usable).alias("n_left_out"), F.count_if(usable & (F.col("side") == "train")).alias("n_train"),
+        F.count_if(usable & (F.col("side") == "test")).alias("n_test")).first()
+    spark.createDataFrame([(counts.n_rows, counts.n_usable, counts.n_left_out)],
+                          "n_rows bigint, n_usable bigint, n_left_out bigint") \
         .write.mode("overwrite").parquet(paths["left_out"])
-    S.split_sizes(prepared.filter("usable")).write.mode("overwrite").parquet(paths["split_sizes"])
+    spark.createDataFrame([("train", counts.n_train), ("test", counts.n_test)], "side string, n bigint") \
+        .write.mode("overwrite").parquet(paths["split_sizes"])
     fitted = fit_on(spark, prepared, paths["model"])
     counts = M.confusion_counts(_scored_test(prepared, fitted.model), P.LABEL, "prediction")
     M.metrics_table(counts).write.mode("overwrite").parquet(paths["metrics"])

@@ -153,3 +153,12 @@ def test_tree_metrics_by_site_add_up_to_the_overall_counts(spark, small):
     overall = {r.metric: r.value for r in G.train_evaluate_tree(spark, small).collect()}
     assert (per_site.tp, per_site.fp, per_site.tn, per_site.fn) == \
         (overall["TP"], overall["FP"], overall["TN"], overall["FN"])
+
+
+def test_train_and_evaluate_writes_split_reports(spark, small, tmp_path):
+    paths = G.train_and_evaluate(spark, small, str(tmp_path / "tree"))
+    written = {r.side: r.n for r in spark.read.parquet(paths["split_sizes"]).collect()}
+    assert written == {r.side: r.n for r in G.split_sizes(spark, small).collect()}
+    left = spark.read.parquet(paths["left_out"]).first()
+    assert left.n_rows == left.n_usable + left.n_left_out == G.current(spark, small).count()
+    assert T.load_model(paths["model"]).depth <= 5
