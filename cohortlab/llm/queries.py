@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.curve_packing import pack_along_curve
+from cohortlab.llm.decontaminate import find_leaks
+from cohortlab.llm.page_text import extract_main_text
 from cohortlab.llm.quality_rules import passes, quality_ledger
 from cohortlab.llm.token_files import in_order, read_documents, write_tokens
 from cohortlab.session import fresh_dir
@@ -39,3 +41,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     ledger = quality_ledger(read_table(spark, root, "documents"))
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (~passes("base-1")).alias("base_failed"), passes("standard-1").alias("kept"), "failures")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or slightly edited: one row per document and item."""
+    return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    texts = extract_main_text(read_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
