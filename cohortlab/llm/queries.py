@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.curve_packing import pack_along_curve
 from cohortlab.llm.decontaminate import find_leaks
+from cohortlab.llm.language_id import identify_language, train_language_model
 from cohortlab.llm.page_text import extract_main_text
 from cohortlab.llm.quality_rules import passes, quality_ledger
 from cohortlab.llm.token_files import in_order, read_documents, write_tokens
@@ -52,3 +53,11 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page and its length."""
     texts = extract_main_text(read_table(spark, root, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The predicted language of every document; a quarter of them is held out from training."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = train_language_model(docs.where(~held_out))
+    return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
