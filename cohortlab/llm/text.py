@@ -6,10 +6,11 @@ run of bytes that are not ASCII white space (space, tab to carriage return).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 U64 = np.uint64
 _rng = np.random.default_rng(20240229)
@@ -88,6 +89,14 @@ def spans(offsets: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[int, int]]
         first = last
 
 
+def parts(batches: Iterable[pa.RecordBatch], column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of text each, so that working arrays stay small."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        for first, last in spans(np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))), size):
+            yield batch.slice(first, last - first)
+
+
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(byte position of every word, index of each row's first word, with the word count at the end)."""
     white = WHITE[data]

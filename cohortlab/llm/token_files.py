@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlab.llm.text import parts
 from cohortlab.llm.tokens import encode_column, load_tokenizer
 
 BLOCK_TOKENS = 1 << 16
@@ -62,7 +63,7 @@ def write_tokens(ordered: DataFrame, doc_id: str, text: str, path: str, tokenize
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
         bits = max(load_tokenizer(tokenizer).get_vocab_size() - 1, end_id).bit_length()
-        for batch in batches:
+        for batch in parts(batches, 1):
             ids, offsets = encode_column(batch.column(1), tokenizer, end_id)
             cuts = np.unique(np.searchsorted(offsets, np.arange(0, offsets[-1] + BLOCK_TOKENS, BLOCK_TOKENS)))
             cuts = np.minimum(cuts, len(batch))
