@@ -11,6 +11,7 @@ from cohortlab.llm.curve_packing import pack_along_curve
 from cohortlab.llm.decontaminate import find_leaks
 from cohortlab.llm.language_id import identify_language, train_language_model
 from cohortlab.llm.page_text import extract_main_text
+from cohortlab.llm.passage_dedup import remove_repeated_passages
 from cohortlab.llm.quality_rules import passes, quality_ledger
 from cohortlab.llm.token_files import in_order, read_documents, write_tokens
 from cohortlab.session import fresh_dir
@@ -61,3 +62,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = train_language_model(docs.where(~held_out))
     return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages of 35 words or more that the corpus holds elsewhere too."""
+    left = remove_repeated_passages(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
