@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.byte_repeats import remove_repeated_bytes
 from cohortlab.llm.curve_packing import pack_along_curve
 from cohortlab.llm.decontaminate import find_leaks
 from cohortlab.llm.language_id import identify_language, train_language_model
@@ -68,3 +69,9 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages of 35 words or more that the corpus holds elsewhere too."""
     left = remove_repeated_passages(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the strings of 200 bytes or more that the corpus holds elsewhere too."""
+    left = remove_repeated_bytes(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
