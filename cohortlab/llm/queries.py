@@ -14,6 +14,7 @@ from cohortlab.llm.language_id import identify_language, train_language_model
 from cohortlab.llm.page_text import extract_main_text
 from cohortlab.llm.passage_dedup import remove_repeated_passages
 from cohortlab.llm.quality_rules import passes, quality_ledger
+from cohortlab.llm.shingle_join import link_documents
 from cohortlab.llm.token_files import in_order, read_documents, write_tokens
 from cohortlab.session import fresh_dir
 from cohortlab.sources.tables import read_table
@@ -75,3 +76,8 @@ def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFram
     """Every document without the strings of 200 bytes or more that the corpus holds elsewhere too."""
     left = remove_repeated_bytes(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The component of near-duplicates that each document belongs to."""
+    return link_documents(read_table(spark, root, "documents"))
