@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.text import column_bytes, spans, word_hashes, word_starts
+from cohortlab.llm.text import column_bytes, parts, spans, word_hashes, word_starts
 from cohortlab.llm.token_files import in_order, read_documents, write_tokens
 from cohortlab.session import fresh_dir
 
@@ -78,7 +78,7 @@ def pack_along_curve(docs: DataFrame, tokenizer: str, end_id: int = 1, length: i
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, 1):
             key = pa.array(hilbert_index(points(batch.column(1))))
             yield pa.RecordBatch.from_arrays([*batch.columns, key], ["doc_id", "text", "place"])
 

@@ -29,7 +29,7 @@ def load_tokenizer(path: str):
 class KnownPieces:
     """Ids of text pieces seen by this Python worker; forgotten when there are too many."""
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 600_000):
         self.tokenizer, self.most = load_tokenizer(path), most
         self.forget()
 
