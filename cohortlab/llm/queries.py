@@ -11,6 +11,7 @@ from cohortlab.llm.byte_repeats import remove_repeated_bytes
 from cohortlab.llm.curve_packing import pack_along_curve
 from cohortlab.llm.decontaminate import find_leaks
 from cohortlab.llm.language_id import identify_language, train_language_model
+from cohortlab.llm.line_dedup import remove_similar_lines
 from cohortlab.llm.page_text import extract_main_text
 from cohortlab.llm.passage_dedup import remove_repeated_passages
 from cohortlab.llm.quality_rules import passes, quality_ledger
@@ -81,3 +82,8 @@ def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFram
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The component of near-duplicates that each document belongs to."""
     return link_documents(read_table(spark, root, "documents"))
+
+
+def documents_without_similar_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line of the corpus."""
+    return remove_similar_lines(read_table(spark, root, "documents"))
