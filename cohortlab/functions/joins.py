@@ -1,20 +1,19 @@
-"""Join helpers that keep broadcasts behind a proven size bound."""
+"""Join helpers that keep broadcasts behind a measured size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are broadcast; above it the planner
-# (adaptive execution included) chooses a shuffle join.
-BROADCAST_ROW_LIMIT = 1_000_000
+# What every executor can hold beside its own work.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1`` rows."""
-    return df.limit(limit + 1).count() <= limit
+def text_bytes(df: DataFrame) -> int:
+    """Size of ``df`` written out as text, summed where its rows are."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``limit`` rows."""
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+def bounded_broadcast(df: DataFrame, most: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if it measures ``most`` bytes at most; otherwise the join shuffles."""
+    return F.broadcast(df) if text_bytes(df) <= most else df

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.keys import normalise_site
@@ -50,6 +51,26 @@ def curate(exams: DataFrame) -> DataFrame:
     return out.select(*ordered)
 
 
+def merge_deliveries(spark: SparkSession, deliveries: DataFrame, path: str) -> DataFrame:
+    """Merge exam deliveries into the curated table at ``path`` and return the table.
+
+    The merged table is written beside the one it replaces, as the next ``merge``
+    partition, so readers never see half of it. Older revisions change nothing, nor do deliveries merged before.
+    """
+    last = -1
+    try:
+        held = spark.read.parquet(path)
+        last = held.agg(F.max("merge")).first()[0]
+    except AnalysisException:
+        pass
+    if last >= 0:
+        held = held.filter(F.col("merge") == last).drop("merge", "site_norm")
+        deliveries = held.unionByName(deliveries)
+    merged = f"{path}/merge={last + 1}"
+    curate(deliveries).write.mode("overwrite").parquet(merged)
+    return spark.read.parquet(merged)
+
+
 def dedupe_exact(df: DataFrame, count_col: str = "n_copies") -> DataFrame:
     """Every distinct row once with the number of its copies (nulls equal nulls, text exact)."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
@@ -59,19 +80,20 @@ def version_report(exams: DataFrame, compared: Sequence[str]) -> DataFrame:
     """Per exam delivered at least twice: deliveries, revisions, arrival span and whether values changed.
 
     A value changed when the exam's rows hold more than one distinct tuple of
-    ``compared`` columns (nulls count as equal). The first aggregation collapses
-    repeats map-side, so an exam with very many deliveries never sits in one
-    task as raw rows.
+    ``compared`` columns (nulls count as equal), that is when the least tuple
+    differs from the greatest. Deliveries are collapsed per revision
+    map-side, so an exam with very many of them never sits in one task as raw rows.
     """
-    per_version = exams.groupBy("exam_id", "revision", F.struct(*compared).alias("_values")) \
-        .agg(F.count(F.lit(1)).alias("_rows"),
-             F.min("ingested_at").alias("_first"), F.max("ingested_at").alias("_last"))
-    out = per_version.groupBy("exam_id").agg(
+    values = F.struct(*compared)
+    per_revision = exams.groupBy("exam_id", "revision").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("ingested_at").alias("_first"), F.max("ingested_at").alias("_last"),
+        F.min(values).alias("_least"), F.max(values).alias("_greatest"))
+    out = per_revision.groupBy("exam_id").agg(
         F.sum("_rows").alias("n_rows"),
-        F.count_distinct("revision").alias("n_revisions"),
+        F.count(F.lit(1)).alias("n_revisions"),
         F.min("_first").alias("first_ingested"),
         F.max("_last").alias("last_ingested"),
-        (F.count_distinct("_values") > 1).alias("changed"),
+        (~F.min("_least").eqNullSafe(F.max("_greatest"))).alias("changed"),
     )
     return out.filter(F.col("n_rows") >= 2).select(
         "exam_id", F.col("n_rows").cast("bigint").alias("n_rows"), "n_revisions",

@@ -91,20 +91,17 @@ def pair_grid(df: DataFrame, cols: Sequence[str], bins: int = 10,
               ranges: dict | None = None) -> DataFrame:
     """Binned joint counts ``(x_col, y_col, x_bin, y_bin, n)`` for every column pair (x before y).
 
-    Rows are first collapsed to their distinct tuples of bins with a count
-    (a partial aggregate, map-side), and only those tuples fan out to one cell
-    per pair. On large inputs the tuples are far fewer than the rows, so the
-    per-pair fan-out costs grow with the tuples, not the table.
+    Each row fans out to one cell per pair. There are at most ``bins * bins``
+    cells a pair, so they are summed map-side and hardly anything is shuffled.
     """
     ranges = ranges or value_ranges(df, cols)
     bins_of = [(equal_width_bin(usable_double(c), ranges[c][0], ranges[c][1], bins)
                 if ranges[c][0] is not None else F.lit(None).cast("int")).alias(f"_b{i}")
                for i, c in enumerate(cols)]
-    names = [f"_b{i}" for i in range(len(cols))]
-    tuples = df.select(*bins_of).groupBy(*names).agg(F.count(F.lit(1)).alias("_w"))
-    cells = fan_out_pairs(tuples, [F.col(n) for n in names], keep=[F.col("_w")]) \
+    binned = df.select(*bins_of)
+    cells = fan_out_pairs(binned, [F.col(n) for n in binned.columns]) \
         .filter(F.col("x").isNotNull() & F.col("y").isNotNull()) \
-        .groupBy("pair", "x", "y").agg(F.sum("_w").alias("n"))
+        .groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("n"))
     x_col, y_col = pair_names(cols, F.col("pair"))
     return cells.select(x_col.alias("x_col"), y_col.alias("y_col"), F.col("x").alias("x_bin"),
                         F.col("y").alias("y_bin"), F.col("n").cast("bigint").alias("n"))

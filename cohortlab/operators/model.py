@@ -4,9 +4,9 @@ Fitting uses Spark ML's distributed tree learner (binned split statistics
 aggregated on executors, one pass per tree level). Category codes enter the
 feature vector as ordered numbers, without encoding.
 
-Stored trees (one row per node) are compiled into one nested ``CASE``
-expression per tree, so scoring is a projection inside whole-stage codegen:
-no join, no shuffle, no Python on the executors.
+Stored trees (one row per node) become one row of arrays per tree, and every
+exam walks them with a built-in array function: no Python per exam, and an
+expression whose size does not depend on the trees.
 """
 
 from __future__ import annotations
@@ -19,11 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.joins import row_count_at_most
-
-# Stored trees are compiled on the driver; a model table above this size is
-# refused rather than collected.
-MAX_STORED_NODES = 100_000
+from cohortlab.functions.joins import bounded_broadcast
 
 
 def usable_filter(features: Sequence[str], label: str | None) -> Column:
@@ -65,13 +61,16 @@ def fit_tree(train: DataFrame, features: Sequence[str], label: str, seed: int =
 
 
 def score(model: DecisionTreeClassificationModel, df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add ``prediction`` and ``prob_pos`` (the leaf's share of class 1 among its training rows)."""
+    """Add ``prediction`` and ``prob_pos`` (the leaf's share of class 1 among its training rows).
+
+    A tree trained on class 0 alone knows no class 1, so ``prob_pos`` is 0.
+    """
     scorer = model.copy()
     scorer.setFeaturesCol("_features").setPredictionCol("_prediction") \
           .setProbabilityCol("_probability").setRawPredictionCol("_raw")
     scored = scorer.transform(assembler(features, "_features").transform(df))
     return scored.withColumn("prediction", F.col("_prediction")) \
-        .withColumn("prob_pos", vector_to_array(F.col("_probability"))[1]) \
+        .withColumn("prob_pos", F.coalesce(F.get(vector_to_array("_probability"), F.lit(1)), F.lit(0.0))) \
         .drop("_features", "_prediction", "_probability", "_raw")
 
 
@@ -115,43 +114,69 @@ def importance_rows(spark: SparkSession, model: DecisionTreeClassificationModel,
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
-def _compile_node(nodes: dict, node_id, allowed: set, depth: int = 0) -> Column:
-    node = nodes.get(node_id)
-    if node is None or depth > len(nodes):
-        return F.lit(None).cast("double")
-    if node["feature"] is None:
-        leaf = node["leaf_class"]
-        return F.lit(None if leaf is None else float(leaf)).cast("double")
-    if node["feature"] not in allowed:
-        raise ValueError(f"stored tree reads unknown column {node['feature']!r}")
-    value = F.col(node["feature"])
-    return F.when(value.isNull(), F.lit(None).cast("double")) \
-        .when(value <= F.lit(float(node["threshold"])),
-              _compile_node(nodes, node["left_id"], allowed, depth + 1)) \
-        .otherwise(_compile_node(nodes, node["right_id"], allowed, depth + 1))
+TREE_SCHEMA = ("model_id bigint, steps int, feature array<int>, threshold array<double>, left array<int>, "
+               "right array<int>, leaf array<double>")
 
 
-def compile_stored_trees(tree_nodes: DataFrame, allowed: Sequence[str]) -> dict[int, Column]:
-    """``{model_id: prediction expression}`` for every tree in a node table.
+def stored_trees(tree_nodes: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per stored tree: its nodes as parallel arrays, root first, and the length of its longest path.
 
-    A row follows ``left_id`` when its value <= threshold, else ``right_id``,
-    from node 0 to a leaf; a null value met on the path gives a null prediction.
+    A node's ``feature`` is its place in ``features``, -1 on a leaf; ``left`` and
+    ``right`` are places in the arrays, -1 where the child is missing. A tree must fit in
+    a task's memory; how many there are doesn't matter.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    names = list(features)
+
+    def pack(nodes: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("node_id")
+        unknown = set(nodes["feature"].to_pylist()) - set(names) - {None}
+        if unknown:
+            raise ValueError(f"stored tree reads unknown columns {sorted(unknown)}")
+        ids = nodes["node_id"].to_numpy()
+        feature = np.array([-1 if f is None else names.index(f) for f in nodes["feature"].to_pylist()])
+
+        def places(column: str):
+            wanted = nodes[column].cast(pa.int64()).fill_null(-1).to_numpy()
+            at = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+            return np.where(ids[at] == wanted, at, -1)
+
+        left, right = places("left_id"), places("right_id")
+        level, steps = np.flatnonzero(ids == 0)[:1], 0
+        while len(level := level[feature[level] >= 0]) and steps < len(ids):
+            level = np.unique(np.concatenate((left[level], right[level])))
+            level, steps = level[level >= 0], steps + 1
+        columns = [feature, nodes["threshold"], left, right, nodes["leaf_class"].cast(pa.float64())]
+        kinds = [pa.int32(), pa.float64(), pa.int32(), pa.int32(), pa.float64()]
+        return pa.table([nodes["model_id"][:1], pa.array([steps], pa.int32()),
+                         *(pa.array([c.tolist() if isinstance(c, np.ndarray) else c.to_pylist()], pa.list_(k))
+                           for c, k in zip(columns, kinds))],
+                        ["model_id", "steps", "feature", "threshold", "left", "right", "leaf"])
+
+    columns = ["model_id", "node_id", "feature", "threshold", "left_id", "right_id", "leaf_class"]
+    distinct = tree_nodes.select(*columns).dropDuplicates(["model_id", "node_id"])
+    return distinct.groupBy("model_id").applyInArrow(pack, TREE_SCHEMA)
+
+
+def score_with_stored_trees(df: DataFrame, trees: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per input row and stored tree: ``(*keep, model_id, prediction)``.
+
+    A row follows ``left`` when its value <= threshold, else ``right``, from the
+    root to a leaf; a null value or a missing node on the path gives a null prediction. ``trees`` is a
+    written ``stored_trees`` table. The walk is one expression whatever the trees hold.
     """
-    if not row_count_at_most(tree_nodes, MAX_STORED_NODES):
-        raise ValueError(f"tree table holds more than {MAX_STORED_NODES} nodes")
-    rows = tree_nodes.select("model_id", "node_id", "feature", "threshold", "left_id", "right_id",
-                             "leaf_class").collect()
-    trees: dict[int, dict] = {}
-    for r in rows:
-        trees.setdefault(r["model_id"], {})[r["node_id"]] = r.asDict()
-    return {model_id: _compile_node(nodes, 0, set(allowed)) for model_id, nodes in sorted(trees.items())}
-
-
-def score_with_stored_trees(df: DataFrame, compiled: dict[int, Column], keep: Sequence[str]) -> DataFrame:
-    """One row per input row and stored tree: ``(*keep, model_id, prediction)``."""
-    if not compiled:
-        return df.select(*keep, F.lit(None).cast("bigint").alias("model_id"),
-                         F.lit(None).cast("double").alias("prediction")).limit(0)
-    per_tree = F.array(*[F.struct(F.lit(m).cast("bigint").alias("model_id"), expr.alias("prediction"))
-                         for m, expr in compiled.items()])
-    return df.select(*keep, F.inline(per_tree))
+    models = [r.model_id for r in trees.select("model_id").orderBy("model_id").collect()]
+    ids = F.array(*[F.lit(m) for m in models]).cast("array<bigint>")
+    values = F.array(*[F.col(c).cast("double") for c in features])
+    rows = df.select(*keep, values.alias("_values"), F.explode(ids).alias("model_id"))
+
+    def step(at: Column, _: Column) -> Column:
+        feature = F.get("feature", at)
+        value = F.get("_values", feature)
+        below = F.when(value <= F.get("threshold", at), F.get("left", at)).otherwise(F.get("right", at))
+        return F.when(feature < 0, at).when(value.isNull(), -1).otherwise(below)
+
+    leaf = F.aggregate(F.sequence(F.lit(0), F.col("steps")), F.lit(0), step)
+    return rows.join(bounded_broadcast(trees), "model_id").select(*keep, "model_id", F.get("leaf", leaf).alias("prediction"))

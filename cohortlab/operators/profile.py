@@ -26,7 +26,12 @@ def column_stats(df: DataFrame, cols: Sequence[str], group: str | None = None) -
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
                         for c in cols])
     keys = ([F.col(group)] if group else [])
-    stats = df.select(*keys, F.inline(entries)).groupBy(*keys, "column_name").agg(
+    long = df.select(*keys, F.inline(entries))
+    if not group:
+        # A null value changes no statistic, but gives a column without rows its own row.
+        nothing = df.sparkSession.createDataFrame([(c, None) for c in cols], "column_name string, value double")
+        long = long.unionByName(nothing)
+    stats = long.groupBy(*keys, "column_name").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
         F.min("value").alias("min"), F.max("value").alias("max"))
     return stats
@@ -66,6 +71,8 @@ def missing_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     counts = df.select(F.inline(entries)).groupBy("column_name", "numeric").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if("is_null").alias("n_null"),
         F.count_if("is_zero").alias("zeros"))
+    every = df.sparkSession.createDataFrame([(c, c in numeric) for c in cols], "column_name string, numeric boolean")
+    counts = every.join(counts.drop("numeric"), "column_name", "left").na.fill(0)
     return counts.select("column_name", "n_rows", "n_null",
                          F.when(F.col("numeric"), F.col("zeros")).alias("n_zero"),
                          F.try_divide(F.col("n_null").cast("double"), F.col("n_rows").cast("double"))

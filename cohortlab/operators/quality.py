@@ -47,7 +47,10 @@ def orphans(exams: DataFrame, sites: DataFrame, registry: DataFrame) -> DataFram
 
 
 def _as_text(c: Column) -> Column:
-    return c.cast("string")
+    """The value as decimal text; where a plain cast gives an exponent, it is written out."""
+    text = c.cast("string")
+    plain = F.regexp_replace(c.try_cast("decimal(38,12)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
 def _broken_rules(flagged: DataFrame, columns: list[str], ranges: Mapping[str, tuple]):
@@ -66,32 +69,43 @@ def _broken_rules(flagged: DataFrame, columns: list[str], ranges: Mapping[str, t
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-def violations(exams: DataFrame, sites: DataFrame, registry: DataFrame,
-               columns: list[str], ranges: Mapping[str, tuple]) -> DataFrame:
-    """One row ``(exam_id, rule, value_text)`` per rule an exam breaks.
+def with_broken_rules(exams: DataFrame, sites: DataFrame, registry: DataFrame,
+                      columns: list[str], ranges: Mapping[str, tuple]) -> DataFrame:
+    """Every exam with ``site_norm`` and ``broken``, the array of (rule, value_text) it violates.
 
     Rules: ``null_<col>``, ``range_<col>`` (outside the inclusive range),
-    ``unknown_site`` and ``unknown_patient``. Each exam builds its list of
-    broken rules in one projection, then the list is exploded.
+    ``unknown_site`` and ``unknown_patient``. Violations, clean exams and the
+    quarantine are all read off this one table.
     """
     flagged = with_reference_flags(exams, sites, registry)
-    broken = _broken_rules(flagged, columns, ranges)
-    return flagged.select("exam_id", "site_norm", F.explode(broken).alias("v")) \
-        .select("exam_id", "site_norm", F.col("v.rule").alias("rule"), F.col("v.value_text").alias("value_text"))
+    return flagged.withColumn("broken", _broken_rules(flagged, columns, ranges)).drop("missing_site", "missing_patient")
 
 
-def violation_summary(exams: DataFrame, sites: DataFrame, registry: DataFrame,
-                      columns: list[str], ranges: Mapping[str, tuple]) -> DataFrame:
+def violations(checked: DataFrame) -> DataFrame:
+    """One row ``(exam_id, rule, value_text)`` per rule an exam breaks."""
+    return checked.select("exam_id", F.inline("broken"))
+
+
+def clean_exams(checked: DataFrame) -> DataFrame:
+    """Exams that break no rule."""
+    return checked.filter(F.size("broken") == 0).drop("broken")
+
+
+def quarantined_exams(checked: DataFrame) -> DataFrame:
+    """Exams that break a rule, with the sorted list of their rules."""
+    rules = F.array_sort(F.transform("broken", lambda b: b["rule"]))
+    return checked.filter(F.size("broken") > 0).withColumn("rules", rules).drop("broken")
+
+
+def violation_summary(checked: DataFrame) -> DataFrame:
     """Per (site, rule): exams breaking it, all exams at the site and the share affected, in one pass.
 
     Every exam contributes one row per broken rule plus one site-total row
     (rule null); a single aggregation counts both, and the small per-site
     totals are then matched to the per-rule counts.
     """
-    flagged = with_reference_flags(exams, sites, registry)
-    rules = F.transform(_broken_rules(flagged, columns, ranges), lambda x: x["rule"])
-    tagged = F.concat(F.array(F.lit(None).cast("string")), rules)
-    counts = flagged.select("site_norm", F.explode(tagged).alias("rule")) \
+    tagged = F.concat(F.array(F.lit(None).cast("string")), F.transform("broken", lambda b: b["rule"]))
+    counts = checked.select("site_norm", F.explode(tagged).alias("rule")) \
         .groupBy(F.col("site_norm").alias("site"), "rule").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.filter(F.col("rule").isNull()).select(F.col("site").alias("_site"), F.col("n").alias("n_exams"))
     per_rule = counts.filter(F.col("rule").isNotNull())
@@ -100,28 +114,6 @@ def violation_summary(exams: DataFrame, sites: DataFrame, registry: DataFrame,
         safe_ratio(F.col("n"), F.col("n_exams")).alias("share"))
 
 
-def quarantine_split(exams: DataFrame, broken: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean exams, quarantined exams with their sorted rule list), split by exam_id."""
-    rules = broken.groupBy("exam_id").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
-    clean = exams.join(rules, "exam_id", "left_anti")
-    quarantined = exams.join(rules, "exam_id", "inner")
-    return clean, quarantined
-
-
-def quarantine_summary(exams: DataFrame, broken: DataFrame) -> DataFrame:
-    """Per (site, rule): exams breaking it, exams at the site and the share affected.
-
-    Both sides are aggregated by site before they meet, so the join is between
-    two small per-site tables.
-    """
-    per_site = exams.groupBy(normalise_site("site_code").alias("site")).agg(F.count(F.lit(1)).alias("n_exams"))
-    per_rule = broken.groupBy(F.col("site_norm").alias("site"), "rule") \
-        .agg(F.count(F.lit(1)).alias("n_violations"))
-    return per_rule.join(per_site, per_rule["site"].eqNullSafe(per_site["site"]), "left") \
-        .select(per_rule["site"], "rule", "n_violations", "n_exams",
-                safe_ratio(F.col("n_violations"), F.col("n_exams")).alias("share"))
-
-
 def site_rates(exams: DataFrame, sites: DataFrame, outcome: str = "target") -> DataFrame:
     """Per clinic: current exams, labelled exams and disease rate (clinics without exams get zeros)."""
     per_site = exams.groupBy(normalise_site("site_code").alias("site")).agg(

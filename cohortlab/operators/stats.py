@@ -33,6 +33,8 @@ def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     stats = fanned.groupBy("pair").agg(
         F.count_if(both).alias("n"), F.covar_samp(x, y).alias("cov"),
         F.stddev_samp(x).alias("sx"), F.stddev_samp(y).alias("sy"))
+    pairs = df.sparkSession.range(1, len(cols) * (len(cols) - 1) // 2 + 1).select(F.col("id").cast("int").alias("pair"))
+    stats = pairs.join(stats, "pair", "left").na.fill(0, ["n"])
     x_col, y_col = pair_names(cols, F.col("pair"))
     return stats.select(x_col.alias("x_col"), y_col.alias("y_col"), "n", F.when(
         (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),

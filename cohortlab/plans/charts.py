@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cohortlab import presets as P
 from cohortlab.functions.labels import band_preset, decode_preset
 from cohortlab.operators import distributions as D
-from cohortlab.plans.common import CURRENT_EXAMS_SQL, current
+from cohortlab.operators.curate import current_exams
+from cohortlab.plans.common import CURRENT_EXAMS_SQL, current, exams
 from cohortlab.plans.exploration import _band_sql, _case_sql
 from cohortlab.session import materialize
 
@@ -142,7 +143,10 @@ def select_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_exams(spark: SparkSession, root: str) -> DataFrame:
     """A repeatable preview: the 20 current exams with the smallest exam_id."""
-    return current(spark, root).select("exam_id", *P.MEASURES).orderBy("exam_id").limit(20)
+    deliveries = exams(spark, root)
+    first = deliveries.select("exam_id").distinct().orderBy("exam_id").limit(20)
+    chosen = deliveries.join(F.broadcast(first), "exam_id", "left_semi")
+    return current_exams(chosen).select("exam_id", *P.MEASURES).orderBy("exam_id")
 
 
 def decode_exam_codes(spark: SparkSession, root: str) -> DataFrame:

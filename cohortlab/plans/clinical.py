@@ -10,7 +10,7 @@ from cohortlab.functions.keys import month_start, normalise_site, safe_ratio
 from cohortlab.operators import quality as Q
 from cohortlab.operators.curate import latest_per_key
 from cohortlab.plans.common import CURRENT_EXAMS_SQL, current, exams, site_norm_sql
-from cohortlab.session import fresh_dir
+from cohortlab.session import fresh_dir, materialize
 from cohortlab.sources.tables import read_table
 
 _SITE = site_norm_sql("site_code")
@@ -156,30 +156,31 @@ def latest_exam_per_patient(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(current(spark, root).select(*cols), ["patient_id"], ["exam_ts", "exam_id"])
 
 
-def exam_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Rule violations of the current exam set, with the exam's canonical site."""
-    return Q.violations(current(spark, root), _sites(spark, root), _registry(spark, root),
-                        P.MEASURES, P.VALID_RANGES)
+def checked_exams(spark: SparkSession, root: str) -> DataFrame:
+    """The current exam set, each exam with the rules it breaks."""
+    return Q.with_broken_rules(current(spark, root), _sites(spark, root), _registry(spark, root),
+                               P.MEASURES, P.VALID_RANGES)
+
 
+def write_validation(spark: SparkSession, checked: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write violations, clean exams and the quarantine of violating exams below ``out_dir``.
 
-def write_validation(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
-    """Write violations, clean exams and the quarantine of violating exams below ``out_dir``."""
-    paths = {name: f"{out_dir}/{name}" for name in ("violations", "clean_exams", "quarantined_exams")}
-    exam_violations(spark, root).write.mode("overwrite").parquet(paths["violations"])
-    broken = spark.read.parquet(paths["violations"])
-    clean, quarantined = Q.quarantine_split(current(spark, root), broken)
-    clean.write.mode("overwrite").parquet(paths["clean_exams"])
-    quarantined.write.mode("overwrite").parquet(paths["quarantined_exams"])
-    return paths
+    ``checked`` is read three times, so it should be a written table.
+    """
+    tables = {"violations": Q.violations(checked), "clean_exams": Q.clean_exams(checked),
+              "quarantined_exams": Q.quarantined_exams(checked)}
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return {name: f"{out_dir}/{name}" for name in tables}
 
 
 def validate_exams(spark: SparkSession, root: str) -> DataFrame:
     """Every rule violation of every current exam; also writes the clean and quarantined exam tables."""
-    paths = write_validation(spark, root, fresh_dir(spark, "validate_exams"))
-    return spark.read.parquet(paths["violations"]).select("exam_id", "rule", "value_text")
+    checked = materialize(spark, checked_exams(spark, root), "checked_exams")
+    paths = write_validation(spark, checked, fresh_dir(spark, "validate_exams"))
+    return spark.read.parquet(paths["violations"])
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Violations per clinic and rule, with the share of the clinic's exams affected."""
-    return Q.violation_summary(current(spark, root), _sites(spark, root), _registry(spark, root),
-                               P.MEASURES, P.VALID_RANGES)
+    return Q.violation_summary(checked_exams(spark, root))

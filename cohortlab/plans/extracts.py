@@ -123,9 +123,13 @@ def write_ingest(spark: SparkSession, classified: DataFrame, table_path: str, qu
         kept.unpersist()
 
 
-def ingest_exam_extracts(spark: SparkSession, root: str) -> DataFrame:
-    """Typed exam measurements from the landed extracts; rejected lines go to a quarantine table."""
-    out = fresh_dir(spark, "extract_ingest")
+def ingest_exam_extracts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Typed exam measurements from the landed extracts; rejected lines go to a quarantine table.
+
+    Both tables lie below ``out_dir``, by default a new folder. Running again over the
+    same files and folder adds no rows.
+    """
+    out = out_dir or fresh_dir(spark, "extract_ingest")
     write_ingest(spark, classified_lines(spark, root), f"{out}/exam_measurements", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/exam_measurements")
 

@@ -88,16 +88,19 @@ def split_sizes(spark: SparkSession, root: str) -> DataFrame:
     return S.split_sizes(_usable_split(spark, root))
 
 
-def assemble_features(spark: SparkSession, root: str) -> DataFrame:
-    """Each usable exam's 13 features as a numeric array beside its label and side."""
-    return _usable_split(spark, root).select(
-        "exam_id", T.features_array(P.FEATURES).alias("features"),
-        F.col(P.LABEL).alias("label"), "side")
-
+def assemble_features(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each usable exam's 13 features as a numeric array beside its label and side.
 
-def assembly_left_out(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the current exam set left out of assembly for a null feature or label."""
-    return T.left_out_count(current(spark, root), P.FEATURES, P.LABEL)
+    Writes ``features`` and, as ``left_out``, how many exams lack a feature or the label
+    below ``out_dir`` (by default a new folder below the work root).
+    """
+    out_dir = out_dir or fresh_dir(spark, "assemble_features")
+    prepared = prepared_exams(spark, root)
+    T.left_out_count(prepared, P.FEATURES, P.LABEL).write.mode("overwrite").parquet(f"{out_dir}/left_out")
+    prepared.filter("usable").select(
+        "exam_id", T.features_array(P.FEATURES).alias("features"), F.col(P.LABEL).alias("label"), "side") \
+        .write.mode("overwrite").parquet(f"{out_dir}/features")
+    return spark.read.parquet(f"{out_dir}/features")
 
 
 def prepared_exams(spark: SparkSession, root: str) -> DataFrame:
@@ -199,8 +202,8 @@ def tree_metrics_by_site(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_tree_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every current exam scored by every stored tree: ``(exam_id, model_id, prediction)``."""
-    compiled = T.compile_stored_trees(read_table(spark, root, "tree_nodes"), P.FEATURES)
-    return T.score_with_stored_trees(current(spark, root), compiled, ["exam_id"])
+    trees = materialize(spark, T.stored_trees(read_table(spark, root, "tree_nodes"), P.FEATURES), "stored_trees")
+    return T.score_with_stored_trees(current(spark, root), trees, P.FEATURES, ["exam_id"])
 
 
 def score_exams_with_tree(spark: SparkSession, root: str) -> DataFrame:

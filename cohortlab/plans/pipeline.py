@@ -68,11 +68,11 @@ def run_screening_report(spark: SparkSession, root: str, out_dir: str) -> DataFr
     report.write("exam_version_report", C.version_report(raw, P.MEASURES + ["site_code", "device", "note"]))
 
     # Quality.
-    broken = report.write("exam_violations", Q.violations(curated, sites, registry, P.MEASURES, P.VALID_RANGES))
-    clean, quarantined = Q.quarantine_split(curated, broken)
-    report.write("clean_exams", clean)
-    report.write("quarantined_exams", quarantined)
-    report.write("quarantine_summary", Q.quarantine_summary(curated, broken))
+    checked = report.write("checked_exams", Q.with_broken_rules(curated, sites, registry, P.MEASURES, P.VALID_RANGES))
+    report.write("exam_violations", Q.violations(checked))
+    report.write("clean_exams", Q.clean_exams(checked))
+    report.write("quarantined_exams", Q.quarantined_exams(checked))
+    report.write("quarantine_summary", Q.violation_summary(checked))
 
     # Profiling.
     report.write("profile", R.summary(curated, P.MEASURES))
@@ -109,8 +109,8 @@ def run_screening_report(spark: SparkSession, root: str, out_dir: str) -> DataFr
     report.write("tree_metrics", M.metrics_table(M.confusion_counts(scored, "true_label", "prediction")))
 
     # Stored trees and deployed models.
-    compiled = T.compile_stored_trees(read_table(spark, root, "tree_nodes"), P.FEATURES)
-    report.write("stored_tree_scores", T.score_with_stored_trees(curated, compiled, ["exam_id"]))
+    trees = report.write("stored_trees", T.stored_trees(read_table(spark, root, "tree_nodes"), P.FEATURES))
+    report.write("stored_tree_scores", T.score_with_stored_trees(curated, trees, P.FEATURES, ["exam_id"]))
     latest = report.write("latest_predictions", Y.latest_predictions(predictions))
     labelled = Y.with_labels(latest, curated, ["site_code"])
     counted = F.col("target").isNotNull() & F.col("prediction").isNotNull()

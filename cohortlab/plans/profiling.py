@@ -100,7 +100,7 @@ def exam_row_count(spark: SparkSession, root: str) -> DataFrame:
     per_exam = exams(spark, root).groupBy("exam_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.max_by("target", F.struct("revision", "ingested_at")).alias("current_target"))
-    return per_exam.agg(F.sum("deliveries").cast("bigint").alias("n_rows"),
+    return per_exam.agg(F.coalesce(F.sum("deliveries"), F.lit(0)).cast("bigint").alias("n_rows"),
                         F.count(F.lit(1)).alias("n_exams"),
                         F.count("current_target").alias("n_labelled"))
 
@@ -121,9 +121,12 @@ def scan_exam_view(spark: SparkSession, root: str) -> DataFrame:
     return scan_view(spark, EXAM_VIEW)
 
 
-def curate_exams(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of each exam with the canonical clinic code."""
-    return C.curate(exams(spark, root))
+def curate_exams(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge all deliveries into the curated exams table at ``table`` and return it.
+
+    By default the table is a new one below the work root.
+    """
+    return C.merge_deliveries(spark, exams(spark, root), table or fresh_dir(spark, "curated_exams"))
 
 
 def dedupe_exact_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings every job of the library relies on: UTC calendar arithmetic, adaptive
 # execution (partition coalescing and skew-join splitting), and no web UI.
 # Joins are never broadcast from static size estimates; a side is broadcast
-# either after a bounded row count (functions.joins.bounded_broadcast) or by
+# either after its bytes were measured (functions.joins.bounded_broadcast) or by
 # adaptive execution once the side's shuffle output has been measured.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,6 +23,10 @@ SESSION_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.ui.enabled": "false",
+    # Streaming state beyond memory, and sketches of many groups without a sort.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 
 

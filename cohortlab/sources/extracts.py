@@ -11,8 +11,8 @@ digits within 32-bit range; decimals: optional sign, digits, optional ``.``
 fraction). Values are mapped by the file's own header order.
 
 All work is column expressions plus one join of lines to their file's header
-row. The header table is broadcast when its row count is under a checked
-bound, otherwise the join shuffles and adaptive execution splits a very large
+row. The headers are read and written once; that table is broadcast when it measures
+less than a fixed number of bytes, otherwise the join shuffles and adaptive execution splits a very large
 file's partition, so one huge file never lands in a single task.
 """
 
@@ -24,11 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.joins import bounded_broadcast
+from cohortlab.session import materialize
 
 BOM = "\ufeff"
 INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-HEADER_ROW_LIMIT = 2_000_000
 
 
 def clean_line(line: Column) -> Column:
@@ -76,8 +76,8 @@ def classify_lines(lines: DataFrame, columns: Sequence[str], decimal_columns: Se
     """
     cleaned = lines.withColumn("_clean", clean_line(F.col("line")))
     if headers is None:
-        headers = file_headers(cleaned, columns)
-    joined = cleaned.join(bounded_broadcast(headers, HEADER_ROW_LIMIT), "file_name", "left")
+        headers = materialize(lines.sparkSession, file_headers(cleaned, columns), "file_headers")
+    joined = cleaned.join(bounded_broadcast(headers), "file_name", "left")
     trimmed = F.trim(F.col("_clean"))
     # Only a line starting with a letter can be a repeated header; others skip the header check.
     maybe_header = trimmed.rlike("^[A-Za-z]")

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from cohortlab import presets as P
 from cohortlab.functions.keys import normalise_site, utc_date
-from cohortlab.operators.model import compile_stored_trees, score_with_stored_trees
+from cohortlab.operators.model import score_with_stored_trees, stored_trees
+from cohortlab.session import materialize
 from cohortlab.sources import extracts as X
 from cohortlab.streaming import upsert as U
 
@@ -25,6 +26,7 @@ EXAM_KEY = ["exam_id"]
 EXAM_VERSION = ["revision", "ingested_at"]
 SCORE_KEY = ["exam_id", "model_id"]
 LINE_KEY = ["file_name", "line_no"]
+MAX_FILES = 1000
 
 
 @dataclass
@@ -70,7 +72,7 @@ def _write_versions(table: str, checkpoint: str, versions: DataFrame, name: str)
 
 
 def curate_stream(spark: SparkSession, source: str, schema: StructType, paths: StreamPaths,
-                  max_files: int | None = 1) -> None:
+                  max_files: int | None = MAX_FILES) -> None:
     """Upsert arriving deliveries into the curated exams table (highest revision, then latest arrival).
 
     The current version of every exam lives in the stream's state store; each
@@ -87,78 +89,30 @@ def curated_exams(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return U.read_upserted(spark, paths.table("curated_exams"), EXAM_KEY, EXAM_VERSION)
 
 
-COUNT_CHANGE_SCHEMA = "site string, target int, change int"
-CURRENT_LABEL_STATE = "revision int, ingested_micros long, site string, target int"
-
-
-def _label_changes(key, batches, state):
-    """Per exam: +1 for its new current (site, target), -1 for the one it replaces, if the version moved.
-
-    The exam's rows arrive as Arrow-sized chunks; only the best row seen so far
-    is kept, so an exam with very many deliveries in one batch needs no more
-    memory than one chunk.
-    """
-    import pandas as pd
-
-    best = None
-    for chunk in batches:
-        top = chunk.sort_values(["revision", "ingested_micros"], ascending=False).iloc[0]
-        if best is None or (top["revision"], top["ingested_micros"]) > (best["revision"], best["ingested_micros"]):
-            best = top
-    if best is None:
-        return
-    version = (int(best["revision"]), int(best["ingested_micros"]))
-    out = []
-    if state.exists:
-        revision, micros, site, target = state.get
-        if version <= (revision, micros):
-            return
-        out.append((site, target, -1))
-    site = None if pd.isna(best["site"]) else str(best["site"])
-    target = None if pd.isna(best["target"]) else int(best["target"])
-    out.append((site, target, 1))
-    state.update((version[0], version[1], site, target))
-    yield pd.DataFrame(out, columns=["site", "target", "change"]).astype({"target": "Int32", "change": "int32"})
-
-
 def outcome_count_stream(spark: SparkSession, source: str, schema: StructType, paths: StreamPaths,
-                         max_files: int | None = 1) -> None:
-    """Keep per-(site, target) counts of current exams as deliveries and corrections arrive.
-
-    A stateful operator keyed by exam keeps each exam's current version and
-    (site, target); when a newer version arrives it emits +1 for the new
-    (site, target) and -1 for the replaced one. Each batch writes its summed
-    changes (one row per touched group) to its own partition; the counts are
-    the sum over all committed batches.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+                         max_files: int | None = MAX_FILES) -> None:
+    """Keep the clinic and outcome of every exam's current version as deliveries and corrections arrive.
 
+    The state holds those two values per exam; each micro-batch writes the
+    exams it touched, and ``outcome_counts`` counts the current ones.
+    """
     stream = read_landing(spark, source, schema, max_files).select(
-        *EXAM_KEY, "revision", F.unix_micros("ingested_at").alias("ingested_micros"),
-        normalise_site("site_code").alias("site"), F.col("target").cast("int").alias("target"))
-    changes = stream.groupBy(*EXAM_KEY).applyInPandasWithState(
-        _label_changes, COUNT_CHANGE_SCHEMA, CURRENT_LABEL_STATE, "append", GroupStateTimeout.NoTimeout)
-    table = paths.table("outcome_count_changes")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("site", "target").agg(F.sum("change").alias("change")) \
-            .write.mode("overwrite").parquet(U.partition_path(table, batch_id))
-
-    U.run_available(changes, paths.checkpoint, handle, "outcome_counts")
+        *EXAM_KEY, *EXAM_VERSION, normalise_site("site_code").alias("site"), F.col("target").cast("int").alias("target"))
+    _write_versions(paths.table("exam_outcomes"), paths.checkpoint,
+                    newest_versions(stream, EXAM_KEY, EXAM_VERSION), "outcome_counts")
 
 
 def outcome_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Current per-(site, target) exam counts: the sum of all committed changes."""
-    changes = spark.read.parquet(paths.table("outcome_count_changes"))
-    return changes.groupBy("site", "target").agg(F.sum("change").cast("bigint").alias("n")) \
-        .filter(F.col("n") > 0)
+    """Current per-(site, target) exam counts."""
+    current = U.read_upserted(spark, paths.table("exam_outcomes"), EXAM_KEY, EXAM_VERSION)
+    return current.groupBy("site", "target").agg(F.count(F.lit(1)).alias("n"))
 
 
 def score_stream(spark: SparkSession, source: str, schema: StructType, tree_nodes: DataFrame,
-                 paths: StreamPaths, max_files: int | None = 1) -> None:
+                 paths: StreamPaths, max_files: int | None = MAX_FILES) -> None:
     """Score each delivery with every stored tree; keep the score of each exam's current version."""
-    compiled = compile_stored_trees(tree_nodes, P.FEATURES)
-    scored = score_with_stored_trees(read_landing(spark, source, schema, max_files), compiled,
+    trees = materialize(spark, stored_trees(tree_nodes, P.FEATURES), "stored_trees")
+    scored = score_with_stored_trees(read_landing(spark, source, schema, max_files), trees, P.FEATURES,
                                      [*EXAM_KEY, *EXAM_VERSION])
     _write_versions(paths.table("tree_scores"), paths.checkpoint,
                     newest_versions(scored, SCORE_KEY, EXAM_VERSION), "score_exams")
@@ -170,16 +124,18 @@ def stream_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def extract_stream(spark: SparkSession, source: str, schema: StructType, paths: StreamPaths,
                    columns: Sequence[str] = tuple(P.MEASURES), decimal_columns: Sequence[str] = ("oldpeak",),
-                   max_files: int | None = 1) -> None:
+                   max_files: int | None = MAX_FILES) -> None:
     """Type landed CSV lines as they arrive, using each file's header even when it came in an earlier batch.
 
     Headers seen so far are kept in a table of their own, and each batch joins
     only the headers of the files it holds. Lines whose file header has not
     arrived yet wait in a pending table and are retried with the next batch,
-    so no line is typed without its header.
+    so no line is typed without its header. Once all available input is read, the lines
+    still waiting are listed as rejected; if their header lands later, they are typed then.
     """
     headers, pending = paths.table("headers"), paths.table("pending")
     typed, quarantine = paths.table("exam_measurements"), paths.table("quarantine")
+    done: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("file_name", "line_no", "line")
@@ -196,8 +152,13 @@ def extract_stream(spark: SparkSession, source: str, schema: StructType, paths:
         classified = X.classify_lines(ready, columns, decimal_columns, known)
         X.accepted_rows(classified, columns).write.mode("overwrite").parquet(U.partition_path(typed, batch_id))
         X.rejected_rows(classified).write.mode("overwrite").parquet(U.partition_path(quarantine, batch_id))
+        done.append(batch_id)
 
     U.run_available(read_landing(spark, source, schema, max_files), paths.checkpoint, handle, "extract_ingest")
+    if done:
+        spark.read.parquet(U.partition_path(pending, done[-1])) \
+            .select("file_name", "line_no", F.lit("bad_header").alias("reason"), "line") \
+            .write.mode("overwrite").parquet(paths.table("without_header"))
 
 
 def streamed_measurements(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -205,11 +166,14 @@ def streamed_measurements(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def streamed_rejects(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.table("quarantine")).drop(U.BATCH_COL)
+    """Rejected lines with their reason, those of files without a header included."""
+    waiting = U.read_partitions(spark, paths.table("without_header"))
+    rejected = spark.read.parquet(paths.table("quarantine")).drop(U.BATCH_COL)
+    return rejected if waiting is None else rejected.unionByName(waiting)
 
 
 def daily_site_count_stream(spark: SparkSession, source: str, schema: StructType, paths: StreamPaths,
-                            lateness: str = "7 days", max_files: int | None = 1) -> None:
+                            lateness: str = "7 days", max_files: int | None = MAX_FILES) -> None:
     """Daily per-clinic counts of distinct exams in event time, emitted once a day's window closes.
 
     The watermark trails the latest exam time by ``lateness``; repeats and

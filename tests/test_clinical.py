@@ -51,7 +51,7 @@ def test_registered_sex_normalisation(spark):
 
 
 def test_validation_writes_disjoint_clean_and_quarantine(spark, small, tmp_path):
-    paths = K.write_validation(spark, small, str(tmp_path / "validation"))
+    paths = K.write_validation(spark, K.checked_exams(spark, small), str(tmp_path / "validation"))
     clean = spark.read.parquet(paths["clean_exams"])
     quarantined = spark.read.parquet(paths["quarantined_exams"])
     total = K.current(spark, small).count()

@@ -16,7 +16,7 @@ CASES = [
 ]
 
 HEADER = ",".join(P.MEASURES)
-GOOD = "63,1,3,145,233,1,0,150,0,2.3,0,0,1,1"
+GOOD = "52,1,2,131,248,0,1,163,0,1.4,2,1,2,1"
 
 
 def _lines(spark, rows):
@@ -35,9 +35,9 @@ def test_dialect_cases(spark):
     f = "landing/cln-101/2024-01-01/a.csv"
     shuffled = ",".join(reversed(P.MEASURES)).upper().replace(",", ", ")
     g = "landing/cln-102/2024-01-01/b.csv"
-    rows = [(f, 1, "﻿" + HEADER + "\r"), (f, 2, GOOD + "\r"), (f, 3, " 63 ,1,3,145,233,1,0,150,0,2.3,0,0,1,1"),
-            (f, 4, GOOD.replace("233", "233.0")), (f, 5, GOOD + ","), (f, 6, GOOD.replace("145", "NA")),
-            (f, 7, ""), (f, 8, "# end of extract"), (f, 9, HEADER), (f, 10, GOOD.replace("2.3", "2,3")),
+    rows = [(f, 1, "﻿" + HEADER + "\r"), (f, 2, GOOD + "\r"), (f, 3, " 52 ,1,2,131,248,0,1,163,0,1.4,2,1,2,1"),
+            (f, 4, GOOD.replace("248", "248.0")), (f, 5, GOOD + ","), (f, 6, GOOD.replace("131", "NA")),
+            (f, 7, ""), (f, 8, "# end of extract"), (f, 9, HEADER), (f, 10, GOOD.replace("1.4", "1,4")),
             (g, 1, shuffled), (g, 2, ",".join(reversed(GOOD.split(","))))]
     classified = X.classify_lines(_lines(spark, rows), P.MEASURES, ["oldpeak"])
     got = {(r.file_name, r.line_no): (r.status, r.reason) for r in classified.collect()}
@@ -48,7 +48,7 @@ def test_dialect_cases(spark):
     assert got[(f, 7)][0] == got[(f, 8)][0] == got[(f, 9)][0] == "skipped"
     assert got[(f, 10)] == ("rejected", "field_count")
     typed = {r.line_no: r for r in X.accepted_rows(classified, P.MEASURES).collect() if r.file_name == g}
-    assert typed[2].age == 63 and typed[2].oldpeak == 2.3 and typed[2].target == 1
+    assert typed[2].age == 52 and typed[2].oldpeak == 1.4 and typed[2].target == 1
     summary = {r.file_name: r for r in X.file_summary(classified).collect()}
     assert summary[f].has_bom and summary[f].crlf and summary[f].site == "CLN-101"
     assert summary[f].n_accepted + summary[f].n_skipped + summary[f].n_rejected == summary[f].n_lines - 1
@@ -58,7 +58,7 @@ def test_thirteen_column_layout_rejects_whole_file(spark):
     # A made-up extract in the older 13-column layout.
     f = "landing/cln-103/2024-01-01/old.csv"
     old_header = ",".join(c for c in P.MEASURES if c != "thal")
-    rows = [(f, 1, old_header), (f, 2, "63,1,3,145,233,1,0,150,0,2.3,0,0,1"), (f, 3, "")]
+    rows = [(f, 1, old_header), (f, 2, "52,1,2,131,248,0,1,163,0,1.4,2,1,1"), (f, 3, "")]
     classified = X.classify_lines(_lines(spark, rows), P.MEASURES, ["oldpeak"])
     assert {r.reason for r in classified.collect()} == {"bad_header"}
 

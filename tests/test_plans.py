@@ -36,7 +36,7 @@ def test_no_pair_producing_joins_or_python(spark, small, query):
 
 
 def test_current_exam_set_limits_each_key_before_the_shuffle(spark, small):
-    plan = plan_text(profiling.curate_exams(spark, small))
+    plan = plan_text(charts.decode_exam_codes(spark, small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from cohortlab.functions.joins import bounded_broadcast, row_count_at_most
+from cohortlab.functions.joins import bounded_broadcast, text_bytes
 from cohortlab.session import fresh_dir, materialize, work_root
 
 
@@ -25,6 +25,6 @@ def test_materialize_round_trips_rows(spark):
 
 def test_broadcast_only_under_the_bound(spark):
     big, small = spark.range(1000).withColumnRenamed("id", "k"), spark.range(10).withColumnRenamed("id", "k")
-    assert row_count_at_most(small, 10) and not row_count_at_most(small, 9)
-    assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(small, 10), "k"))
-    assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(small, 5), "k"))
+    assert text_bytes(small) == 10 * len('{"k":0}') and text_bytes(small.limit(0)) == 0
+    assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(small, 70), "k"))
+    assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(small, 69), "k"))

@@ -58,9 +58,9 @@ def test_outcome_counts_follow_corrections(spark, tmp_path):
 def test_extract_stream_waits_for_a_late_header(spark, tmp_path):
     # Made-up extract lines; the header of file f lands in a later batch than two of its data lines.
     header = ",".join(P.MEASURES)
-    good = "63,1,3,145,233,1,0,150,0,2.3,0,0,1,1"
+    good = "52,1,2,131,248,0,1,163,0,1.4,2,1,2,1"
     f = "landing/cln-101/2024-03-01/f.csv"
-    lines = [(1, f, 2, good, BASE), (2, f, 3, good.replace("233", "NA"), BASE),
+    lines = [(1, f, 2, good, BASE), (2, f, 3, good.replace("248", "NA"), BASE),
              (3, f, 1, header, BASE + datetime.timedelta(minutes=1)), (4, f, 4, good, BASE)]
     landing, paths = str(tmp_path / "landing"), J.StreamPaths(str(tmp_path / "ck"), str(tmp_path / "tables"))
     schema = spark.createDataFrame([], LINE_SCHEMA).schema
