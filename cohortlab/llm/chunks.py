@@ -23,8 +23,8 @@ def partitions(spark: SparkSession) -> int:
 
 
 def chunked(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(chunk, doc_id, text) with four chunks for each shuffle partition, copies of a row in one chunk."""
-    number = F.pmod(F.xxhash64(doc_id, text), F.lit(4 * partitions(docs.sparkSession)))
+    """(chunk, doc_id, text) with two chunks for each shuffle partition, copies of a row in one chunk."""
+    number = F.pmod(F.xxhash64(doc_id, text), F.lit(2 * partitions(docs.sparkSession)))
     return docs.select(number.cast("int").alias("chunk"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
 
