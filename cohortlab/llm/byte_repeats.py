@@ -10,6 +10,8 @@ tail of a longer one, so match lengths are taken at the ends of its runs only.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +27,8 @@ WHOLE = np.iinfo(np.int32).max
 
 KEYS = "bucket int, chunk int, anchors binary, segments binary, twice binary"
 CODES = "chunk int, anchors binary, segments binary, codes binary"
-TEXTS = "bucket int, chunk int, segments binary, codes binary, ends binary, bytes binary"
+TEXTS = "bucket int, chunk int, anchors binary, segments binary, codes binary, ends binary, bytes binary"
+INDEX_BYTES = 1 << 20
 SPANS = "chunk int, segments binary, begins binary, ends binary"
 
 
@@ -82,14 +85,14 @@ def suffix_order(data: np.ndarray, left: np.ndarray, owner: np.ndarray) -> np.nd
     known = np.minimum(left, 7)
     keys &= ~U64(0) << (U64(64) - U64(8) * known.astype(U64))
     keys |= known.astype(U64)
-    rank, active, depth = np.zeros(size, np.int64), np.arange(size), 7
+    rank, active, depth = np.zeros(size, np.int32), np.arange(size, dtype=np.int32), 7
     while len(active):
         order = np.argsort(keys)
         active, keys = active[order], keys[order]
         old = rank[active]
         new_key = np.concatenate(([True], keys[1:] != keys[:-1]))
         new_group = np.concatenate(([True], old[1:] != old[:-1])) if depth > 7 else np.arange(size) == 0
-        place = np.arange(len(active))
+        place = np.arange(len(active), dtype=np.int32)
         head = np.maximum.accumulate(np.where(new_key, place, 0))
         rank[active] = old + head - np.maximum.accumulate(np.where(new_group, place, 0))
         tied = ~new_key
@@ -99,8 +102,8 @@ def suffix_order(data: np.ndarray, left: np.ndarray, owner: np.ndarray) -> np.nd
         following = np.where(further, rank[np.minimum(active + depth, size - 1)] + owner[-1] + 1, owner[active])
         keys = rank[active].astype(U64) << U64(32) | following.astype(U64)
         depth *= 2
-    ordered = np.empty(size, np.int64)
-    ordered[rank] = np.arange(size)
+    ordered = np.empty(size, np.int32)
+    ordered[rank] = np.arange(size, dtype=np.int32)
     return ordered
 
 
@@ -125,8 +128,8 @@ def long_matches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nd
     of the Burrows-Wheeler transform ends and the next begins, for both suffixes there.
     """
     sizes = np.diff(np.concatenate(([0], ends)))
-    owner = np.repeat(np.arange(len(ends)), sizes)
-    left = ends[owner] - np.arange(len(data))
+    owner = np.repeat(np.arange(len(ends), dtype=np.int32), sizes)
+    left = (ends[owner] - np.arange(len(data))).astype(np.int32)
     order = suffix_order(data, left, owner)
     before = np.where(np.arange(len(data)) == (ends - sizes)[owner], -1, np.concatenate(([0], data[:-1])).astype(np.int16))[order]
     borders = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] < 0))
@@ -135,7 +138,21 @@ def long_matches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nd
     a, b, most = a[most >= length], b[most >= length], most[most >= length]
     match = common_bytes(data, a, b, most)
     a, b, match = a[match >= length], b[match >= length], match[match >= length]
-    return np.concatenate((a, b)), np.concatenate((a + match, b + match))
+    return np.concatenate((a, b)).astype(np.int64), np.concatenate((a + match, b + match))
+
+
+def slices_by(anchors: np.ndarray, chosen: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The chosen segments in lists of about ``INDEX_BYTES``; those of one anchor are never parted."""
+    chosen = chosen[np.argsort(anchors[chosen], kind="stable")]
+    borders = np.flatnonzero(np.diff(anchors[chosen])) + 1
+    ends = np.cumsum(sizes[chosen])
+    first = 0
+    while first < len(chosen):
+        full = np.searchsorted(ends, (ends[first - 1] if first else 0) + INDEX_BYTES)
+        at = np.searchsorted(borders, max(full, first + 1))
+        last = int(borders[at]) if at < len(borders) else len(chosen)
+        yield chosen[first:last]
+        first = last
 
 
 def packed(columns: list[list[np.ndarray]]) -> list[pa.Array]:
@@ -207,17 +224,17 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         code = np.zeros(len(anchor), np.uint8)
         code[own] = codes[order]
         rows = []
-        for bucket, *columns in by_bucket(anchor, buckets, code, content, begins, ends, where):
-            code_, content_, begins_, ends_, where_ = (c[columns[0] > 0] for c in columns)
+        for bucket, *columns in by_bucket(anchor, buckets, code, anchor, content, begins, ends, where):
+            code_, anchor_, content_, begins_, ends_, where_ = (c[columns[0] > 0] for c in columns)
             if not len(code_):
                 continue
             sizes = np.where(code_ & WANTED, ends_ - begins_, 0)
             body = b"".join(parts[w][b:b + s].tobytes() for w, b, s in zip(where_.tolist(), begins_.tolist(), sizes.tolist()) if s)
-            rows.append((bucket, content_, code_, np.cumsum(sizes), np.frombuffer(body, np.uint8)))
+            rows.append((bucket, anchor_, content_, code_, np.cumsum(sizes), np.frombuffer(body, np.uint8)))
         chunk = table["chunk"][0].as_py() if len(table) else -1
         return pa.table([pa.array([r[0] for r in rows], pa.int32()), pa.array([chunk] * len(rows), pa.int32()),
-                         *packed([[r[k] for r in rows] for k in (1, 2, 3, 4)])],
-                        ["bucket", "chunk", "segments", "codes", "ends", "bytes"])
+                         *packed([[r[k] for r in rows] for k in (1, 2, 3, 4, 5)])],
+                        ["bucket", "chunk", "anchors", "segments", "codes", "ends", "bytes"])
 
     def match(table: pa.Table) -> pa.Table:
         """Ranges of each segment that recur: all of it, or what the index of the bucket finds."""
@@ -227,15 +244,20 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         name, code = np.concatenate(names), np.concatenate(codes)
         end = np.concatenate([e + at for e, at in zip(ends, base)])
         source = np.repeat(np.arange(len(names)), [len(n) for n in names])
-        sent = np.flatnonzero(code & WANTED)
-        begins, stops = long_matches(np.concatenate(bodies), end[sent], length) if len(sent) else (np.empty(0, np.int64),) * 2
-        which = sent[np.searchsorted(end[sent], begins, "right")]
-        start = np.concatenate(([0], end))[:-1]
+        start, body = np.concatenate(([0], end))[:-1], np.concatenate(bodies)
+        found = [np.empty((3, 0), np.int64)]
+        for ids in slices_by(np.concatenate(arrays(table["anchors"], U64)), np.flatnonzero(code & WANTED), end - start):
+            stops_of = np.cumsum((end - start)[ids])
+            begins, stops = long_matches(np.concatenate([body[start[i]:end[i]] for i in ids]), stops_of, length)
+            nth = np.searchsorted(stops_of, begins, "right")
+            before = (stops_of - (end - start)[ids])[nth]
+            found.append(np.stack((ids[nth], begins - before, stops - before)))
+        which, begins, stops = np.concatenate(found, 1)
         partly = code[which] & REPEATED == 0
         whole = np.flatnonzero(code & REPEATED)
         segment = np.concatenate((which[partly], whole))
-        low = np.concatenate(((begins - start[which])[partly], np.zeros(len(whole), np.int64))).astype(np.int32)
-        high = np.concatenate(((stops - start[which])[partly], np.full(len(whole), WHOLE))).astype(np.int32)
+        low = np.concatenate((begins[partly], np.zeros(len(whole), np.int64))).astype(np.int32)
+        high = np.concatenate((stops[partly], np.full(len(whole), WHOLE))).astype(np.int32)
         chunks = table["chunk"].to_pylist()
         rows = [(chunk, *(v[source[segment] == i] for v in (name[segment], low, high))) for i, chunk in enumerate(chunks)]
         rows = [r for r in rows if len(r[1])]

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 
 from cohortlab.llm import queries
-from cohortlab.llm.byte_repeats import long_matches, remove_repeated_bytes, suffix_order
+from cohortlab.llm.byte_repeats import long_matches, remove_repeated_bytes, slices_by, suffix_order
 
 
 def plain_result(texts, length):
@@ -64,3 +64,14 @@ def test_repeats_in_the_documents(spark, small):
                 for r, (*rest, kept) in zip(rows, plain_result([r.text for r in rows], 200))}
     got = queries.documents_without_repeated_bytes(spark, small)
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got.collect()} == expected
+
+
+def test_slices_keep_an_anchor_together():
+    draw = np.random.default_rng(4)
+    anchors, sizes = draw.integers(0, 40, 5000).astype(np.uint64), draw.integers(200, 900, 5000)
+    sizes[anchors == 7] *= 30
+    chosen = np.flatnonzero(draw.random(5000) < 0.8)
+    slices = list(slices_by(anchors, chosen, sizes))
+    assert sorted(np.concatenate(slices)) == chosen.tolist() and len(slices) > 2
+    groups = [set(anchors[ids]) for ids in slices]
+    assert sum(map(len, groups)) == len(set().union(*groups))
