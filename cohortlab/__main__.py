@@ -1,17 +1,21 @@
-"""Command line: run the scheduled screening report, or one named job, over a data folder.
+"""Command line: run the scheduled screening report, one named job, or one stream job.
 
     python -m cohortlab report --root /data/screening --out /data/reports/2026-01-01
     python -m cohortlab run outcome_by_cp --root /data/screening --out /data/results/outcome_by_cp
+    python -m cohortlab stream curate_exams --source /data/landing/exams --tables /data/tables \\
+        --checkpoint /data/state/curate_exams
 """
 
 from __future__ import annotations
 
 import argparse
 
-from cohortlab.plans import charts, clinical, deployed, exploration, extracts, modeling, pipeline, profiling, statistics
+from cohortlab.plans import (charts, clinical, csv_jobs, deployed, exploration, extracts, modeling, pipeline, profiling,
+                             statistics, validation)
 from cohortlab.session import build_session
+from cohortlab.streaming.jobs import STREAM_JOBS, run_stream_job
 
-MODULES = [exploration, charts, profiling, clinical, modeling, deployed, extracts, statistics]
+MODULES = [exploration, charts, profiling, clinical, modeling, deployed, extracts, statistics, csv_jobs, validation]
 
 
 def find_job(name: str):
@@ -32,11 +36,20 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job")
     run.add_argument("--root", required=True)
     run.add_argument("--out", required=True)
+    stream = sub.add_parser("stream", help="consume all that has arrived for one stream job, then stop")
+    stream.add_argument("job", choices=sorted(STREAM_JOBS))
+    stream.add_argument("--source", required=True, help="folder or pattern where Parquet files land")
+    stream.add_argument("--tables", required=True, help="folder of the job's result tables")
+    stream.add_argument("--checkpoint", required=True, help="folder of the job's progress")
+    stream.add_argument("--trees", help="stored tree nodes, for score_exams")
     args = parser.parse_args(argv)
 
     spark = build_session()
     if args.command == "report":
         pipeline.run_screening_report(spark, args.root, args.out).show(100, truncate=False)
+    elif args.command == "stream":
+        rows = run_stream_job(spark, args.job, args.source, args.tables, args.checkpoint, args.trees)
+        print(f"{args.job}: {rows} rows")
     else:
         find_job(args.job)(spark, args.root).write.mode("overwrite").parquet(args.out)
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.joins import bounded_broadcast
@@ -31,6 +31,23 @@ INT_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files in a folder: (file_name, line_no, line), numbered from 1 within each file.
+
+    A large file is read in several splits. Lines keep their order within a split, so a
+    line's number is its place there plus the lines of the file's earlier splits.
+    """
+    places = spark.read.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    places = materialize(spark, places, "csv_lines")
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = places.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")) \
+        .select("file_name", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return places.join(bounded_broadcast(splits), ["file_name", "split"]) \
+        .select("file_name", (F.col("place") + F.col("shift")).cast("int").alias("line_no"), "line")
+
+
 def clean_line(line: Column) -> Column:
     """Drop one leading U+FEFF and one trailing carriage return."""
     no_bom = F.when(line.startswith(BOM), F.substring(line, 2, 1 << 30)).otherwise(line)

@@ -194,3 +194,41 @@ def daily_site_count_stream(spark: SparkSession, source: str, schema: StructType
 
 def daily_site_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.table("daily_site_counts"))
+
+
+# Each stream job and the reader of its result.
+STREAM_JOBS = {
+    "curate_exams": (curate_stream, curated_exams),
+    "outcome_counts": (outcome_count_stream, outcome_counts),
+    "score_exams": (score_stream, stream_scores),
+    "extract_ingest": (extract_stream, streamed_measurements),
+    "daily_site_counts": (daily_site_count_stream, daily_site_counts),
+}
+
+
+def run_stream_job(spark: SparkSession, job: str, source: str, tables: str, checkpoint: str,
+                   trees: str | None = None) -> int:
+    """Run one job by name until all that has arrived at ``source`` is consumed; returns the rows of its result.
+
+    Starting it again with the same folders goes on where it stopped.
+    """
+    start, read = STREAM_JOBS[job]
+    paths, schema = StreamPaths(checkpoint, tables), spark.read.parquet(source).schema
+    more = [spark.read.parquet(trees)] if start is score_stream else []
+    start(spark, source, schema, *more, paths)
+    return read(spark, paths).count()
+
+
+def compact_curated(spark: SparkSession, paths: StreamPaths, snapshot: str, expected: DataFrame | None = None) -> DataFrame:
+    """Fold the curated table's batches into one snapshot and return it.
+
+    With ``expected``, the curated exams from another source, any difference is an error.
+    """
+    U.compact(spark, paths.table("curated_exams"), snapshot, EXAM_KEY, EXAM_VERSION)
+    folded = spark.read.parquet(snapshot)
+    if expected is not None:
+        expected = expected.select(folded.columns)
+        differing = folded.exceptAll(expected).union(expected.exceptAll(folded)).count()
+        if differing:
+            raise ValueError(f"{differing} rows of the snapshot and the curated exams differ")
+    return folded
