@@ -8,6 +8,7 @@ occurrence stays, by document and then by line.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,14 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.chunks import partitions
 from cohortlab.llm.links import ENTRIES, link_groups, pack_entries
-from cohortlab.llm.text import mix, parts, runs
+from cohortlab.llm.text import mix, parts, prefix_sums, runs, span_hashes
 from cohortlab.session import materialize
 
 U64 = np.uint64
-SHINGLE = 5
-BANDS, ROWS = 12, 4
+# Eight characters: with shorter shingles long lines of one language share most of them by chance.
+SHINGLE = 8
+BANDS, ROWS = 12, 5
 MULTIPLIERS = (np.random.default_rng(7).integers(1, 2**31, BANDS * ROWS) * 2 + 1).astype(np.uint32)
-SHIFTS = np.random.default_rng(8).integers(1, 2**32, BANDS * ROWS).astype(np.uint32)
 
 
 def lines_of(column) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -64,10 +65,9 @@ def shingles_of(points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tup
     return out, starts
 
 
-def line_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A fingerprint of every line, from its shingles and their places."""
-    place = np.arange(len(shingles)) - np.repeat(starts, np.diff(np.concatenate((starts, [len(shingles)]))))
-    return mix(np.add.reduceat(mix(shingles + place.astype(U64) * U64(0xD1B54A32D192ED03)), starts)).view(np.int64)
+def line_keys(points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A fingerprint of every line."""
+    return span_hashes(prefix_sums(points), begins, ends).view(np.int64)
 
 
 def band_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -76,8 +76,8 @@ def band_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     bands = []
     for band in range(BANDS):
         key = np.full(len(starts), band + 1, U64)
-        for k in range(band * ROWS, (band + 1) * ROWS):
-            key = mix(key * U64(0x9E3779B97F4A7C15) + np.minimum.reduceat((low ^ SHIFTS[k]) * MULTIPLIERS[k], starts))
+        for multiplier in MULTIPLIERS[band * ROWS:(band + 1) * ROWS]:
+            key = mix(key * U64(0x9E3779B97F4A7C15) + np.minimum.reduceat(low * multiplier, starts))
         bands.append(key)
     return np.stack(bands, 1)
 
@@ -103,7 +103,7 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
             if len(begins):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows)), pa.array(numbers, pa.int32()),
-                     pa.array(line_keys(*shingles_of(points, begins, ends)))], ["doc_id", "line", "node"])
+                     pa.array(line_keys(points, begins, ends))], ["doc_id", "line", "node"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -118,7 +118,7 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
             points, begins, ends, _, _ = lines_of(batch.column(1))
             if not len(begins):
                 continue
-            nodes, first = np.unique(line_keys(*shingles_of(points, begins, ends)), return_index=True)
+            nodes, first = np.unique(line_keys(points, begins, ends), return_index=True)
             held.append((nodes, band_keys(*shingles_of(points, begins[first], ends[first]))))
             size += len(nodes)
             if size > 200_000:
@@ -144,9 +144,10 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         def shingles(line):
             return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
-        for batch in batches:
-            keep = [100 * len(x & y) >= percent * len(x | y) for x, y in
-                    ((shingles(x), shingles(y)) for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()))]
+        for batch in parts(batches, 3):
+            pairs = list(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()))
+            sets = {line: shingles(line) for line in set(chain.from_iterable(pairs))}
+            keep = [100 * len(sets[x] & sets[y]) >= percent * len(sets[x] | sets[y]) for x, y in pairs]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -117,14 +117,15 @@ def word_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Running sums from which ``span_hashes`` takes the fingerprint of any byte range."""
+    """Running sums from which ``span_hashes`` takes the fingerprint of any range of bytes or code points."""
     sums = np.zeros(len(data) + 1, U64)
-    np.cumsum(BYTE_CODES[data] * powers(_BASE, len(data)), out=sums[1:])
+    codes = BYTE_CODES[data] if data.dtype == np.uint8 else mix(data.astype(U64) + U64(_BASE))
+    np.cumsum(codes * powers(_BASE, len(data)), out=sums[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, begins: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-    """Fingerprints of the byte ranges ``begins:ends``."""
+    """Fingerprints of the ranges ``begins:ends``."""
     return mix((sums[ends] - sums[begins]) * powers(_INVERSE, len(sums))[begins])
 
 
