@@ -103,5 +103,5 @@ def pack_along_curve(docs: DataFrame, tokenizer: str, end_id: int = 1, length: i
                  pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])],
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    return read_documents(spark, path).mapInArrow(
-        cut, f"doc_id {kind}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary")
+    return read_documents(spark, path, cut, "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
+                                            "offset bigint, ids binary")

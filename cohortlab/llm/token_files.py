@@ -10,7 +10,7 @@ without reading the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -95,25 +95,31 @@ def placed_blocks(spark: SparkSession, path: str) -> DataFrame:
     return blocks.join(F.broadcast(parts), "part").withColumn("start", F.col("base") + F.col("first"))
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of a token file set: doc_id, start, n_tokens and ids (little-endian unsigned 32-bit)."""
+def decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each block: doc_id, start, n_tokens and ids (little-endian unsigned 32-bit)."""
+    for batch in batches:
+        for row in range(len(batch)):
+            start, bits, docs, lengths, payload = (batch.column(k).slice(row, 1) for k in range(5))
+            sizes = lengths.flatten().to_numpy()
+            ends = np.concatenate(([0], np.cumsum(sizes)))
+            ids = unpack_bits(payload[0].as_buffer(), bits[0].as_py(), int(ends[-1]))
+            data = pa.Array.from_buffers(pa.binary(), len(sizes), [
+                None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays(
+                [docs.flatten(), pa.array(start[0].as_py() + ends[:-1]), pa.array(sizes), data],
+                ["doc_id", "start", "n_tokens", "ids"])
+
+
+def read_documents(spark: SparkSession, path: str, work: Callable = iter,
+                   columns: str = "start bigint, n_tokens bigint, ids binary") -> DataFrame:
+    """Every document of a token file set, or what ``work`` makes of them.
+
+    ``work`` maps an iterator of batches as ``decode_blocks`` gives them to one of
+    batches with doc_id and ``columns``; it runs beside the decoding, a block at a time.
+    """
     blocks = placed_blocks(spark, path).select("start", "bits", "docs", "lengths", "payload")
     kind = blocks.schema["docs"].dataType.elementType.simpleString()
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                start, bits, docs, lengths, payload = (batch.column(k).slice(row, 1) for k in range(5))
-                sizes = lengths.flatten().to_numpy()
-                ends = np.concatenate(([0], np.cumsum(sizes)))
-                ids = unpack_bits(payload[0].as_buffer(), bits[0].as_py(), int(ends[-1]))
-                data = pa.Array.from_buffers(pa.binary(), len(sizes), [
-                    None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays(
-                    [docs.flatten(), pa.array(start[0].as_py() + ends[:-1]), pa.array(sizes), data],
-                    ["doc_id", "start", "n_tokens", "ids"])
-
-    return blocks.mapInArrow(decode, f"doc_id {kind}, start bigint, n_tokens bigint, ids binary")
+    return blocks.mapInArrow(lambda batches: work(decode_blocks(batches)), f"doc_id {kind}, {columns}")
 
 
 def read_stretch(spark: SparkSession, path: str, start: int, count: int) -> np.ndarray:
