@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.functions.joins import bounded_broadcast
 from cohortlab.functions.keys import safe_ratio
 
 
@@ -45,43 +46,37 @@ def metrics_table(counts: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def auc(df: DataFrame, score: str, label: str, group: str, buckets: int = 1024,
-        fine_bins: int = 1 << 16) -> DataFrame:
+def auc(df: DataFrame, score: str, label: str, group: str, parts: int = 32) -> DataFrame:
     """Exact area under the ROC curve per group: P(score of a positive > a negative), ties half.
 
     Scores are first collapsed to distinct values with their positive and
     negative counts. Negatives ranked below each value are a prefix sum, split
-    into two levels so no single task sorts a whole group. Distinct values are
-    placed in ``fine_bins`` equal-width bins of their group's range; a small
-    per-bin table (at most ``fine_bins`` rows per group) merges neighbouring
-    bins into about ``buckets`` ranges holding similar numbers of values, so
-    the ranges stay balanced however the scores cluster. A per-range table
-    gives each range its offset and each range sums its own values in
-    parallel. Only the cut points depend on the binning, so the result is
-    exact; the numerator is kept as an exact integer.
+    into ranges so that no single task sorts a whole group. The ranges are cut at approximate
+    quantiles of the distinct values, ``parts * parts`` a group, so they stay
+    balanced however the scores cluster. Only the small tables of cuts and of range
+    totals are joined to the values. The cuts don't change the result; its numerator is an exact integer.
     """
     y, s = F.col(label), F.col(score)
     values = df.filter(s.isNotNull() & y.isin(0, 1)) \
         .groupBy(group, score).agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
-    spans = values.groupBy(group).agg(F.min(score).alias("_mn"), F.max(score).alias("_mx"))
-    fine = F.when(F.col("_mx") == F.col("_mn"), F.lit(0)).otherwise(
-        F.least(F.floor((s - F.col("_mn")) * F.lit(float(fine_bins)) / (F.col("_mx") - F.col("_mn"))),
-                F.lit(fine_bins - 1))).cast("int")
-    binned = values.join(spans, group).withColumn("fine", fine).drop("_mn", "_mx")
-    per_fine = binned.groupBy(group, "fine").agg(F.count(F.lit(1)).alias("k"))
-    upto = Window.partitionBy(group).orderBy("fine").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(group)
-    ranges = per_fine.select(
-        group, "fine",
-        F.least(F.floor(F.coalesce(F.sum("k").over(upto), F.lit(0)) * F.lit(buckets) / F.sum("k").over(whole)),
-                F.lit(buckets - 1)).cast("int").alias("bucket"))
-    bucketed = binned.join(ranges, [group, "fine"]).drop("fine")
-    per_bucket = bucketed.groupBy(group, "bucket").agg(F.sum("neg").alias("bucket_neg"))
+    steps = [i / (parts * parts) for i in range(1, parts * parts)]
+    cuts = values.groupBy(group).agg(F.percentile_approx(score, steps, 10_000).alias("_cuts"))
+
+    def below(cuts: Column) -> Column:
+        return F.size(F.filter(cuts, lambda cut: cut < s))
+
+    # First among every parts-th cut, then among those between two of them.
+    coarse = below(F.transform(F.sequence(F.lit(parts), F.lit(parts * (parts - 1)), F.lit(parts)),
+                               lambda i: F.element_at("_cuts", i)))
+    ranged = values.join(bounded_broadcast(cuts), group).withColumn("_coarse", coarse) \
+        .withColumn("bucket", F.col("_coarse") * parts + below(F.slice("_cuts", F.col("_coarse") * parts + 1, F.lit(parts)))) \
+        .drop("_cuts", "_coarse")
+    per_bucket = ranged.groupBy(group, "bucket").agg(F.sum("neg").alias("bucket_neg"))
     before_bucket = Window.partitionBy(group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(group, "bucket",
                                 F.coalesce(F.sum("bucket_neg").over(before_bucket), F.lit(0)).alias("offset"))
     within = Window.partitionBy(group, "bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.withColumn("local", F.coalesce(F.sum("neg").over(within), F.lit(0))) \
+    ranked = ranged.withColumn("local", F.coalesce(F.sum("neg").over(within), F.lit(0))) \
         .join(offsets, [group, "bucket"])
     big = "decimal(38,0)"
     term = F.col("pos").cast(big) * (F.lit(2).cast(big) * (F.col("offset") + F.col("local")).cast(big)

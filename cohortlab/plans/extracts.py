@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlab import presets as P
-from cohortlab.session import fresh_dir, spread
+from cohortlab.session import fresh_dir, materialize, spread
 from cohortlab.sources import extracts as X
 from cohortlab.sources.tables import read_table
 
@@ -112,15 +111,13 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str])
 def write_ingest(spark: SparkSession, classified: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Write accepted rows to the typed table and rejected lines to the quarantine, idempotently.
 
-    The classified lines are kept (memory, then disk) for the two writes so
-    each line is parsed once; a lost block is recomputed from the lines.
+    The classified lines are written once for the two tables, so each line is
+    parsed once and nothing depends on an executor that may be lost.
     """
-    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        append_new(spark, X.accepted_rows(kept, P.MEASURES), table_path, LINE_KEY)
-        append_new(spark, X.rejected_rows(kept), quarantine_path, LINE_KEY)
-    finally:
-        kept.unpersist()
+    columns = ["file_name", "line_no", "line", "status", "reason", *P.MEASURES]
+    kept = materialize(spark, classified.select(*columns), "classified_lines")
+    append_new(spark, X.accepted_rows(kept, P.MEASURES), table_path, LINE_KEY)
+    append_new(spark, X.rejected_rows(kept), quarantine_path, LINE_KEY)
 
 
 def ingest_exam_extracts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

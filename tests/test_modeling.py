@@ -51,7 +51,7 @@ def test_no_predicted_positive_gives_null_precision(spark):
 def test_auc_with_ties_against_brute_force(spark):
     rows = [(1, 0.9, 1), (1, 0.9, 0), (1, 0.1, 0), (1, 0.5, 1), (1, 0.5, 0), (1, 0.2, 1), (2, 0.3, 1)]
     df = spark.createDataFrame(rows, "g int, s double, y int")
-    got = {r.g: (r.n_pos, r.n_neg, r.auc) for r in M.auc(df, "s", "y", "g", buckets=3).collect()}
+    got = {r.g: (r.n_pos, r.n_neg, r.auc) for r in M.auc(df, "s", "y", "g", parts=2).collect()}
     pos = [s for g, s, y in rows if g == 1 and y == 1]
     neg = [s for g, s, y in rows if g == 1 and y == 0]
     brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
@@ -102,7 +102,7 @@ def test_auc_with_clustered_scores_matches_brute_force(spark):
     rows = [(1, 0.5 + rng.random() * 1e-4, int(rng.random() < 0.4)) for _ in range(400)]
     rows += [(1, 0.5, 1), (1, 0.5, 0)]
     df = spark.createDataFrame(rows, "g int, s double, y int")
-    got = M.auc(df, "s", "y", "g", buckets=16).first()
+    got = M.auc(df, "s", "y", "g", parts=4).first()
     pos = [s for _, s, y in rows if y == 1]
     neg = [s for _, s, y in rows if y == 0]
     brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
