@@ -134,17 +134,19 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     contents = []
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(w["node"], text.split("\n")[w["line"]].strip()) for text, wanted in
-                     zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for w in wanted]
-            nodes, lines = zip(*found) if found else ((), ())
+        for batch in parts(batches, 0, 1 << 20):
+            nodes, lines = [], []
+            for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                own = text.split("\n")
+                nodes += [w["node"] for w in wanted]
+                lines += [own[w["line"]].strip() for w in wanted]
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(lines, pa.string())], ["node", "content"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def shingles(line):
             return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
-        for batch in parts(batches, 3):
+        for batch in parts(batches, 3, 1 << 20):
             pairs = list(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()))
             sets = {line: shingles(line) for line in set(chain.from_iterable(pairs))}
             keep = [100 * len(sets[x] & sets[y]) >= percent * len(sets[x] | sets[y]) for x, y in pairs]
