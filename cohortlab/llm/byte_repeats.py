@@ -5,7 +5,7 @@ smallest fingerprint. Neighbouring windows with one anchor form a segment, and e
 windows have equal anchors, so only segments with the same anchor need to meet. Segments that are
 equal as a whole are settled by fingerprint. The others of an anchor's bucket go
 into a Burrows-Wheeler transform. Where its letter stays the same from row to row, a match is the
-tail of a longer one, so match lengths are taken at the ends of its runs only.
+tail of a longer one, so match lengths are taken at the ends of its runs only. Where one anchor alone has more segments than an index can hold, their windows are compared by fingerprint.
 """
 
 from __future__ import annotations
@@ -141,6 +141,27 @@ def long_matches(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nd
     return np.concatenate((a, b)).astype(np.int64), np.concatenate((a + match, b + match))
 
 
+def recurring_windows(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same ranges as ``long_matches`` covers, from a fingerprint of every window.
+
+    For the segments of one anchor that are too many for an index in memory: a
+    string that thousands of documents share, each in surroundings of its own.
+    """
+    offsets, places, keys = np.concatenate(([0], ends)), [], []
+    for first, last in spans(offsets):
+        rows = offsets[first:last + 1] - offsets[first]
+        left = np.repeat(rows[1:], np.diff(rows)) - np.arange(rows[-1])
+        starts = np.flatnonzero(left >= length)
+        places.append(starts + offsets[first])
+        keys.append(span_hashes(prefix_sums(data[offsets[first]:offsets[last]]), starts, starts + length))
+    places, keys = np.concatenate(places), np.concatenate(keys)
+    order = np.argsort(keys)
+    same = np.concatenate(([False], keys[order][1:] == keys[order][:-1], [False]))
+    places = np.sort(places[order[(same[1:] | same[:-1])[:len(order)]]])
+    new = np.flatnonzero(np.diff(places) != 1) + 1
+    return places[np.concatenate(([0], new))[:len(places)]], places[np.concatenate((new - 1, [-1]))[:len(places)]] + length
+
+
 def slices_by(anchors: np.ndarray, chosen: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
     """The chosen segments in lists of about ``INDEX_BYTES``; those of one anchor are never parted."""
     chosen = chosen[np.argsort(anchors[chosen], kind="stable")]
@@ -217,7 +238,8 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         asked = np.concatenate([np.empty(0, U64), *arrays(found["anchors"], U64)])
         names, codes = (np.concatenate([np.empty(0, t), *arrays(found[n], t)]) for n, t in (("segments", U64), ("codes", np.uint8)))
         order = np.lexsort((names, asked))
-        both = np.lexsort((np.concatenate((np.zeros(len(anchor)), np.ones(len(asked)))), np.concatenate((content, names)), np.concatenate((anchor, asked))))
+        is_asked = np.repeat([0, 1], [len(anchor), len(asked)])
+        both = np.lexsort((is_asked, np.concatenate((content, names)), np.concatenate((anchor, asked))))
         place = np.empty(len(both), np.int64)
         place[both] = np.arange(len(both))
         own = np.searchsorted(place[:len(anchor)], place[len(anchor):][order]) - 1
@@ -248,7 +270,8 @@ def remove_repeated_bytes(docs: DataFrame, doc_id: str = "doc_id", text: str = "
         found = [np.empty((3, 0), np.int64)]
         for ids in slices_by(np.concatenate(arrays(table["anchors"], U64)), np.flatnonzero(code & WANTED), end - start):
             stops_of = np.cumsum((end - start)[ids])
-            begins, stops = long_matches(np.concatenate([body[start[i]:end[i]] for i in ids]), stops_of, length)
+            find = long_matches if stops_of[-1] <= 2 * INDEX_BYTES else recurring_windows
+            begins, stops = find(np.concatenate([body[start[i]:end[i]] for i in ids]), stops_of, length)
             nth = np.searchsorted(stops_of, begins, "right")
             before = (stops_of - (end - start)[ids])[nth]
             found.append(np.stack((ids[nth], begins - before, stops - before)))

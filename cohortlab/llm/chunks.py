@@ -111,8 +111,5 @@ def all_keys(table: pa.Table) -> np.ndarray:
 
 
 def with_answers(docs: DataFrame, replies: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """``work(documents, replies)`` for every chunk; chunks without documents are left out."""
-    def each(texts: pa.Table, found: pa.Table) -> pa.Table:
-        return work(texts, found)
-
-    return docs.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(each, schema)
+    """``work(documents, replies)`` for every chunk."""
+    return docs.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(work, schema)

@@ -26,7 +26,7 @@ def rows_of_words(column):
         yield first, part, starts, rows, word_hashes(part, starts)
 
 
-def block_places(rows: np.ndarray, width: int, total: int) -> np.ndarray:
+def block_places(rows: np.ndarray, width: int) -> np.ndarray:
     """The words at which the non-overlapping blocks of ``width`` words begin."""
     fits = np.diff(rows) // width
     nth = np.arange(fits.sum()) - np.repeat(np.cumsum(fits) - fits, fits)
@@ -72,7 +72,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         blocks, probes = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
         for _, _, starts, rows, words in rows_of_words(table["text"]):
             keys, probe = runs(words, width), inside(rows[1:-1], width, len(words))
-            places = block_places(rows, width, len(words))
+            places = block_places(rows, width)
             probe[places] = False
             blocks.append(keys[places])
             probes.append(keys[probe])
@@ -81,7 +81,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     def ask_windows(table: pa.Table, found: pa.Table) -> pa.Table:
         hits, windows = all_keys(found), [np.empty(0, np.uint64)]
         for _, _, starts, rows, words in rows_of_words(table["text"]):
-            places = block_places(rows, width, len(words))
+            places = block_places(rows, width)
             places = places[among(short_form(runs(words, width)[places], buckets), hits)]
             whole = inside(rows[1:-1], length, len(words))
             near = covered(np.maximum(places - width + 1, 0), width, len(words) + width)[:len(whole)]

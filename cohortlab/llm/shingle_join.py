@@ -104,9 +104,10 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     order = np.lexsort((shingles, counts[shingles.astype(np.int64) & COUNTERS - 1]))[:first]
                     found[node] = shingles[order], size
             if found:
-                lengths = [len(keys) for keys, _ in found.values()]
-                yield pack_entries(np.concatenate([keys for keys, _ in found.values()]), np.repeat(list(found), lengths),
-                                   np.concatenate([np.arange(n) for n in lengths]), np.repeat([s for _, s in found.values()], lengths), buckets)
+                keys, sizes = zip(*found.values())
+                lengths = list(map(len, keys))
+                yield pack_entries(np.concatenate(keys), np.repeat(list(found), lengths),
+                                   np.concatenate([np.arange(n) for n in lengths]), np.repeat(sizes, lengths), buckets)
 
     def may_link(rank_a, size_a, rank_b, size_b):
         shared = -(-percent * (size_a.astype(np.int64) + size_b) // (100 + percent))
@@ -144,8 +145,8 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
             def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for batch in parts(batches, 1):
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0), pa.array([s.tobytes() for s in shingle_sets(batch.column(1), words)], pa.binary())], ["node", "content"])
+                    packed = [s.tobytes() for s in shingle_sets(batch.column(1), words)]
+                    yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["node", "content"])
 
             whole.append(materialize(spark, wanted.mapInArrow(sets, "node bigint, content binary"), "shingle-sets"))
         schema = "a bigint, b bigint"

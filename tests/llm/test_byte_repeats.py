@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 
 from cohortlab.llm import queries
-from cohortlab.llm.byte_repeats import long_matches, remove_repeated_bytes, slices_by, suffix_order
+from cohortlab.llm.byte_repeats import long_matches, recurring_windows, remove_repeated_bytes, slices_by, suffix_order
 
 
 def plain_result(texts, length):
@@ -39,7 +39,8 @@ def test_suffix_order_and_matches():
             seen = Counter(s[i:i + length] for s in strings for i in range(len(s) - length + 1))
             expected = {e - len(s) + i + k for s, e in zip(strings, ends) for i in range(len(s) - length + 1)
                         if seen[s[i:i + length]] > 1 for k in range(length)}
-            assert {k for a, b in zip(*long_matches(data, ends, length)) for k in range(a, b)} == expected
+            for find in (long_matches, recurring_windows):
+                assert {k for a, b in zip(*find(data, ends, length)) for k in range(a, b)} == expected
 
 
 def test_made_up_repeats(table):
