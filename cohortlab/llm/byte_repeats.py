@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cohortlab.llm.chunks import arrays, by_bucket, chunked, partitions, with_answers
-from cohortlab.llm.text import column_bytes, prefix_sums, span_hashes, spans
+from cohortlab.llm.text import column_bytes, mix, prefix_sums, span_hashes, spans
 
 U64 = np.uint64
 ANCHOR = 32
@@ -62,7 +62,8 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int):
     first = np.flatnonzero(np.concatenate(([True], (np.diff(windows) != 1) | (np.diff(chosen) != 0))))
     begins = windows[first]
     ends = windows[np.concatenate((first[1:], [len(windows)])) - 1] + length
-    return begins, ends, grams[chosen[first]], span_hashes(sums, begins, ends)
+    # Anchors have the smallest fingerprints; mixed again, they spread over all buckets.
+    return begins, ends, mix(grams[chosen[first]]), span_hashes(sums, begins, ends)
 
 
 def all_segments(column, length: int):
