@@ -106,7 +106,7 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             if found:
                 keys, sizes = zip(*found.values())
                 lengths = list(map(len, keys))
-                yield pack_entries(np.concatenate(keys), np.repeat(list(found), lengths),
+                yield pack_entries(mix(np.concatenate(keys)), np.repeat(list(found), lengths),
                                    np.concatenate([np.arange(n) for n in lengths]), np.repeat(sizes, lengths), buckets)
 
     def may_link(rank_a, size_a, rank_b, size_b):
