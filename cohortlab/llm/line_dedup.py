@@ -65,6 +65,15 @@ def shingles_of(points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tup
     return out, starts
 
 
+def shingle_sets(lines: set[str]) -> dict[str, np.ndarray]:
+    """The distinct shingles of every line, as ascending fingerprints."""
+    points = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    shingles, starts = shingles_of(points, begins, begins + sizes)
+    return {line: np.unique(part) for line, part in zip(lines, np.split(shingles, starts[1:]))}
+
+
 def line_keys(points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A fingerprint of every line."""
     return span_hashes(prefix_sums(points), begins, ends).view(np.int64)
@@ -143,13 +152,14 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(lines, pa.string())], ["node", "content"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def shingles(line):
-            return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
-
-        for batch in parts(batches, 3, 1 << 20):
+        for batch in parts(batches, 3):
             pairs = list(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()))
-            sets = {line: shingles(line) for line in set(chain.from_iterable(pairs))}
-            keep = [100 * len(sets[x] & sets[y]) >= percent * len(sets[x] | sets[y]) for x, y in pairs]
+            sets, keep = shingle_sets(set(chain.from_iterable(pairs))), []
+            for x, y in pairs:
+                x, y = sets[x], sets[y]
+                close = 100 * min(len(x), len(y)) >= percent * max(len(x), len(y))
+                shared = len(np.intersect1d(x, y, assume_unique=True)) if close else 0
+                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
