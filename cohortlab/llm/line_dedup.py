@@ -1,7 +1,8 @@
 """Removal of lines that are near-copies of an earlier line anywhere in a corpus.
 
 Lines are compared by their character shingles. MinHash signatures, cut into bands,
-propose pairs; their shingle sets decide. Of each component of similar lines the first
+propose pairs. A bitmap of each line's shingles rules out most pairs that are not similar, and
+none that are; the shingle sets decide on the rest. Of each component of similar lines the first
 occurrence stays, by document and then by line.
 """
 
@@ -17,13 +18,13 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.chunks import partitions
 from cohortlab.llm.links import ENTRIES, link_groups, pack_entries
-from cohortlab.llm.text import mix, parts, prefix_sums, runs, span_hashes
+from cohortlab.llm.text import column_bytes, mix, parts, prefix_sums, runs, span_hashes, spans
 from cohortlab.session import materialize
 
 U64 = np.uint64
-# Eight characters: with shorter shingles long lines of one language share most of them by chance.
-SHINGLE = 8
-BANDS, ROWS = 12, 5
+SHINGLE = 5
+BANDS, ROWS = 12, 4
+CELLS = 1024
 MULTIPLIERS = (np.random.default_rng(7).integers(1, 2**31, BANDS * ROWS) * 2 + 1).astype(np.uint32)
 
 
@@ -82,13 +83,51 @@ def line_keys(points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nd
 def band_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For every line one fingerprint for each band of its MinHash signature."""
     low = (shingles >> U64(32)).astype(np.uint32)
-    bands = []
-    for band in range(BANDS):
-        key = np.full(len(starts), band + 1, U64)
-        for multiplier in MULTIPLIERS[band * ROWS:(band + 1) * ROWS]:
-            key = mix(key * U64(0x9E3779B97F4A7C15) + np.minimum.reduceat(low * multiplier, starts))
-        bands.append(key)
-    return np.stack(bands, 1)
+    keys = np.tile(np.arange(1, BANDS + 1, dtype=U64), (len(starts), 1))
+    # Blocks that fit the processor's cache: every one is read once for each multiplier.
+    for first, last in spans(np.append(starts, len(low)), 1 << 15):
+        block, begins = low[starts[first]:starts[last] if last < len(starts) else None], starts[first:last] - starts[first]
+        for k, multiplier in enumerate(MULTIPLIERS):
+            band = keys[first:last, k // ROWS]
+            band[:] = mix(band * U64(0x9E3779B97F4A7C15) + np.minimum.reduceat(block * multiplier, begins))
+    return keys
+
+
+def bitmaps(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For every line ``CELLS`` bits, set where one of its shingles falls."""
+    cells = np.zeros((len(starts), CELLS), bool)
+    cells[np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(shingles)))), shingles & U64(CELLS - 1)] = True
+    return np.packbits(cells, axis=1).view(U64)
+
+
+def may_be_similar(bits_a: np.ndarray, size_a: np.ndarray, bits_b: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """False only for lines that can't share ``percent`` of their shingles.
+
+    Each bit set in one bitmap only stands for a shingle that the lines don't share. Similar
+    lines have at most (100 - percent) / percent times as many of those as either has shingles.
+    """
+    return percent * np.bitwise_count(bits_a ^ bits_b).sum(1, dtype=np.int64) <= (100 - percent) * np.minimum(size_a, size_b).astype(np.int64)
+
+
+def links_between(sets: list[np.ndarray], roots: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of similar sets that join all components (``roots``) in which such pairs exist."""
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    names, found = np.unique(np.concatenate(sets), return_inverse=True)
+    roots, has = roots.copy(), np.zeros(len(names), bool)
+    for x in range(len(sets) - 1):
+        if (roots[x + 1:] == roots[x]).all():
+            continue
+        own = found[starts[x]:ends[x]]
+        has[own] = True
+        shared = np.add.reduceat(has[found[ends[x]:]], starts[x + 1:] - ends[x], dtype=np.int64)
+        has[own] = False
+        near = 100 * shared >= percent * (sizes[x] + sizes[x + 1:] - shared)
+        for y in np.flatnonzero(near) + x + 1:
+            if roots[y] != roots[x]:
+                yield x, int(y)
+                roots[roots == roots[y]] = roots[x]
 
 
 def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80,
@@ -147,9 +186,24 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
             nodes, lines = [], []
             for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 own = text.split("\n")
+                wanted = [w for w in wanted if w["line"] < len(own)]
                 nodes += [w["node"] for w in wanted]
                 lines += [own[w["line"]].strip() for w in wanted]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(lines, pa.string())], ["node", "content"])
+            if lines:
+                points = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
+                lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+                begins = np.cumsum(lengths + 1) - lengths - 1
+                shingles, starts = shingles_of(points, begins, begins + lengths)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes, pa.int64()), pa.array(lines, pa.string()),
+                     pa.array([b.tobytes() for b in bitmaps(shingles, starts)], pa.binary()),
+                     pa.array(np.diff(np.append(starts, len(shingles))), pa.int32())], ["node", "content", "bits", "size"])
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits_a, bits_b = (column_bytes(batch.column(k))[0].view(U64).reshape(-1, CELLS // 64) for k in (2, 4))
+            keep = may_be_similar(bits_a, batch.column(3).to_numpy(), bits_b, batch.column(5).to_numpy(), percent)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, 3):
@@ -166,15 +220,59 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         if not contents:
             wanted = (first.join(nodes, "node", "left_semi").select("node", "first.*").groupBy("doc_id")
                       .agg(F.collect_list(F.struct("node", "line")).alias("wanted")))
-            texts_of = texts.join(wanted.hint("shuffle_hash"), "doc_id").select("text", "wanted")
-            lines = texts_of.mapInArrow(fetch, "node bigint, content string").dropDuplicates(["node"])
+            # Copies of a row are in one partition after the join, so they go without another shuffle.
+            texts_of = texts.join(wanted.hint("shuffle_hash"), "doc_id").dropDuplicates(["doc_id", "text"]).select("text", "wanted")
+            lines = texts_of.mapInArrow(fetch, "node bigint, content string, bits binary, size int")
             contents.append(materialize(spark, lines, "compared-lines"))
-        named = lambda name: contents[0].select(F.col("node").alias(name), F.col("content").alias(f"of_{name}"))
-        return (pairs.join(named("b"), "b").join(named("a"), "a").select("a", "b", "of_a", "of_b")
-                .mapInArrow(compare, "a bigint, b bigint"))
+
+        def joined(pairs: DataFrame, *columns: str) -> DataFrame:
+            named = lambda name: contents[0].select(F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+            return (pairs.join(named("b"), "b").join(named("a"), "a")
+                    .select("a", "b", *(f"{c}_{name}" for name in "ab" for c in columns)))
+
+        schema = "a bigint, b bigint"
+        return joined(joined(pairs, "bits", "size").mapInArrow(bounded, schema), "content").mapInArrow(compare, schema)
+
+    def by_key(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
+        """The rows in order of their keys, and where each key begins, with the end."""
+        table = table.sort_by([("key", "ascending"), ("node", "ascending")])
+        key = table["key"].to_numpy()
+        return table, np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
+
+    def open_members(table: pa.Table) -> pa.Table:
+        """Members that may be similar to one of another component in their group."""
+        table, borders = by_key(table)
+        root, size = table["root"].to_numpy(), table["size"].to_numpy()
+        bits = column_bytes(table["bits"])[0].view(U64).reshape(-1, CELLS // 64)
+        left = np.repeat(borders[1:], np.diff(borders)) - np.arange(len(root))
+        keep, x, step = np.zeros(len(root), bool), np.arange(len(root)), 1
+        while len(x := x[left[x] > step]):
+            for part in np.array_split(x, len(x) // 100_000 + 1):
+                part = part[root[part] != root[part + step]]
+                part = part[may_be_similar(bits[part], size[part], bits[part + step], size[part + step], percent)]
+                keep[part] = keep[part + step] = True
+            step += 1
+        return table.select(["key", "node", "root"]).filter(pa.array(keep))
+
+    def link_members(table: pa.Table) -> pa.Table:
+        table, borders = by_key(table)
+        node, root, links = table["node"].to_numpy(), table["root"].to_numpy(), []
+        for first, last in zip(borders[:-1], borders[1:]):
+            lines = table["content"].slice(first, last - first).to_pylist()
+            sets = shingle_sets(set(lines))
+            links += [(node[first + x], node[first + y]) for x, y in links_between([sets[k] for k in lines], root[first:last], percent)]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    def across(members: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket")
+        sketched = members.select("key", "node", "root").join(contents[0].select("node", "bits", "size"), "node")
+        left = sketched.groupBy(bucket).applyInArrow(open_members, "key bigint, node bigint, root bigint")
+        return (left.join(contents[0].select("node", "content"), "node").groupBy(bucket)
+                .applyInArrow(link_members, "a bigint, b bigint").distinct())
 
     any_pair = lambda rank_a, size_a, rank_b, size_b: np.ones(np.broadcast(rank_a, rank_b).shape, bool)
-    roots = link_groups(texts.mapInArrow(sign, ENTRIES), any_pair, similar)
+    roots = link_groups(texts.mapInArrow(sign, ENTRIES), any_pair, similar, across)
 
     # Only lines found twice, or similar to others, can lose an occurrence.
     named = first.join(roots, "node", "left").select("node", "first", "times", F.coalesce("root", "node").alias("root"))

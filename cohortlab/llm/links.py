@@ -109,11 +109,14 @@ def components(links: DataFrame) -> DataFrame:
         links = rest.union(least).distinct()
 
 
-def link_groups(entries: DataFrame, may_link: Filter, similar: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def link_groups(entries: DataFrame, may_link: Filter, similar: Callable[[DataFrame, DataFrame], DataFrame],
+                across: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Components (node, root) of all nodes that share a key and are similar.
 
     ``similar(pairs, nodes)`` gets distinct pairs (a, b) and all nodes that may occur
-    in later calls, and returns the pairs that are linked.
+    in later calls, and returns the pairs that are linked. ``across(members)`` gets the groups
+    (key, node, root) that span several components and returns links (a, b) that join all
+    components with similar members; without it their pairs are listed for ``similar``.
     """
     spark = entries.sparkSession
     groups = materialize(spark, groups_of(entries, may_link), "groups")
@@ -124,5 +127,6 @@ def link_groups(entries: DataFrame, may_link: Filter, similar: Callable[[DataFra
     labelled = (groups.where("members > 2").join(roots, "node", "left")
                 .select("key", "node", "rank", "size", F.coalesce("root", "node").alias("root")))
     mixed = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    more = similar(cross_pairs(labelled.join(mixed, "key", "left_semi"), may_link), nodes)
+    spanning = labelled.join(mixed, "key", "left_semi")
+    more = across(spanning) if across else similar(cross_pairs(spanning, may_link), nodes)
     return components(links.union(more))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import random
 
-from cohortlab.llm.line_dedup import SHINGLE, remove_similar_lines
+from cohortlab.llm.line_dedup import remove_similar_lines
 from tests.llm.test_shingle_join import plain_components
 
 
 def plain_result(texts):
     """(text, lines, removed) of every document, with the first line of each component kept."""
     lines = {(i, n): line.strip() for i, text in texts.items() for n, line in enumerate((text or "").split("\n")) if line.strip()}
-    sets = {line: {line[k:k + SHINGLE] for k in range(max(1, len(line) - SHINGLE + 1))} for line in set(lines.values())}
+    sets = {line: {line[k:k + 5] for k in range(max(1, len(line) - 4))} for line in set(lines.values())}
     distinct = sorted(sets)
     links = [(a, b) for x, a in enumerate(distinct) for b in distinct[x + 1:]
              if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
@@ -45,6 +45,12 @@ def test_similar_lines_keep_one(table):
     assert remove_similar_lines(docs.limit(0)).count() == 0
 
 
+def test_one_other_character_in_a_short_line(table):
+    line = "The committee met on Tuesday to discuss the new bridge."
+    docs = table([(1, line), (2, line.replace("Tuesday", "Tuezday")), (3, "Something else was said about quite another matter.")])
+    assert {r.doc_id: r.n_removed for r in remove_similar_lines(docs).collect()} == {1: 0, 2: 1, 3: 0}
+
+
 def test_rows_that_repeat_or_lack_an_id(table):
     docs = table([(1, "the same line twice"), (1, "the same line twice"), (None, "the same line twice"), (2, "the same line twice\nown")])
     got = sorted(((r.doc_id, r.text) for r in remove_similar_lines(docs).collect()), key=str)
