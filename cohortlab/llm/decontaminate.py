@@ -26,6 +26,16 @@ def normal_form(text: str | None) -> str:
     return " ".join(WORDS.findall((text or "").lower()))
 
 
+def keeps_part(original: str, begin: int, end: int, text: str | None) -> bool:
+    """Does ``text`` still have a line of the ``original`` that holds some of its words from ``begin`` to ``end``?"""
+    left, word = set((text or "").split("\n")), 0
+    for line in original.split("\n"):
+        first, word = word, word + len(WORDS.findall(line.lower()))
+        if max(first, begin) < min(word, end) and line in left:
+            return True
+    return False
+
+
 class Pattern:
     """One item, ready for comparison."""
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.joins import bounded_broadcast
 from cohortlab.llm.curve_packing import pack_along_curve
-from cohortlab.llm.decontaminate import find_leaks
+from cohortlab.llm.decontaminate import find_leaks, keeps_part
 from cohortlab.llm.line_dedup import remove_similar_lines
 from cohortlab.llm.quality_rules import passes, quality_ledger
 from cohortlab.llm.queries import tokenizer_file
@@ -43,8 +44,16 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no item of the benchmark."""
-    leaks = find_leaks(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
+    """Documents that hold no item of the benchmark, nor what is left of one after lines were removed."""
+    benchmark, originals = read_table(spark, root, "benchmark"), read_table(spark, root, "documents")
+    whole = find_leaks(docs, benchmark).select("doc_id")
+    passages = bounded_broadcast(find_leaks(originals, benchmark).select("doc_id", "begin_word", "end_word").distinct())
+    found = originals.select("doc_id", F.col("text").alias("original")).join(passages, "doc_id")
+    # Only documents with a passage meet their present text.
+    found = bounded_broadcast(materialize(spark, found, "leaking-originals"))
+    parts = docs.select("doc_id", "text").join(found, "doc_id").where(
+        F.udf(keeps_part, "boolean")("original", "begin_word", "end_word", "text"))
+    leaks = whole.union(parts.select("doc_id")).distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -41,6 +41,23 @@ def test_each_stage_decides_and_the_rest_stays(spark):
     assert {r.doc_id for r in corpus_pipeline.run(spark, root).collect()} == kept
 
 
+def test_rest_of_a_benchmark_item_is_found(spark):
+    """Line dedup takes one line of the item from the second document; the other still gives it away."""
+    draw = random.Random(21)
+    sentence = lambda n=12: " ".join("".join(draw.choices("abcdefghij", k=draw.randint(3, 8))) for _ in range(n)) + "."
+    text = lambda: "\n".join(sentence() for _ in range(6))
+    first, second = sentence(20), sentence(4)
+    docs = {1: f"{text()}\n{first}", 2: f"{text()}\n{first}\n{second}", 3: text(), 4: f"{text()}\n{first}\n{second}"}
+    root = fresh_dir(spark, "pipeline-test")
+    rows = spark.createDataFrame(list(docs.items()), "doc_id bigint, text string")
+    rows.write.parquet(f"{root}/documents.parquet")
+    spark.createDataFrame([(1, f"{first} {second}")], "item_id bigint, text string").write.parquet(f"{root}/benchmark.parquet")
+    cut = corpus_pipeline.drop_similar_lines(spark, rows, root)
+    assert {r.doc_id: r.text for r in cut.collect()}[2] == docs[2].replace(f"{first}\n", "")
+    # Document 4 has lost both lines, so nothing of the item is left in it.
+    assert {r.doc_id for r in corpus_pipeline.drop_leaks(spark, cut, root).collect()} == {1, 3, 4}
+
+
 def test_empty_documents(spark):
     root = fresh_dir(spark, "pipeline-test")
     none = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, n_chars bigint")
