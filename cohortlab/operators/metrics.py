@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.joins import bounded_broadcast
 from cohortlab.functions.keys import safe_ratio
+from cohortlab.session import materialize
 
 
 def confusion_exprs(label: str, prediction: str, positive=1, negative=0) -> list[Column]:
@@ -59,6 +60,7 @@ def auc(df: DataFrame, score: str, label: str, group: str, parts: int = 32) -> D
     y, s = F.col(label), F.col(score)
     values = df.filter(s.isNotNull() & y.isin(0, 1)) \
         .groupBy(group, score).agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
+    values = materialize(df.sparkSession, values, "distinct-scores")
     steps = [i / (parts * parts) for i in range(1, parts * parts)]
     cuts = values.groupBy(group).agg(F.percentile_approx(score, steps, 10_000).alias("_cuts"))
 

@@ -11,7 +11,8 @@ expression whose size does not depend on the trees.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -19,7 +20,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.joins import bounded_broadcast
 
 
 def usable_filter(features: Sequence[str], label: str | None) -> Column:
@@ -35,11 +35,10 @@ def usable_rows(df: DataFrame, features: Sequence[str], label: str | None) -> Da
     return df.filter(usable_filter(features, label))
 
 
-def left_out_count(df: DataFrame, features: Sequence[str], label: str | None) -> DataFrame:
-    """One row: rows in, rows usable, rows left out for a null feature or label."""
-    usable = usable_filter(features, label)
-    return df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(usable).alias("n_usable"),
-                  F.count_if(~usable).alias("n_left_out"))
+def left_out_counts(usable: Column) -> list[Column]:
+    """Aggregates: rows in, rows usable, rows left out for a null feature or label."""
+    return [F.count(F.lit(1)).alias("n_rows"), F.count_if(usable).alias("n_usable"),
+            F.count_if(~usable).alias("n_left_out")]
 
 
 def assembler(features: Sequence[str], output: str = "features") -> VectorAssembler:
@@ -160,23 +159,44 @@ def stored_trees(tree_nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     return distinct.groupBy("model_id").applyInArrow(pack, TREE_SCHEMA)
 
 
-def score_with_stored_trees(df: DataFrame, trees: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def tree_slices(trees: DataFrame, most: int) -> Iterator[str]:
+    """The stored trees as JSON arrays of about ``most`` bytes each (a larger tree makes one of its own)."""
+    held, size = [], 0
+    for row in trees.select(F.to_json(F.struct("*")).alias("tree")).orderBy("model_id").toLocalIterator():
+        if held and size + len(row.tree) > most:
+            yield f"[{','.join(held)}]"
+            held, size = [], 0
+        held.append(row.tree)
+        size += len(row.tree)
+    if held:
+        yield f"[{','.join(held)}]"
+
+
+def score_with_stored_trees(df: DataFrame, trees: DataFrame, features: Sequence[str], keep: Sequence[str],
+                            most: int = 8 << 20) -> DataFrame:
     """One row per input row and stored tree: ``(*keep, model_id, prediction)``.
 
     A row follows ``left`` when its value <= threshold, else ``right``, from the
     root to a leaf; a null value or a missing node on the path gives a null prediction. ``trees`` is a
-    written ``stored_trees`` table. The walk is one expression whatever the trees hold.
+    written ``stored_trees`` table. Every task gets the trees as one constant of up to ``most``
+    bytes and the rows don't move; more trees than that take further passes.
     """
-    models = [r.model_id for r in trees.select("model_id").orderBy("model_id").collect()]
-    ids = F.array(*[F.lit(m) for m in models]).cast("array<bigint>")
     values = F.array(*[F.col(c).cast("double") for c in features])
-    rows = df.select(*keep, values.alias("_values"), F.explode(ids).alias("model_id"))
-
-    def step(at: Column, _: Column) -> Column:
-        feature = F.get("feature", at)
-        value = F.get("_values", feature)
-        below = F.when(value <= F.get("threshold", at), F.get("left", at)).otherwise(F.get("right", at))
-        return F.when(feature < 0, at).when(value.isNull(), -1).otherwise(below)
-
-    leaf = F.aggregate(F.sequence(F.lit(0), F.col("steps")), F.lit(0), step)
-    return rows.join(bounded_broadcast(trees), "model_id").select(*keep, "model_id", F.get("leaf", leaf).alias("prediction"))
+    rows = df.select(*keep, values.alias("_values"))
+
+    def leaf(tree: Column) -> Column:
+        def step(at: Column, _: Column) -> Column:
+            feature = F.get(tree["feature"], at)
+            value = F.get("_values", feature)
+            below = F.when(value <= F.get(tree["threshold"], at), F.get(tree["left"], at)).otherwise(F.get(tree["right"], at))
+            return F.when(feature < 0, at).when(value.isNull(), -1).otherwise(below)
+
+        at = F.aggregate(F.sequence(F.lit(1), tree["steps"]), F.lit(0), step)
+        return F.struct(tree["model_id"].alias("model_id"), F.get(tree["leaf"], at).alias("prediction"))
+
+    scored = []
+    for part in tree_slices(trees, most):
+        constant = F.from_json(F.lit(part), f"array<struct<{TREE_SCHEMA.replace(' ', ':').replace(',:', ',')}>>")
+        scored.append(rows.select(*keep, F.inline(F.transform(constant, leaf))))
+    none = rows.select(*keep, F.lit(None).cast("bigint").alias("model_id"), F.lit(None).cast("double").alias("prediction")).limit(0)
+    return reduce(DataFrame.union, scored) if scored else none

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab import presets as P
@@ -143,10 +143,10 @@ def select_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_exams(spark: SparkSession, root: str) -> DataFrame:
     """A repeatable preview: the 20 current exams with the smallest exam_id."""
-    deliveries = exams(spark, root)
-    first = deliveries.select("exam_id").distinct().orderBy("exam_id").limit(20)
-    chosen = deliveries.join(F.broadcast(first), "exam_id", "left_semi")
-    return current_exams(chosen).select("exam_id", *P.MEASURES).orderBy("exam_id")
+    # Each task passes on its own 20 lowest exams only; a plain distinct would shuffle every exam_id.
+    place = F.dense_rank().over(Window.orderBy("exam_id"))
+    first = exams(spark, root).select("exam_id", "revision", "ingested_at", *P.MEASURES).withColumn("_place", place).filter(F.col("_place") <= 20)
+    return current_exams(first).select("exam_id", *P.MEASURES).orderBy("exam_id")
 
 
 def decode_exam_codes(spark: SparkSession, root: str) -> DataFrame:

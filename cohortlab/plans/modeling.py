@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab import presets as P
@@ -95,26 +95,31 @@ def assemble_features(spark: SparkSession, root: str, out_dir: str | None = None
     below ``out_dir`` (by default a new folder below the work root).
     """
     out_dir = out_dir or fresh_dir(spark, "assemble_features")
-    prepared = prepared_exams(spark, root)
-    T.left_out_count(prepared, P.FEATURES, P.LABEL).write.mode("overwrite").parquet(f"{out_dir}/left_out")
-    prepared.filter("usable").select(
+    counts = Observation("left_out")
+    split_exam_rows(spark, root).observe(counts, *T.left_out_counts(F.col("usable"))).filter("usable").select(
         "exam_id", T.features_array(P.FEATURES).alias("features"), F.col(P.LABEL).alias("label"), "side") \
         .write.mode("overwrite").parquet(f"{out_dir}/features")
+    spark.createDataFrame([counts.get], "n_rows bigint, n_usable bigint, n_left_out bigint") \
+        .write.mode("overwrite").parquet(f"{out_dir}/left_out")
     return spark.read.parquet(f"{out_dir}/features")
 
 
+def split_exam_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Current exams with features, label, split side and a ``usable`` flag."""
+    return S.keyed_split(current(spark, root).select("exam_id", normalise_site("site_code").alias("site"),
+                                                     *P.FEATURES, P.LABEL), "exam_id",
+                         P.SPLIT_SEED, P.TRAIN_PERCENT) \
+        .withColumn("usable", T.usable_filter(P.FEATURES, P.LABEL))
+
+
 def prepared_exams(spark: SparkSession, root: str) -> DataFrame:
-    """Current exams with features, label, split side and a ``usable`` flag, written once.
+    """The rows of ``split_exam_rows``, written once.
 
     Training, scoring, split sizes and the left-out count all read this
     table, so deduplication runs once per job and each later pass scans
     only the columns it needs.
     """
-    rows = S.keyed_split(current(spark, root).select("exam_id", normalise_site("site_code").alias("site"),
-                                                     *P.FEATURES, P.LABEL), "exam_id",
-                         P.SPLIT_SEED, P.TRAIN_PERCENT) \
-        .withColumn("usable", T.usable_filter(P.FEATURES, P.LABEL))
-    return materialize(spark, rows, "prepared_exams")
+    return materialize(spark, split_exam_rows(spark, root), "prepared_exams")
 
 
 @dataclass
@@ -172,8 +177,7 @@ def train_and_evaluate(spark: SparkSession, root: str, out_dir: str) -> dict[str
     prepared = prepared_exams(spark, root)
     usable = F.col("usable")
     counts = prepared.agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(usable).alias("n_usable"),
-        F.count_if(~usable).alias("n_left_out"), F.count_if(usable & (F.col("side") == "train")).alias("n_train"),
+        *T.left_out_counts(usable), F.count_if(usable & (F.col("side") == "train")).alias("n_train"),
         F.count_if(usable & (F.col("side") == "test")).alias("n_test")).first()
     spark.createDataFrame([(counts.n_rows, counts.n_usable, counts.n_left_out)],
                           "n_rows bigint, n_usable bigint, n_left_out bigint") \

@@ -96,7 +96,7 @@ def run_screening_report(spark: SparkSession, root: str, out_dir: str) -> DataFr
 
     # Training and evaluation of the default tree.
     usable = T.usable_rows(curated, P.FEATURES, P.LABEL)
-    report.write("assembly_left_out", T.left_out_count(curated, P.FEATURES, P.LABEL))
+    report.write("assembly_left_out", curated.agg(*T.left_out_counts(T.usable_filter(P.FEATURES, P.LABEL))))
     split = S.keyed_split(usable, "exam_id", P.SPLIT_SEED, P.TRAIN_PERCENT)
     report.write("split_sizes", S.split_sizes(split))
     model = T.fit_tree(split.filter(F.col("side") == "train"), P.FEATURES, P.LABEL, seed=P.SPLIT_SEED,
