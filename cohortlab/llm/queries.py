@@ -12,6 +12,7 @@ from cohortlab.llm.curve_packing import pack_along_curve
 from cohortlab.llm.decontaminate import find_leaks
 from cohortlab.llm.language_id import identify_language, train_language_model
 from cohortlab.llm.line_dedup import remove_similar_lines
+from cohortlab.llm.nearest import nearest_neighbours
 from cohortlab.llm.page_text import extract_main_text
 from cohortlab.llm.passage_dedup import remove_repeated_passages
 from cohortlab.llm.quality_rules import passes, quality_ledger
@@ -87,3 +88,9 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_similar_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line of the corpus."""
     return remove_similar_lines(read_table(spark, root, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    vectors = read_table(spark, root, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
