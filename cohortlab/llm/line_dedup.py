@@ -1,9 +1,10 @@
 """Removal of lines that are near-copies of an earlier line anywhere in a corpus.
 
 Lines are compared by their character shingles. MinHash signatures, cut into bands,
-propose pairs. A bitmap of each line's shingles rules out most pairs that are not similar, and
-none that are; the shingle sets decide on the rest. Of each component of similar lines the first
-occurrence stays, by document and then by line.
+propose groups. Most of their members are near-copies of the group's first. What is left of a group may only look
+alike (forms that differ in a number, say), so there lines meet by their rarest shingles instead. A bitmap of each
+line's shingles rules out most pairs that are not similar, and none that are; the shingle sets
+decide on the rest. Of each component of similar lines the first occurrence stays, by document and then by line.
 """
 
 from __future__ import annotations
@@ -18,14 +19,21 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm.chunks import partitions
 from cohortlab.llm.links import ENTRIES, link_groups, pack_entries
-from cohortlab.llm.text import column_bytes, mix, parts, prefix_sums, runs, span_hashes, spans
+from cohortlab.llm.text import column_bytes, mix, parts, prefix_sums, span_hashes, spans
 from cohortlab.session import materialize
 
 U64 = np.uint64
 SHINGLE = 5
-BANDS, ROWS = 12, 4
+BANDS, ROWS = 16, 6
+# A signature takes the least fingerprint in each of BINS ranges, for each of PASSES ways to deal the shingles out.
+PASSES, BINS = 2, 48
+WEIGHTS = np.random.default_rng(6).integers(1, 2**63, SHINGLE, dtype=U64) | U64(1)
 CELLS = 1024
-MULTIPLIERS = (np.random.default_rng(7).integers(1, 2**31, BANDS * ROWS) * 2 + 1).astype(np.uint32)
+# Groups with more members are not searched pair by pair for those that may be similar: all count as such.
+SMALL_GROUP = 256
+MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, PASSES, dtype=U64) | U64(1)
+NONE = np.uint32(2**32 - 1)
+BORROWED = np.random.default_rng(8).integers(0, BINS, (200, BINS))
 
 
 def lines_of(column) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -48,6 +56,15 @@ def lines_of(column) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return points, visible[low[keep]], visible[high[keep] - 1] + 1, row[keep], number[keep]
 
 
+def fingerprints(points: np.ndarray) -> np.ndarray:
+    """A fingerprint of every ``SHINGLE`` consecutive code points."""
+    codes, count = mix(points.astype(U64) * U64(0x9E3779B97F4A7C15) + U64(1)), len(points) - SHINGLE + 1
+    total = codes[:count].copy()
+    for k in range(1, SHINGLE):
+        total += codes[k:k + count] * WEIGHTS[k]
+    return total
+
+
 def shingles_of(points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of every line's shingles one line after another, and where each line's begin.
 
@@ -55,14 +72,13 @@ def shingles_of(points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tup
     """
     sizes = np.maximum(ends - begins - SHINGLE + 1, 1)
     starts = np.cumsum(sizes) - sizes
-    padded = np.concatenate((points, np.zeros(SHINGLE, points.dtype))).astype(U64)
-    grams = runs(mix(padded * U64(0x9E3779B97F4A7C15) + U64(1)), SHINGLE)
+    grams = fingerprints(np.concatenate((points, np.zeros(SHINGLE, points.dtype))))
     at = np.repeat(begins - starts, sizes) + np.arange(sizes.sum())
     out = grams[at]
     for i in np.flatnonzero(ends - begins < SHINGLE):
-        short = np.zeros(SHINGLE, U64)
+        short = np.zeros(SHINGLE, points.dtype)
         short[:ends[i] - begins[i]] = points[begins[i]:ends[i]]
-        out[starts[i]] = runs(mix(short * U64(0x9E3779B97F4A7C15) + U64(1)), SHINGLE)[0]
+        out[starts[i]] = fingerprints(short)[0]
     return out, starts
 
 
@@ -80,16 +96,34 @@ def line_keys(points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nd
     return span_hashes(prefix_sums(points), begins, ends).view(np.int64)
 
 
+def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For every line the least fingerprint in each bin; an empty bin borrows from another, the same for all lines."""
+    found = np.full((len(starts), PASSES, BINS), NONE)
+    for first, last in spans(np.append(starts, len(shingles)), 1 << 16):
+        stop = starts[last] if last < len(starts) else len(shingles)
+        lines = np.repeat(np.arange(0, (last - first) * PASSES * BINS, PASSES * BINS), np.diff(np.append(starts[first:last], stop)))
+        cells = found[first:last].reshape(-1)
+        for k, multiplier in enumerate(MULTIPLIERS):
+            hashes = mix(shingles[starts[first]:stop] * multiplier)
+            np.minimum.at(cells, lines + k * BINS + ((hashes >> U64(32)) * U64(BINS) >> U64(32)).view(np.int64), hashes.astype(np.uint32))
+    found = found.reshape(-1, BINS)
+    rows, bins = np.nonzero(found == NONE)
+    filled = found.copy()
+    for source in BORROWED:
+        if not len(rows):
+            break
+        filled[rows, bins] = found[rows, source[bins]]
+        empty = filled[rows, bins] == NONE
+        rows, bins = rows[empty], bins[empty]
+    return filled.reshape(len(starts), -1)
+
+
 def band_keys(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For every line one fingerprint for each band of its MinHash signature."""
-    low = (shingles >> U64(32)).astype(np.uint32)
     keys = np.tile(np.arange(1, BANDS + 1, dtype=U64), (len(starts), 1))
-    # Blocks that fit the processor's cache: every one is read once for each multiplier.
-    for first, last in spans(np.append(starts, len(low)), 1 << 15):
-        block, begins = low[starts[first]:starts[last] if last < len(starts) else None], starts[first:last] - starts[first]
-        for k, multiplier in enumerate(MULTIPLIERS):
-            band = keys[first:last, k // ROWS]
-            band[:] = mix(band * U64(0x9E3779B97F4A7C15) + np.minimum.reduceat(block * multiplier, begins))
+    rows = signatures(shingles, starts).reshape(-1, ROWS, BANDS)
+    for k in range(ROWS):
+        keys = mix(keys * U64(0x9E3779B97F4A7C15) + rows[:, k])
     return keys
 
 
@@ -110,24 +144,35 @@ def may_be_similar(bits_a: np.ndarray, size_a: np.ndarray, bits_b: np.ndarray, s
 
 
 def links_between(sets: list[np.ndarray], roots: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of similar sets that join all components (``roots``) in which such pairs exist."""
+    """Pairs of similar sets that join all components (``roots``) in which such pairs exist.
+
+    Similar sets share one of their rarest shingles, so sets that have only common ones together aren't compared.
+    """
     sizes = np.array([len(s) for s in sets])
-    ends = np.cumsum(sizes)
-    starts = ends - sizes
-    names, found = np.unique(np.concatenate(sets), return_inverse=True)
-    roots, has = roots.copy(), np.zeros(len(names), bool)
-    for x in range(len(sets) - 1):
-        if (roots[x + 1:] == roots[x]).all():
+    starts = np.cumsum(sizes) - sizes
+    _, names, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    order = np.lexsort((names, times[names], owner))
+    names, place = names[order], np.arange(len(names)) - starts[owner]
+    rare = np.flatnonzero((place <= sizes[owner] - -(-sizes[owner] * percent // 100)) & (times[names] > 1))
+    rare = rare[np.argsort(names[rare], kind="stable")]
+    holders = np.split(owner[rare], np.flatnonzero(np.diff(names[rare])) + 1)
+    ends, roots, compared, has = starts + sizes, roots.copy(), set(), np.zeros(len(times), bool)
+    for held in holders:
+        if (roots[held] == roots[held[:1]]).all():
             continue
-        own = found[starts[x]:ends[x]]
-        has[own] = True
-        shared = np.add.reduceat(has[found[ends[x]:]], starts[x + 1:] - ends[x], dtype=np.int64)
-        has[own] = False
-        near = 100 * shared >= percent * (sizes[x] + sizes[x + 1:] - shared)
-        for y in np.flatnonzero(near) + x + 1:
-            if roots[y] != roots[x]:
-                yield x, int(y)
-                roots[roots == roots[y]] = roots[x]
+        for k, x in enumerate(held[:-1].tolist()):
+            others = held[k + 1:]
+            others = [y for y in others[roots[others] != roots[x]].tolist() if (x, y) not in compared]
+            own = names[starts[x]:ends[x]]
+            has[own] = True
+            for y in others:
+                compared.add((x, y))
+                shared = int(np.count_nonzero(has[names[starts[y]:ends[y]]]))
+                if roots[x] != roots[y] and 100 * shared >= percent * (sizes[x] + sizes[y] - shared):
+                    yield x, y
+                    roots[roots == roots[y]] = roots[x]
+            has[own] = False
 
 
 def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80,
@@ -146,7 +191,7 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     buckets = partitions(spark)
 
     def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches, 1, 1 << 20):
+        for batch in parts(batches, 1, 1 << 18):
             points, begins, ends, rows, numbers = lines_of(batch.column(1))
             if len(begins):
                 yield pa.RecordBatch.from_arrays(
@@ -159,10 +204,9 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         def entries():
             nodes, first = np.unique(np.concatenate([n for n, _ in held]), return_index=True)
             keys = np.concatenate([k for _, k in held])[first]
-            none = np.zeros(keys.size, np.int32)
-            return pack_entries(keys.reshape(-1), np.repeat(nodes, BANDS), none, none, buckets)
+            return pack_entries(keys.reshape(-1), np.repeat(nodes, BANDS), None, None, buckets)
 
-        for batch in parts(batches, 1, 1 << 20):
+        for batch in parts(batches, 1, 1 << 18):
             points, begins, ends, _, _ = lines_of(batch.column(1))
             if not len(begins):
                 continue
@@ -182,7 +226,7 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     contents = []
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches, 0, 1 << 20):
+        for batch in parts(batches, 0, 1 << 18):
             nodes, lines = [], []
             for text, wanted in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 own = text.split("\n")
@@ -233,19 +277,16 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         schema = "a bigint, b bigint"
         return joined(joined(pairs, "bits", "size").mapInArrow(bounded, schema), "content").mapInArrow(compare, schema)
 
-    def by_key(table: pa.Table) -> tuple[pa.Table, np.ndarray]:
-        """The rows in order of their keys, and where each key begins, with the end."""
-        table = table.sort_by([("key", "ascending"), ("node", "ascending")])
-        key = table["key"].to_numpy()
-        return table, np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
-
     def open_members(table: pa.Table) -> pa.Table:
         """Members that may be similar to one of another component in their group."""
-        table, borders = by_key(table)
-        root, size = table["root"].to_numpy(), table["size"].to_numpy()
+        table = table.sort_by([("key", "ascending"), ("node", "ascending")])
+        key, root, size = table["key"].to_numpy(), table["root"].to_numpy(), table["size"].to_numpy()
+        borders = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
+        members = np.diff(borders)
         bits = column_bytes(table["bits"])[0].view(U64).reshape(-1, CELLS // 64)
-        left = np.repeat(borders[1:], np.diff(borders)) - np.arange(len(root))
-        keep, x, step = np.zeros(len(root), bool), np.arange(len(root)), 1
+        left = np.repeat(borders[1:], members) - np.arange(len(root))
+        keep, step = np.repeat(members > SMALL_GROUP, members), 1
+        x = np.flatnonzero(~keep)
         while len(x := x[left[x] > step]):
             for part in np.array_split(x, len(x) // 100_000 + 1):
                 part = part[root[part] != root[part + step]]
@@ -255,8 +296,9 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         return table.select(["key", "node", "root"]).filter(pa.array(keep))
 
     def link_members(table: pa.Table) -> pa.Table:
-        table, borders = by_key(table)
-        node, root, links = table["node"].to_numpy(), table["root"].to_numpy(), []
+        table = table.sort_by([("key", "ascending"), ("node", "ascending")])
+        key, node, root, links = table["key"].to_numpy(), table["node"].to_numpy(), table["root"].to_numpy(), []
+        borders = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
         for first, last in zip(borders[:-1], borders[1:]):
             lines = table["content"].slice(first, last - first).to_pylist()
             sets = shingle_sets(set(lines))

@@ -27,14 +27,14 @@ KINDS = (np.uint64, np.int64, np.int32, np.int32)
 Filter = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def pack_entries(keys: np.ndarray, nodes: np.ndarray, ranks: np.ndarray, sizes: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """One row for each bucket that ``keys`` fall in."""
+def pack_entries(keys: np.ndarray, nodes: np.ndarray, ranks: np.ndarray | None, sizes: np.ndarray | None, buckets: int) -> pa.RecordBatch:
+    """One row for each bucket that ``keys`` fall in; ranks and sizes that aren't given count as 0."""
     order = np.argsort(keys)
-    columns = [c[order].astype(kind) for c, kind in zip((keys, nodes, ranks, sizes), KINDS)]
+    columns = [None if c is None else c[order].astype(kind) for c, kind in zip((keys, nodes, ranks, sizes), KINDS)]
     edges = np.searchsorted(bucket_of(columns[0], buckets), np.arange(buckets + 1))
     used = np.flatnonzero(np.diff(edges))
     return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int32()), *(pa.array([c[edges[b]:edges[b + 1]].tobytes() for b in used], pa.binary()) for c in columns)],
+        [pa.array(used, pa.int32()), *(pa.array([None if c is None else c[edges[b]:edges[b + 1]].tobytes() for b in used], pa.binary()) for c in columns)],
         ["bucket", "keys", "nodes", "ranks", "sizes"])
 
 
@@ -46,6 +46,7 @@ def groups_of(entries: DataFrame, may_link: Filter) -> DataFrame:
     """
     def gather(table: pa.Table) -> pa.Table:
         key, node, rank, size = (np.concatenate(arrays(table[n], kind)) for n, kind in zip(("keys", "nodes", "ranks", "sizes"), KINDS))
+        rank, size = (c if len(c) else np.zeros(len(key), np.int32) for c in (rank, size))
         order = np.lexsort((node, rank, key))
         key, node, rank, size = key[order], node[order], rank[order], size[order]
         new = np.concatenate(([True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])))

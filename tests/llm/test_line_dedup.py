@@ -65,3 +65,11 @@ def test_lines_of_the_documents(spark, small):
            for r in remove_similar_lines(spark.read.parquet(f"{small}/documents.parquet")).collect()}
     assert {i: g[1] for i, g in got.items()} == {i: e[1] for i, e in expected.items()}
     assert sum(got[i] != expected[i] for i in texts) <= 2
+
+
+def test_lines_that_only_begin_alike_stay(table):
+    """Made-up notices with one beginning and a reference of their own; one of them is there twice, with a letter changed."""
+    draw = random.Random(4)
+    lines = ["Your request was received. Quote this: " + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=16)) for _ in range(700)]
+    docs = table([*enumerate(lines), (900, lines[5].replace("Your", "Youd"))])
+    assert {r.doc_id: r.n_removed for r in remove_similar_lines(docs).collect() if r.n_removed} == {900: 1}
