@@ -117,3 +117,41 @@ def threshold_sweep(df: DataFrame, score: str, label: str, group: str,
         group, "threshold", "tp", "fp", "fn",
         safe_ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
         safe_ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"))
+
+
+INTERVALS = "{group} bigint, metric string, n bigint, value double, lo double, hi double"
+
+
+def metric_intervals(df: DataFrame, label: str, prediction: str, group: str, unit: str, seed: int = 42, resamples: int = 4000) -> DataFrame:
+    """Accuracy, precision and recall per group with 95% bootstrap intervals over whole ``unit``s (patients, say).
+
+    Units with equal confusion counts are interchangeable, so they are counted first. A resample then draws how
+    often each kind of unit occurs, which is as exact as drawing the units and costs the same for any number
+    of them. Only the kinds of one group, a small table, meet in one task. The seed alone decides the draws.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    cells = ["tp", "fp", "tn", "fn"]
+    per_unit = df.groupBy(group, unit).agg(*confusion_exprs(label, prediction))
+    kinds = per_unit.groupBy(group, *cells).agg(F.count(F.lit(1)).alias("units"))
+
+    def draw(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in cells])
+        units, counts = table["units"].to_numpy(), np.stack([table[c].to_numpy() for c in cells])
+        name = table[group][0].as_py()
+        rng = np.random.default_rng([seed, name % 2**63])
+        whole = counts @ units
+        drawn = np.concatenate([rng.multinomial(units.sum(), units / units.sum(), 100) @ counts.T for _ in range(-(-resamples // 100))]).T
+        rows = []
+        for metric, hit, of in (("accuracy", [0, 2], [0, 1, 2, 3]), ("precision", [0], [0, 1]), ("recall", [0], [0, 3])):
+            n, all_n = int(whole[of].sum()), drawn[of].sum(0)
+            if n:
+                shares = drawn[hit].sum(0)[all_n > 0] / all_n[all_n > 0]
+                low, high = np.quantile(shares, [0.025, 0.975])
+                rows.append((name, metric, n, whole[hit].sum() / n, low, high))
+        names = [group, "metric", "n", "value", "lo", "hi"]
+        kinds = [pa.int64(), pa.string(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
+        return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], names)
+
+    return kinds.groupBy(group).applyInArrow(draw, INTERVALS.format(group=group))
