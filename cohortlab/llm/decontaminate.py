@@ -3,7 +3,8 @@
 An item may differ from the text by a number of character edits, its error
 budget. Cut into one piece more than the budget, at least one piece of it must
 occur unchanged. So all pieces are searched at once, and only places around a
-hit are compared with the whole item, by Myers' bit-parallel edit distance.
+hit are compared with the whole item, by Myers' bit-parallel edit distance. An item too short
+for edits must occur as it is, from one word border to another.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from cohortlab.session import fresh_dir
 
 WORDS = re.compile(r"\w+")
+# Letters of scripts written without spaces (Thai to Khmer, kana, Han): a word may begin or end at any of them.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
 
 
 def normal_form(text: str | None) -> str:
@@ -36,6 +39,12 @@ def keeps_part(original: str, begin: int, end: int, text: str | None) -> bool:
     return False
 
 
+def is_border(text: str, at: int) -> bool:
+    """May a word begin or end between the characters before and after ``at``?"""
+    around = text[max(at - 1, 0):at + 1]
+    return at in (0, len(text)) or " " in around or UNSPACED.search(around) is not None
+
+
 class Pattern:
     """One item, ready for comparison."""
 
@@ -70,7 +79,7 @@ class ItemSearch:
         self.items = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            budget = len(text) // chars_per_error
+            budget = len(text) // chars_per_error if len(text) >= 2 * chars_per_error else 0
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[a:b], []).append((len(self.items), a))
@@ -91,6 +100,10 @@ class ItemSearch:
                 if (item, at // (budget + 1)) in tried or best.get(item, (1,))[0] == 0:
                     continue
                 tried.add((item, at // (budget + 1)))
+                if not budget:
+                    if is_border(text, at) and is_border(text, at + size):
+                        best[item] = 0, at, at + size
+                    continue
                 low = max(0, at - 2 * budget)
                 distance, stop = pattern.closest(text[low:at + pattern.size + 2 * budget])
                 if distance <= budget and distance < best.get(item, (budget + 1,))[0]:
@@ -115,14 +128,13 @@ def slices(items: DataFrame, most_chars: int) -> Iterator[list[Row]]:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text", chars_per_error: int = 16,
-               least_chars: int = 32, slice_chars: int = 4_000_000) -> DataFrame:
+               slice_chars: int = 4_000_000) -> DataFrame:
     """Every (document, item) pair where the document holds the item within its error budget.
 
     Columns: doc_id, item_id, distance (character edits), begin_word and end_word
     (the passage, counted in words of letters and digits). Letter case, punctuation
-    and spacing don't count. The budget is one edit for ``chars_per_error`` characters.
-    Items under ``least_chars`` characters, null ones included, are common
-    phrases rather than test items and match nothing. Items are broadcast in slices of
+    and spacing don't count. The budget is one edit for ``chars_per_error`` characters, and none for items of
+    fewer than twice as many. Items without a word, null ones included, match nothing. Items are broadcast in slices of
     ``slice_chars``; each slice takes one pass over the documents. Documents
     without a match, and null texts, have no row; repeated rows have one each.
     """
@@ -132,7 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     item_type = to_arrow_type(benchmark.schema[item_id].dataType)
     plain = F.udf(normal_form)
     items = benchmark.select(F.col(item_id).alias("item"), plain(item_text).alias("words")).where(
-        F.length("words") >= least_chars)
+        "words <> ''")
     path = fresh_dir(spark, "leaks")
     spark.createDataFrame([], schema).write.parquet(path)
 

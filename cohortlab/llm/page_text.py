@@ -1,7 +1,7 @@
 """Main text of web pages: markup says what it can, the nearest page of the same host settles the rest.
 
 Text inside an article is kept and text inside menus, adverts and the like is
-dropped by its markup. Lines that no markup places are compared with the page whose
+dropped by its markup; a name alone never drops an article. Lines that no markup places are compared with the page whose
 URL path is nearest on the same host: what both pages show in the same order,
 found as their longest common subsequence, is furniture of the site and goes.
 """
@@ -31,25 +31,34 @@ FURNITURE = {"head", "title", "nav", "menu", "header", "footer", "aside", "form"
 CONTAINERS = ARTICLE | FURNITURE | {"div", "section", "ul", "ol", "dl", "table", "figure", "fieldset", "details"}
 BLOCKS = CONTAINERS | {"html", "body", "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td", "th", "caption",
                        "pre", "blockquote", "address", "hr", "figcaption", "summary", "option"}
-# Words in a class, id or role that mark site furniture.
+# Words that mark site furniture where a class, id or role is made of them, and words that may stand beside them.
 FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsored", "promo", "banner", "cookie", "cookies",
                    "consent", "notice", "alert", "popup", "modal", "newsletter", "subscribe", "signup", "sidebar", "menu",
-                   "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "header", "footer", "comment", "comments",
-                   "share", "social", "related", "login", "search", "complementary", "contentinfo"}
+                   "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "header", "footer", "share", "social",
+                   "related", "login", "search", "complementary", "contentinfo"}
+COMMENT_NAMES = {"comment", "comments"}
+NEUTRAL = {"site", "page", "main", "global", "top", "bottom", "left", "right", "box", "bar", "block", "wrapper", "container", "widget",
+           "area", "list", "links", "buttons", "section", "slot", "posts", "articles", "stories", "user", "reader"}
 
-KEPT, OPEN, DROPPED = 0, 1, 2
+# NAMED is dropped because of a name alone, so an article in it still counts.
+KEPT, OPEN, DROPPED, NAMED = 0, 1, 2, 3
 
 
 def place_of(name: str, more: str, around: int) -> int:
     """Where the text of an element belongs, given where the element itself lies."""
-    names = " ".join("".join(found) for found in NAMES.findall(more)).lower() if "=" in more else ""
-    if around == DROPPED or name in FURNITURE or names and not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", names)):
+    if around == DROPPED or name in FURNITURE:
         return DROPPED
-    return KEPT if name in ARTICLE else around
+    names = " ".join("".join(found) for found in NAMES.findall(more)).lower().split() if "=" in more else []
+    names = [set(re.split(r"[^a-z0-9]+", value)) - NEUTRAL - {""} for value in names]
+    if any(words and words <= COMMENT_NAMES for words in names):
+        return DROPPED
+    if name in ARTICLE:
+        return KEPT
+    return NAMED if any(words and words <= FURNITURE_NAMES | COMMENT_NAMES for words in names) else around
 
 
 def page_lines(html: str | None) -> list[tuple[int, str]]:
-    """The text blocks of a page in order, each with its place: KEPT, OPEN or DROPPED."""
+    """The text blocks of a page in order, each with its place: KEPT, OPEN, DROPPED or NAMED."""
     lines, held, inside, place, at = [], [], [], OPEN, 0
 
     def end_block() -> None:
@@ -112,7 +121,7 @@ def main_text(lines: list[tuple[int, str]], nearest: list[tuple[int, str]]) -> s
     unplaced = [i for i, (place, _) in enumerate(lines) if place == OPEN]
     shared = shared_lines([lines[i][1] for i in unplaced], [line for place, line in nearest if place == OPEN])
     gone = {unplaced[i] for i in shared}
-    return "\n".join(line for i, (place, line) in enumerate(lines) if place != DROPPED and i not in gone)
+    return "\n".join(line for i, (place, line) in enumerate(lines) if place in (KEPT, OPEN) and i not in gone)
 
 
 def extract_main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -31,7 +31,7 @@ def test_every_copy_within_the_budget_is_found(spark, table):
     draw = random.Random(8)
     word = lambda: "".join(draw.choices("abcdefgh", k=draw.randint(2, 9)))
     items = [(i, " ".join(word() for _ in range(40))) for i in range(12)] + [(90, None), (91, "short one"), (92, "")]
-    docs, expected = [(1000, None), (1001, ""), (1002, "short one")], {}
+    docs, expected = [(1000, None), (1001, ""), (1002, "A short one.")], {(1002, 91): 0}
     for n in range(60):
         item, text = items[n % 12]
         chars = list(text.upper() if n % 3 else text)
@@ -60,3 +60,11 @@ def test_leaks_in_the_documents(spark, medium):
     whole = {(d.doc_id, i) for d in read("documents") for i, t in items if len(t) >= 32 and t in normal_form(d.text)}
     found = {(r.doc_id, r.item_id) for r in queries.benchmark_leaks(spark, medium).collect()}
     assert whole and whole <= found
+
+
+def test_short_items_match_on_word_borders(spark, table):
+    items = [(1, "Is it art?"), (2, "\u4eca\u5929\u5929\u6c14\u5f88\u597d"), (3, "?!"), (4, "Which planet is largest?")]
+    docs = [(10, "She asked: is it art? Nobody knew."), (11, "This is it, artists said."), (12, "\u4ed6\u8bf4\u4eca\u5929\u5929\u6c14\u5f88\u597d\u3002"), (13, "?!"),
+            (14, "Which planet is largest, do you think?"), (15, "Which planets is largest")]
+    got = find_leaks(table(docs), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(10, 1), (12, 2), (14, 4)]

@@ -38,6 +38,14 @@ def test_markup_places_text():
     assert page_lines(None) == page_lines("") == page_lines("<p") == []
 
 
+def test_names_do_not_drop_articles():
+    texts = lambda page: [t for p, t in page_lines(page) if p == 0]
+    assert texts('<main class="content has-sidebar"><p>kept</p><div class="main-sidebar">gone</div></main>') == ["kept"]
+    assert texts('<div id="search-results-page"><article>kept</article></div>') == ["kept"]
+    assert texts('<div class="search box">find<article>kept</article></div>') == ["kept"]
+    assert texts('<article>kept<div id="comments"><article class="comment">nice!</article></div></article>') == ["kept"]
+
+
 def test_nearest_page_settles_lines_without_markup(spark):
     body = lambda text: f"<div>My site</div><div>{text}</div><div>All rights reserved</div>"
     rows = [(1, "http://a.org/x/1", body("first")), (2, "http://a.org/x/2?q", body("second")), (3, "http://b.org/x/1", body("alone")),
