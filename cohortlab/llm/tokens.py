@@ -29,7 +29,7 @@ def load_tokenizer(path: str):
 class KnownPieces:
     """Ids of text pieces seen by this Python worker; forgotten when there are too many."""
 
-    def __init__(self, path: str, most: int = 600_000):
+    def __init__(self, path: str, most: int = 300_000):
         self.tokenizer, self.most = load_tokenizer(path), most
         self.forget()
 
@@ -44,7 +44,9 @@ class KnownPieces:
         index = self.index
         new = [p for p in pieces if p not in index]
         if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            # In small lists: what the tokenizer returns for a piece takes far more memory than its ids.
+            coded = [e.ids for k in range(0, len(new), 10_000)
+                     for e in self.tokenizer.encode_batch_fast(new[k:k + 10_000], add_special_tokens=False)]
             have = len(index)
             ends = self.ends[have] + np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))
             self.ends = grown(self.ends, have + len(new) + 1)
