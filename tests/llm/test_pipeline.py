@@ -41,6 +41,15 @@ def test_each_stage_decides_and_the_rest_stays(spark):
     assert {r.doc_id for r in corpus_pipeline.run(spark, root).collect()} == kept
 
 
+def test_line_dedup_keeps_columns_with_clashing_names(spark):
+    line = "one long enough line that two documents of this test share"
+    rows = spark.createDataFrame([(7, 1, f"{line}\nown words", 3, "a", 0, 70), (8, 2, f"{line}\nother words", 4, "b", 1, 70)],
+                                 "n_removed int, doc_id bigint, text string, n_lines int, others string, gone int, n_chars int")
+    got = corpus_pipeline.drop_similar_lines(spark, rows, "")
+    assert got.columns == rows.columns
+    assert sorted(map(tuple, got.collect())) == [(7, 1, f"{line}\nown words", 3, "a", 0, 70), (8, 2, "other words", 4, "b", 1, 11)]
+
+
 def test_rest_of_a_benchmark_item_is_found(spark):
     """Line dedup takes one line of the item from the second document; the other still gives it away."""
     draw = random.Random(21)
