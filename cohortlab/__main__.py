@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import argparse
 
-from cohortlab.plans import (charts, clinical, csv_jobs, deployed, exploration, extracts, modeling, pipeline, profiling,
-                             statistics, validation)
+from cohortlab.plans import (charts, clinical, csv_jobs, deployed, exploration, extracts, modeling, outlook, pipeline,
+                             profiling, statistics, validation)
 from cohortlab.session import build_session
 from cohortlab.streaming.jobs import STREAM_JOBS, run_stream_job
 
-MODULES = [exploration, charts, profiling, clinical, modeling, deployed, extracts, statistics, csv_jobs, validation]
+MODULES = [exploration, charts, profiling, clinical, modeling, deployed, extracts, statistics, csv_jobs, validation, outlook]
 
 
 def find_job(name: str):
@@ -37,7 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--root", required=True)
     run.add_argument("--out", required=True)
     stream = sub.add_parser("stream", help="consume all that has arrived for one stream job, then stop")
-    stream.add_argument("job", choices=sorted(STREAM_JOBS))
+    stream.add_argument("job", type=lambda name: name.removeprefix("stream_"), choices=sorted(STREAM_JOBS),
+                        help="with or without stream_ before it")
     stream.add_argument("--source", required=True, help="folder or pattern where Parquet files land")
     stream.add_argument("--tables", required=True, help="folder of the job's result tables")
     stream.add_argument("--checkpoint", required=True, help="folder of the job's progress")

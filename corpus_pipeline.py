@@ -29,22 +29,31 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without near-copies of earlier lines; one that consisted of such lines only goes."""
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    cut = remove_similar_lines(docs, carry=others).where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x00-\x20\xA0]"))
-    if "n_chars" in others:
+    # The other columns travel as one, so that none can clash with those of the line removal.
+    others = F.struct(F.lit(0).alias("_"), *[name for name in docs.columns if name not in ("doc_id", "text")])
+    cut = remove_similar_lines(docs.select("doc_id", "text", others.alias("others")), carry=["others"]).where(
+        (F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x00-\x20\xA0]"))
+    columns = {name: F.col(name) if name in ("doc_id", "text") else F.col("others")[name] for name in docs.columns}
+    if "n_chars" in columns:
         length = F.when(F.col("n_removed") > 0, F.length("text").cast(docs.schema["n_chars"].dataType))
-        cut = cut.withColumn("n_chars", F.coalesce(length, "n_chars"))
-    return cut.select(docs.columns)
+        columns["n_chars"] = F.coalesce(length, columns["n_chars"])
+    return cut.select(*[value.alias(name) for name, value in columns.items()])
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each component of near-duplicates the document with the smallest id."""
+    """Of each component of near-duplicates the document with the smallest id.
+
+    Rows that repeat that id all stay, and so do rows without one.
+    """
     copies = link_documents(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no item of the benchmark, nor what is left of one after lines were removed."""
+    """Documents that hold no item of the benchmark, nor what is left of one after lines were removed.
+
+    All rows of a doc_id share its fate; rows without one stay.
+    """
     benchmark, originals = read_table(spark, root, "benchmark"), read_table(spark, root, "documents")
     whole = find_leaks(docs, benchmark).select("doc_id")
     passages = bounded_broadcast(find_leaks(originals, benchmark).select("doc_id", "begin_word", "end_word").distinct())
