@@ -55,7 +55,7 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, path: str) -> D
     """Merge exam deliveries into the curated table at ``path`` and return the table.
 
     The merged table is written beside the one it replaces, as the next ``merge``
-    partition, so readers never see half of it. Older revisions change nothing, nor do deliveries merged before.
+    partition, so readers never see half of it; ``curated_table`` reads the newest. Older revisions change nothing, nor do deliveries merged before.
     """
     last = -1
     try:
@@ -71,6 +71,12 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, path: str) -> D
     return spark.read.parquet(merged)
 
 
+def curated_table(spark: SparkSession, path: str) -> DataFrame:
+    """The curated table at ``path`` as its newest merge left it."""
+    merges = spark.read.parquet(path)
+    return merges.filter(F.col("merge") == merges.agg(F.max("merge")).first()[0]).drop("merge")
+
+
 def dedupe_exact(df: DataFrame, count_col: str = "n_copies") -> DataFrame:
     """Every distinct row once with the number of its copies (nulls equal nulls, text exact)."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))

@@ -89,6 +89,7 @@ def test_merging_in_any_order_gives_one_table(spark, small):
             table = C.merge_deliveries(spark, batches[i], path)
         assert sorted((r.exam_id, r.revision, r.chol) for r in table.collect()) == [(1, 2, 210), (2, 1, None)]
         assert table.columns == C.curate(exams).columns
+        assert sorted(map(tuple, C.curated_table(spark, path).collect())) == sorted(map(tuple, table.collect()))
 
 
 def test_ingest_again_adds_nothing(spark, small):
