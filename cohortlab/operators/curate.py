@@ -10,7 +10,7 @@ the deliveries, and re-applying a batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -51,28 +51,29 @@ def curate(exams: DataFrame) -> DataFrame:
     return out.select(*ordered)
 
 
-def merge_deliveries(spark: SparkSession, deliveries: DataFrame, path: str) -> DataFrame:
-    """Merge exam deliveries into the curated table at ``path`` and return the table.
+def merge_deliveries(spark: SparkSession, deliveries: DataFrame, path: str, build: Callable[[DataFrame], DataFrame] = curate,
+                     unbuild: Callable[[DataFrame], DataFrame] = lambda table: table.drop("site_norm")) -> DataFrame:
+    """Merge exam deliveries into the table at ``path``, by default the curated one, and return the table.
 
+    ``build`` makes the table from deliveries, and ``unbuild`` gives back those that a table still needs.
     The merged table is written beside the one it replaces, as the next ``merge``
     partition, so readers never see half of it; ``curated_table`` reads the newest. Older revisions change nothing, nor do deliveries merged before.
     """
-    last = -1
+    last = None
     try:
         held = spark.read.parquet(path)
         last = held.agg(F.max("merge")).first()[0]
     except AnalysisException:
         pass
-    if last >= 0:
-        held = held.filter(F.col("merge") == last).drop("merge", "site_norm")
-        deliveries = held.unionByName(deliveries)
-    merged = f"{path}/merge={last + 1}"
-    curate(deliveries).write.mode("overwrite").parquet(merged)
+    if last is not None:
+        deliveries = unbuild(held.filter(F.col("merge") == last).drop("merge")).unionByName(deliveries)
+    merged = f"{path}/merge={0 if last is None else last + 1}"
+    build(deliveries).write.mode("overwrite").parquet(merged)
     return spark.read.parquet(merged)
 
 
 def curated_table(spark: SparkSession, path: str) -> DataFrame:
-    """The curated table at ``path`` as its newest merge left it."""
+    """The merged table at ``path`` as its newest merge left it."""
     merges = spark.read.parquet(path)
     return merges.filter(F.col("merge") == merges.agg(F.max("merge")).first()[0]).drop("merge")
 

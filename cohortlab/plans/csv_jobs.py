@@ -17,7 +17,8 @@ from cohortlab.operators import metrics as M
 from cohortlab.operators import model as T
 from cohortlab.operators import profile as R
 from cohortlab.operators import split as S
-from cohortlab.plans.common import current
+from cohortlab.operators.gaps import fill_gaps
+from cohortlab.plans.common import CURRENT_EXAMS_SQL, current
 from cohortlab.plans.extracts import DECIMAL_COLUMNS, classified_lines, write_ingest
 from cohortlab.session import fresh_dir, materialize
 from cohortlab.sources.extracts import classify_lines, read_csv_lines
@@ -25,6 +26,20 @@ from cohortlab.sources.extracts import classify_lines, read_csv_lines
 CODEBOOKS = {"sex": P.SEX_FEMALE_FIRST, "cp": P.CHEST_PAIN, "fbs": P.FASTING_SUGAR, "restecg": P.RESTING_ECG,
              "exang": P.EXERCISE_ANGINA, "slope": P.ST_SLOPE}
 
+_PRESENT = {c: f"nullif({c}, 0)" if c in P.ZERO_IS_MISSING else c for c in P.FEATURES}
+
+# The completed exams of score_incomplete_exams, without the tree's prediction.
+COMPLETED_EXAMS_SQL = f"""WITH {CURRENT_EXAMS_SQL},
+m AS (SELECT {", ".join(f"quantile_disc({v}, 0.5) AS m_{c}" for c, v in _PRESENT.items())} FROM current_exams),
+e AS (
+  SELECT *, {", ".join(f"arg_max({c}, (exam_ts, exam_id)) FILTER ({v} IS NOT NULL) OVER earlier AS c_{c}" for c, v in _PRESENT.items())}
+  FROM current_exams
+  WINDOW earlier AS (PARTITION BY patient_id ORDER BY epoch_us(exam_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT exam_id, {", ".join(f"coalesce({v}, c_{c}, m_{c}) AS {c}" for c, v in _PRESENT.items())},
+       {" + ".join(f"({v} IS NULL AND c_{c} IS NOT NULL)::INTEGER" for c, v in _PRESENT.items())} AS n_carried,
+       {" + ".join(f"({v} IS NULL AND c_{c} IS NULL)::INTEGER" for c, v in _PRESENT.items())} AS n_median
+FROM e, m"""
+
 
 def load_extracts(spark: SparkSession, root: str, csv_folder: str | None, out_dir: str) -> DataFrame:
     """Write typed rows and the quarantine of rejected lines below ``out_dir``; returns the typed rows.
@@ -81,6 +96,15 @@ def train_on_csv_extracts(spark: SparkSession, root: str, csv_folder: str | None
     return spark.read.parquet(f"{out_dir}/metrics")
 
 
+def _saved_model(spark: SparkSession, root: str, model_path: str | None):
+    """The tree saved at ``model_path``; without a path one is first trained on the landed CSV files and saved."""
+    if model_path is None:
+        trained = fresh_dir(spark, "train_csv")
+        train_on_csv_extracts(spark, root, out_dir=trained)
+        model_path = f"{trained}/model"
+    return T.load_model(model_path)
+
+
 def score_with_saved_model(spark: SparkSession, root: str, model_path: str | None = None,
                            out_path: str | None = None) -> DataFrame:
     """Score every current exam with a saved tree and write the scores; null where a feature is missing.
@@ -88,11 +112,7 @@ def score_with_saved_model(spark: SparkSession, root: str, model_path: str | Non
     Without ``model_path`` a model is first trained on the landed CSV files and
     then loaded from where that run saved it.
     """
-    if model_path is None:
-        trained = fresh_dir(spark, "train_csv")
-        train_on_csv_extracts(spark, root, out_dir=trained)
-        model_path = f"{trained}/model"
-    model = T.load_model(model_path)
+    model = _saved_model(spark, root, model_path)
     exams = current(spark, root).select("exam_id", *P.FEATURES)
     complete = T.usable_filter(P.FEATURES, None)
     filled = exams.withColumn("complete", complete).na.fill(0, P.FEATURES)
@@ -102,3 +122,21 @@ def score_with_saved_model(spark: SparkSession, root: str, model_path: str | Non
     out_path = out_path or fresh_dir(spark, "saved_model_scores")
     scores.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def score_incomplete_exams(spark: SparkSession, root: str, model_path: str | None = None,
+                           out_path: str | None = None) -> DataFrame:
+    """Score every current exam with a saved tree, gaps filled from the patient's earlier exams or with the median.
+
+    Writes the completed exams with their scores. A model is trained first if none is given, as for ``score_with_saved_model``.
+    """
+    model = _saved_model(spark, root, model_path)
+    exams = materialize(spark, current(spark, root).select("exam_id", "patient_id", "exam_ts", *P.FEATURES), "exams")
+    completed = fill_gaps(exams, P.FEATURES, P.ZERO_IS_MISSING, "patient_id", "exam_id", "exam_ts")
+    # A feature that no exam has is still null here; the tree then gets 0 for it.
+    inputs = completed.select("exam_id", F.struct(*P.FEATURES, "n_carried", "n_median").alias("completed"),
+                              *[F.coalesce(c, F.lit(0)).alias(c) for c in P.FEATURES])
+    out_path = out_path or fresh_dir(spark, "completed_exam_scores")
+    T.score(model, inputs, P.FEATURES).select("exam_id", "completed.*", (F.col("prob_pos") > 0.5).cast("double").alias("prediction")) \
+        .write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)

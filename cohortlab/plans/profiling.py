@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlab import presets as P
 from cohortlab.operators import curate as C
+from cohortlab.operators import history as H
 from cohortlab.operators import profile as R
 from cohortlab.plans.common import CURRENT_EXAMS_SQL, current, exams, site_norm_sql
 from cohortlab.session import fresh_dir
@@ -65,6 +66,14 @@ EXAM_VERSION_REPORT_SQL = (
     f"count(DISTINCT row({', '.join(_VERSION_COMPARED)})) > 1 AS changed "
     "FROM exams GROUP BY exam_id HAVING count(*) >= 2")
 
+_VALUES = ", ".join(c for c in P.EXAM_COLUMNS if c not in ("exam_id", "ingested_at", "revision"))
+EXAM_HISTORY_SQL = f"""WITH v AS (
+  SELECT *, max(revision) OVER (PARTITION BY exam_id ORDER BY ingested_at) AS highest,
+         row_number() OVER (PARTITION BY exam_id, revision, ingested_at) AS copy
+  FROM exams)
+SELECT exam_id, ingested_at AS valid_from, lead(ingested_at) OVER (PARTITION BY exam_id ORDER BY ingested_at) AS valid_to,
+       revision, {_VALUES}
+FROM v WHERE copy = 1 AND revision = highest"""
 
 CSV_ROUND_TRIP_SQL = f"WITH {CURRENT_EXAMS_SQL}\nSELECT exam_id, {', '.join(P.MEASURES)} FROM current_exams"
 
@@ -129,6 +138,14 @@ def curate_exams(spark: SparkSession, root: str, table: str | None = None) -> Da
     return C.merge_deliveries(spark, exams(spark, root), table or fresh_dir(spark, "curated_exams"))
 
 
+def exam_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge all deliveries into the exam history at ``table`` and return it: each version with its period as the current one.
+
+    ``operators.history.versions_at`` gives the exams as a past report saw them. By default the table is a new one below the work root.
+    """
+    return C.merge_deliveries(spark, exams(spark, root), table or fresh_dir(spark, "exam_history"), H.version_history, H.deliveries_of)
+
+
 def dedupe_exact_rows(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct delivered row once, with its number of copies."""
     out = C.dedupe_exact(exams(spark, root))

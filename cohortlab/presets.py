@@ -18,6 +18,9 @@ EXAM_COLUMNS = ["exam_id", "patient_id", "site_code", "exam_ts", "ingested_at",
 # Coded columns explored one by one, and the outcome label.
 CODED = ["sex", "cp", "fbs", "restecg", "exang", "slope", "ca", "thal"]
 
+# Measures where a 0 stands for a missing value.
+ZERO_IS_MISSING = ["trestbps", "chol"]
+
 # Codebooks: explicit code -> label branches, then the catch-all label for every
 # other code and for null. Labels are exact strings.
 SEX_MALE_FIRST = ({1: "Male"}, "Female")
