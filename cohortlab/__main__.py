@@ -43,13 +43,14 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--tables", required=True, help="folder of the job's result tables")
     stream.add_argument("--checkpoint", required=True, help="folder of the job's progress")
     stream.add_argument("--trees", help="stored tree nodes, for score_exams")
+    stream.add_argument("--sites", help="table of clinics, for silent_sites")
     args = parser.parse_args(argv)
 
     spark = build_session()
     if args.command == "report":
         pipeline.run_screening_report(spark, args.root, args.out).show(100, truncate=False)
     elif args.command == "stream":
-        rows = run_stream_job(spark, args.job, args.source, args.tables, args.checkpoint, args.trees)
+        rows = run_stream_job(spark, args.job, args.source, args.tables, args.checkpoint, args.trees, args.sites)
         print(f"{args.job}: {rows} rows")
     else:
         find_job(args.job)(spark, args.root).write.mode("overwrite").parquet(args.out)

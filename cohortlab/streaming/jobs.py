@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab import presets as P
-from cohortlab.functions.keys import normalise_site, utc_date
+from cohortlab.functions.keys import MICROS_PER_DAY, normalise_site, utc_date
 from cohortlab.operators.model import score_with_stored_trees, stored_trees
 from cohortlab.session import materialize
 from cohortlab.sources import extracts as X
@@ -130,12 +130,11 @@ def extract_stream(spark: SparkSession, source: str, schema: StructType, paths:
     Headers seen so far are kept in a table of their own, and each batch joins
     only the headers of the files it holds. Lines whose file header has not
     arrived yet wait in a pending table and are retried with the next batch,
-    so no line is typed without its header. Once all available input is read, the lines
-    still waiting are listed as rejected; if their header lands later, they are typed then.
+    so no line is typed without its header. Each batch lists the lines that still wait
+    as rejected; once their header lands, they are typed and leave that list.
     """
     headers, pending = paths.table("headers"), paths.table("pending")
     typed, quarantine = paths.table("exam_measurements"), paths.table("quarantine")
-    done: list[int] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("file_name", "line_no", "line")
@@ -152,14 +151,12 @@ def extract_stream(spark: SparkSession, source: str, schema: StructType, paths:
         classified = X.classify_lines(ready, columns, decimal_columns, known)
         X.accepted_rows(classified, columns).write.mode("overwrite").parquet(U.partition_path(typed, batch_id))
         X.rejected_rows(classified).write.mode("overwrite").parquet(U.partition_path(quarantine, batch_id))
-        done.append(batch_id)
-
-    U.run_available(read_landing(spark, source, schema, max_files), paths.checkpoint, handle, "extract_ingest")
-    if done:
-        spark.read.parquet(U.partition_path(pending, done[-1])) \
+        spark.read.parquet(U.partition_path(pending, batch_id)) \
             .select("file_name", "line_no", F.lit("bad_header").alias("reason"), "line") \
             .write.mode("overwrite").parquet(paths.table("without_header"))
 
+    U.run_available(read_landing(spark, source, schema, max_files), paths.checkpoint, handle, "extract_ingest")
+
 
 def streamed_measurements(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.table("exam_measurements")).drop(U.BATCH_COL)
@@ -176,15 +173,16 @@ def daily_site_count_stream(spark: SparkSession, source: str, schema: StructType
                             lateness: str = "7 days", max_files: int | None = MAX_FILES) -> None:
     """Daily per-clinic counts of distinct exams in event time, emitted once a day's window closes.
 
-    The watermark trails the latest exam time by ``lateness``; repeats and
-    corrections of an exam inside it count once, and deliveries later than
-    the watermark are left out of this live view (the batch reports keep them).
-    State is bounded by the watermark, not by the table size.
+    A delivery counts if it came within ``lateness`` after its exam, by its own two times, so the
+    counts don't depend on where batches end. Later ones are left out of this live view (the batch reports keep them).
+    Repeats and corrections count once per clinic and day. The watermark trails the latest exam a second more
+    than ``lateness``, so it never drops a delivery that counts, and it bounds the state.
     """
-    stream = read_landing(spark, source, schema, max_files).withWatermark("exam_ts", lateness) \
-        .dropDuplicatesWithinWatermark(["exam_id"])
-    counts = stream.groupBy(F.window("exam_ts", "1 day"), normalise_site("site_code").alias("site")) \
-        .agg(F.count(F.lit(1)).alias("n")) \
+    in_time = F.col("ingested_at").between(F.col("exam_ts"), F.col("exam_ts") + F.expr(f"INTERVAL {lateness}"))
+    stream = read_landing(spark, source, schema, max_files).filter(in_time) \
+        .select("exam_id", "exam_ts", normalise_site("site_code").alias("site"), utc_date("exam_ts").alias("day")) \
+        .withWatermark("exam_ts", f"{lateness} 1 second").dropDuplicatesWithinWatermark(["exam_id", "site", "day"])
+    counts = stream.groupBy(F.window("exam_ts", "1 day"), "site").agg(F.count(F.lit(1)).alias("n")) \
         .select("site", utc_date(F.col("window.start")).alias("day"), "n")
     query = counts.writeStream.queryName("daily_site_counts").outputMode("append").format("parquet") \
         .option("path", paths.table("daily_site_counts")).option("checkpointLocation", paths.checkpoint) \
@@ -196,6 +194,46 @@ def daily_site_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.table("daily_site_counts"))
 
 
+def silent_site_stream(spark: SparkSession, source: str, schema: StructType, sites: DataFrame, paths: StreamPaths,
+                       days: int = 14, max_files: int | None = MAX_FILES) -> None:
+    """Report each clinic that has delivered nothing for more than ``days``, once per silence and as soon as it is certain.
+
+    Time is the latest arrival read so far, of any delivery, so other clinics' deliveries end the wait. A batch
+    is first cut down to each clinic's first and last delivery per day. Then it is compared with the last deliveries
+    that the batch before left, one row per clinic. Every batch writes its own partitions from those of the one before, so running it again repeats no report.
+    Deliveries of unknown clinics only move time on; they share the null clinic.
+    """
+    daily, last, silences = (paths.table(name) for name in ("daily_deliveries", "last_deliveries", "silences"))
+    known = sites.select(F.col("site_code").alias("site")).distinct()
+    limit = F.lit(days * MICROS_PER_DAY)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        per_day = batch.groupBy(normalise_site("site_code").alias("typed"), utc_date("ingested_at").alias("day")) \
+            .agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
+        per_day.join(known, F.col("typed") == F.col("site"), "left").select("site", "first", "last") \
+            .write.mode("overwrite").parquet(U.partition_path(daily, batch_id))
+        rows = spark.read.parquet(U.partition_path(daily, batch_id)).withColumn("held", F.lit(False))
+        before = U.read_partitions(spark, U.partition_path(last, batch_id - 1)) if batch_id > 0 else None
+        if before is not None:
+            rows = rows.unionByName(before.select("site", F.col("last").alias("first"), "last", F.lit(True).alias("held")))
+        micros = F.unix_micros("last")
+        clock = rows.agg(F.max(micros).alias("now"), F.max(F.when(F.col("held"), micros)).alias("before")).first()
+        following = F.lead(F.unix_micros("first")).over(Window.partitionBy("site").orderBy("first", "last"))
+        silent = F.coalesce(following, F.lit(clock["now"])) - micros > limit
+        reported = F.col("held") & (F.lit(clock["before"]) - micros > limit)
+        rows.filter("site is not null").withColumn("new", silent & ~F.coalesce(reported, F.lit(False))).filter("new") \
+            .select(F.col("site").alias("site_code"), F.col("last").alias("last_delivery")) \
+            .write.mode("overwrite").parquet(U.partition_path(silences, batch_id))
+        rows.groupBy("site").agg(F.max("last").alias("last")).write.mode("overwrite").parquet(U.partition_path(last, batch_id))
+
+    U.run_available(read_landing(spark, source, schema, max_files), paths.checkpoint, handle, "silent_sites")
+
+
+def silent_sites(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Every silence reported so far, with the clinic's last delivery before it."""
+    return spark.read.parquet(paths.table("silences")).drop(U.BATCH_COL)
+
+
 # Each stream job and the reader of its result.
 STREAM_JOBS = {
     "curate_exams": (curate_stream, curated_exams),
@@ -203,20 +241,29 @@ STREAM_JOBS = {
     "score_exams": (score_stream, stream_scores),
     "extract_ingest": (extract_stream, streamed_measurements),
     "daily_site_counts": (daily_site_count_stream, daily_site_counts),
+    "silent_sites": (silent_site_stream, silent_sites),
 }
+# Jobs whose result is worked out from their batches; the others append to it directly.
+DERIVED = ["curate_exams", "outcome_counts", "score_exams"]
 
 
 def run_stream_job(spark: SparkSession, job: str, source: str, tables: str, checkpoint: str,
-                   trees: str | None = None) -> int:
+                   trees: str | None = None, sites: str | None = None) -> int:
     """Run one job by name until all that has arrived at ``source`` is consumed; returns the rows of its result.
 
-    Starting it again with the same folders goes on where it stopped.
+    ``trees`` are the stored tree nodes that score_exams needs, ``sites`` the clinics for silent_sites. Starting a
+    job again with the same folders goes on where it stopped. Results that batches don't hold as such are written to ``result`` below ``tables``.
     """
     start, read = STREAM_JOBS[job]
     paths, schema = StreamPaths(checkpoint, tables), spark.read.parquet(source).schema
-    more = [spark.read.parquet(trees)] if start is score_stream else []
-    start(spark, source, schema, *more, paths)
-    return read(spark, paths).count()
+    needed = {"score_exams": trees, "silent_sites": sites}
+    if job in needed and needed[job] is None:
+        raise ValueError(f"{job} needs the path of its {'trees' if job == 'score_exams' else 'sites'}")
+    start(spark, source, schema, *([spark.read.parquet(needed[job])] if job in needed else []), paths)
+    if job not in DERIVED:
+        return read(spark, paths).count()
+    read(spark, paths).write.mode("overwrite").parquet(paths.table("result"))
+    return spark.read.parquet(paths.table("result")).count()
 
 
 def compact_curated(spark: SparkSession, paths: StreamPaths, snapshot: str, expected: DataFrame | None = None) -> DataFrame:

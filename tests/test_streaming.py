@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import random
+
+import pytest
 
 from cohortlab import presets as P
 from cohortlab.operators.curate import current_exams
@@ -115,3 +118,62 @@ def test_daily_counts_emit_closed_days_with_distinct_exams(spark, tmp_path):
     got = {(r.site, r.day): r.n for r in J.daily_site_counts(spark, paths).collect()}
     day = BASE.date()
     assert got == {("CLN-101", day): 2, ("CLN-102", day + datetime.timedelta(days=1)): 1}
+
+
+def test_daily_counts_do_not_depend_on_stops(spark, tmp_path):
+    # Made-up deliveries, some late, repeated or dated after their arrival.
+    draw = random.Random(5)
+    rows = []
+    for k in range(300):
+        arrived = BASE + datetime.timedelta(hours=k)
+        exam_ts = arrived - datetime.timedelta(hours=draw.choice([-30, 0, 5, 20, 48, 49, 90]))
+        rows.append((draw.randrange(80), 1, arrived, exam_ts, draw.choice(["CLN-101", "cln102", None])))
+    schema = "exam_id long, revision int, ingested_at timestamp, exam_ts timestamp, site_code string"
+    results = []
+    for name, cuts in (("whole", [0, 300]), ("parts", [0, 40, 41, 170, 300])):
+        landing, paths = str(tmp_path / name), J.StreamPaths(str(tmp_path / f"{name}-ck"), str(tmp_path / f"{name}-tables"))
+        for start, end in zip(cuts, cuts[1:]):
+            _land(spark, rows[start:end], schema, f"{landing}/b{start}")
+            J.daily_site_count_stream(spark, f"{landing}/*", spark.createDataFrame([], schema).schema, paths, lateness="2 days")
+        results.append(sorted(map(str, J.daily_site_counts(spark, paths).collect())))
+    assert results[0] == results[1] and len(results[0]) > 10
+
+
+def test_lines_without_header_are_listed_after_a_crash(spark, tmp_path, monkeypatch):
+    # A made-up data line whose file never brings a header.
+    landing, paths = str(tmp_path / "landing"), J.StreamPaths(str(tmp_path / "ck"), str(tmp_path / "tables"))
+    _land(spark, [(1, "f.csv", 2, "52,1", BASE)], LINE_SCHEMA, f"{landing}/b0")
+    schema = spark.createDataFrame([], LINE_SCHEMA).schema
+    with monkeypatch.context() as broken:
+        broken.setattr(X, "rejected_rows", lambda lines: 1 / 0)
+        with pytest.raises(Exception):
+            J.extract_stream(spark, f"{landing}/*", schema, paths)
+    for _ in range(2):
+        J.extract_stream(spark, f"{landing}/*", schema, paths)
+        assert [(r.line_no, r.reason) for r in J.streamed_rejects(spark, paths).collect()] == [(2, "bad_header")]
+
+
+def test_outcome_counts_are_written(spark, tmp_path):
+    landing, tables = str(tmp_path / "landing"), str(tmp_path / "tables")
+    _land(spark, [(1, 1, BASE, "CLN-101", 0, 200), (2, 1, BASE, "CLN-101", 0, 210)], EXAM_SCHEMA, f"{landing}/b0")
+    for _ in range(2):
+        assert J.run_stream_job(spark, "outcome_counts", f"{landing}/*", tables, str(tmp_path / "ck")) == 1
+    assert [tuple(r) for r in spark.read.parquet(f"{tables}/result").collect()] == [("CLN-101", 0, 2)]
+
+
+def test_each_silence_is_reported_once(spark, tmp_path):
+    # Made-up deliveries by day: clinic 101 pauses for exactly 14 days, then longer; 102 stops for good; 103 never delivers.
+    days = [(0, "CLN-101"), (1, " cln102"), (14, "CLN-101"), (15, "CLN-999"), (16, None), (28.5, "CLN-101"), (29, "CLN-101"), (40, "elsewhere"),
+            (43, "elsewhere"), (43.1, None), (50, None), (60, "CLN-101")]
+    rows = [(k, 1, BASE + datetime.timedelta(days=day), site, 0, 0) for k, (day, site) in enumerate(days)]
+    sites = spark.createDataFrame([("CLN-101",), ("CLN-102",), ("CLN-103",)], "site_code string")
+    schema = spark.createDataFrame([], EXAM_SCHEMA).schema
+    want = [("CLN-101", 14), ("CLN-101", 29), ("CLN-102", 1)]
+    for name, cuts in (("whole", [0, 12]), ("parts", [0, 2, 4, 5, 8, 10, 11, 12])):
+        landing, paths = str(tmp_path / name), J.StreamPaths(str(tmp_path / f"{name}-ck"), str(tmp_path / f"{name}-tables"))
+        for start, end in zip(cuts, cuts[1:]):
+            _land(spark, rows[start:end], EXAM_SCHEMA, f"{landing}/b{start}")
+            J.silent_site_stream(spark, f"{landing}/*", schema, sites, paths)
+            found = sorted((r.site_code, (r.last_delivery - BASE).days) for r in J.silent_sites(spark, paths).collect())
+            # Certain silences are known at once, before the clinic's next delivery.
+            assert found == [w for w in want if days[end - 1][0] - w[1] > 14]
