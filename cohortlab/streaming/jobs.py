@@ -230,8 +230,9 @@ def silent_site_stream(spark: SparkSession, source: str, schema: StructType, sit
 
 
 def silent_sites(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """Every silence reported so far, with the clinic's last delivery before it."""
-    return spark.read.parquet(paths.table("silences")).drop(U.BATCH_COL)
+    """Every silence reported so far, with the clinic's last delivery before it; no rows before the first delivery."""
+    silences = U.read_partitions(spark, paths.table("silences"))
+    return spark.createDataFrame([], "site_code string, last_delivery timestamp") if silences is None else silences.drop(U.BATCH_COL)
 
 
 # Each stream job and the reader of its result.

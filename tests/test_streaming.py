@@ -177,3 +177,10 @@ def test_each_silence_is_reported_once(spark, tmp_path):
             found = sorted((r.site_code, (r.last_delivery - BASE).days) for r in J.silent_sites(spark, paths).collect())
             # Certain silences are known at once, before the clinic's next delivery.
             assert found == [w for w in want if days[end - 1][0] - w[1] > 14]
+
+
+def test_no_deliveries_no_silence(spark, tmp_path):
+    sites, paths = spark.createDataFrame([("CLN-101",)], "site_code string"), J.StreamPaths(str(tmp_path / "ck"), str(tmp_path / "tables"))
+    _land(spark, [], EXAM_SCHEMA, str(tmp_path / "landing/b0"))
+    J.silent_site_stream(spark, f"{tmp_path}/landing/*", spark.createDataFrame([], EXAM_SCHEMA).schema, sites, paths)
+    assert J.silent_sites(spark, paths).isEmpty()
