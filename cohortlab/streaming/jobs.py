@@ -176,7 +176,7 @@ def daily_site_count_stream(spark: SparkSession, source: str, schema: StructType
     A delivery counts if it came within ``lateness`` after its exam, by its own two times, so the
     counts don't depend on where batches end. Later ones are left out of this live view (the batch reports keep them).
     Repeats and corrections count once per clinic and day. The watermark trails the latest exam a second more
-    than ``lateness``, so it never drops a delivery that counts, and it bounds the state.
+    than ``lateness``, so it drops no delivery that counts as long as batches land in order of arrival, and it bounds the state.
     """
     in_time = F.col("ingested_at").between(F.col("exam_ts"), F.col("exam_ts") + F.expr(f"INTERVAL {lateness}"))
     stream = read_landing(spark, source, schema, max_files).filter(in_time) \
@@ -202,6 +202,7 @@ def silent_site_stream(spark: SparkSession, source: str, schema: StructType, sit
     is first cut down to each clinic's first and last delivery per day. Then it is compared with the last deliveries
     that the batch before left, one row per clinic. Every batch writes its own partitions from those of the one before, so running it again repeats no report.
     Deliveries of unknown clinics only move time on; they share the null clinic.
+    Batches must land in order of arrival; within a batch the order doesn't matter.
     """
     daily, last, silences = (paths.table(name) for name in ("daily_deliveries", "last_deliveries", "silences"))
     known = sites.select(F.col("site_code").alias("site")).distinct()
