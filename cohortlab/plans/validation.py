@@ -25,11 +25,26 @@ CANDIDATES = {
 COUNTS = "tp bigint, fp bigint, tn bigint, fn bigint, accuracy double"
 
 
-def _tried(model, rows: DataFrame) -> tuple:
-    """Confusion counts and accuracy of a model on rows with ``features`` and ``label``; one row reaches the driver."""
-    counts = M.confusion_counts(model.transform(rows), "label", "prediction")
-    row = counts.select("*", M.ratio_columns()[0]).first()
-    return row.tp, row.fp, row.tn, row.fn, row.accuracy
+def _ready(spark: SparkSession, model, path: str | None = None):
+    """``model`` as read back from ``path``, where it is saved first (by default a new folder below the work root).
+
+    Some models keep a summary of their fit that holds the session. It would travel with the model to the
+    executors, which fails once a query of the session was observed; a model that was read has none.
+    """
+    path = path or fresh_dir(spark, "candidate_model")
+    model.write().overwrite().save(path)
+    return type(model).load(path)
+
+
+def _tried(models: dict, rows: DataFrame) -> dict[str, tuple]:
+    """Each model's confusion counts and accuracy on rows with ``features`` and ``label``, all from one pass over them."""
+    for name, model in models.items():
+        rows = model.copy().setPredictionCol(f"{name}_prediction").setProbabilityCol(f"{name}_probability") \
+            .setRawPredictionCol(f"{name}_raw").transform(rows)
+    predictions = [F.struct(F.lit(name).alias("candidate"), F.col(f"{name}_prediction").alias("prediction")) for name in models]
+    counts = M.confusion_counts(rows.select("label", F.inline(F.array(*predictions))), "label", "prediction", ["candidate"])
+    found = {r.candidate: (r.tp, r.fp, r.tn, r.fn, r.accuracy) for r in counts.select("*", M.ratio_columns()[0]).collect()}
+    return {name: found.get(name, (0, 0, 0, 0, None)) for name in models}
 
 
 def select_classifier(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -44,19 +59,21 @@ def select_classifier(spark: SparkSession, root: str, out_dir: str | None = None
                        .select("features", "label", "side", (F.col("bucket") % FOLDS).alias("fold")), "assembled_exams")
     train = rows.filter("side = 'train'")
     sizes = {r.fold: r["count"] for r in train.groupBy("fold").count().collect()}
-    results = []
-    for name, candidate in CANDIDATES.items():
-        for fold, n_valid in sorted(sizes.items()):
-            n_fit = sum(sizes.values()) - n_valid
-            if n_fit:
-                model = candidate().fit(train.filter(F.col("fold") != fold))
-                results.append((name, fold, n_fit, n_valid, *_tried(model, train.filter(F.col("fold") == fold))))
+    tried = {}
+    for fold, n_valid in sorted(sizes.items()):
+        n_fit = sum(sizes.values()) - n_valid
+        if n_fit:
+            others = train.filter(F.col("fold") != fold)
+            models = {name: _ready(spark, candidate().fit(others)) for name, candidate in CANDIDATES.items()}
+            for name, counts in _tried(models, train.filter(F.col("fold") == fold)).items():
+                tried[name, fold] = (name, fold, n_fit, n_valid, *counts)
+    results = [tried[key] for key in sorted(tried)]
     right = {name: sum(r[4] + r[6] for r in results if r[0] == name) for name in CANDIDATES}
     chosen = min(right, key=lambda name: (-right[name], name))
     if results:
-        model = CANDIDATES[chosen]().fit(train)
-        model.write().overwrite().save(f"{out_dir}/model")
-        spark.createDataFrame([(chosen, *_tried(model, rows.filter("side = 'test'")))], f"candidate string, {COUNTS}") \
+        model = _ready(spark, CANDIDATES[chosen]().fit(train), f"{out_dir}/model")
+        counts = _tried({chosen: model}, rows.filter("side = 'test'"))[chosen]
+        spark.createDataFrame([(chosen, *counts)], f"candidate string, {COUNTS}") \
             .write.mode("overwrite").parquet(f"{out_dir}/test_counts")
     return spark.createDataFrame([(*r, r[0] == chosen) for r in results],
                                  f"candidate string, fold int, n_fit bigint, n_valid bigint, {COUNTS}, chosen boolean")

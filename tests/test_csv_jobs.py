@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from cohortlab import presets as P
 from cohortlab.operators.curate import current_exams
 from cohortlab.plans import csv_jobs, extracts, validation
@@ -64,6 +67,9 @@ def test_training_on_files_and_scoring_with_the_saved_model(spark, small, tmp_pa
 
 
 def test_classifier_selection(spark, small):
+    # Once a query was observed, the session can't travel to executors with a fitted model.
+    seen = Observation("seen")
+    assert spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).count() == 3 and seen.get["n"] == 3
     out = fresh_dir(spark, "select")
     rows = validation.select_classifier(spark, small, out).collect()
     assert {(r.candidate, r.fold) for r in rows} == {(c, f) for c in validation.CANDIDATES for f in range(5)}
