@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab import presets as P
 from cohortlab.functions.keys import utc_date
 from cohortlab.operators import metrics as M
 from cohortlab.operators import model as T
-from cohortlab.operators.curate import current_exams
+from cohortlab.operators.curate import VERSION_ORDER
 from cohortlab.plans.common import exams
 from cohortlab.plans.modeling import prepared_exams
 from cohortlab.session import fresh_dir, materialize
@@ -79,21 +79,36 @@ def select_classifier(spark: SparkSession, root: str, out_dir: str | None = None
                                  f"candidate string, fold int, n_fit bigint, n_valid bigint, {COUNTS}, chosen boolean")
 
 
+def versions_in_time(deliveries: DataFrame) -> DataFrame:
+    """Each delivery with the quarters at whose start it was its exam's current version.
+
+    It was for quarters after ``known_after``, by when both exam and arrival were past, up to and including
+    ``replaced_after``, when a higher version was known too (null: never). ``latest`` marks the version
+    current now. One sort per exam answers this for all quarters.
+    """
+    quarter, arrived = (F.trunc(utc_date(c), "quarter") for c in ("exam_ts", "ingested_at"))
+    order = Window.partitionBy("exam_id").orderBy(*[F.col(c).desc() for c in VERSION_ORDER])
+    higher = order.rowsBetween(Window.unboundedPreceding, -1)
+    return deliveries.withColumn("quarter", quarter) \
+        .withColumn("known_after", F.when(arrived.isNotNull() & quarter.isNotNull(), F.greatest(quarter, arrived))) \
+        .select("*", F.min("known_after").over(higher).alias("replaced_after"), (F.row_number().over(order) == 1).alias("latest"))
+
+
 def backtest_tree_quarterly(spark: SparkSession, root: str) -> DataFrame:
     """Per quarter: a tree fitted on what had arrived before it, tested on the quarter's exams.
 
     Training takes the versions current at the quarter's start, testing those current now.
     """
-    quarter = F.trunc(utc_date("exam_ts"), "quarter")
-    arrived = F.trunc(utc_date("ingested_at"), "quarter")
     columns = ["exam_id", "revision", "ingested_at", "exam_ts", *P.MEASURES]
-    deliveries = materialize(spark, exams(spark, root).select(*columns, quarter.alias("quarter"), arrived.alias("arrived")),
-                             "dated_exams")
-    latest = materialize(spark, T.usable_rows(current_exams(deliveries), P.FEATURES, P.LABEL), "latest_exams")
+    versions = versions_in_time(exams(spark, root).select(*columns))
+    versions = materialize(spark, T.usable_rows(versions, P.FEATURES, P.LABEL).select(
+        *P.MEASURES, "quarter", "known_after", "replaced_after", "latest"), "dated_versions")
+    latest = versions.filter("latest")
     results = []
-    for start, n_test in sorted((r.quarter, r["count"]) for r in latest.groupBy("quarter").count().collect()):
-        known = current_exams(deliveries.filter((F.col("quarter") < F.lit(start)) & (F.col("arrived") < F.lit(start))))
-        train = materialize(spark, T.usable_rows(known, P.FEATURES, P.LABEL).select(*P.MEASURES), "known_exams")
+    for start, n_test in sorted((r.quarter, r["count"]) for r in latest.filter("quarter is not null").groupBy("quarter").count().collect()):
+        start_date = F.lit(start)
+        train = versions.filter((F.col("known_after") < start_date) & ~F.coalesce(F.col("replaced_after") < start_date, F.lit(False))) \
+            .select(*P.MEASURES)
         n_train = train.count()
         if n_train:
             model = T.fit_tree(train, P.FEATURES, P.LABEL, seed=P.SPLIT_SEED, **P.TREE_PARAMS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -85,3 +87,20 @@ def test_backtest_by_quarter(spark, small):
     rows = sorted(validation.backtest_tree_quarterly(spark, small).collect())
     assert len(rows) >= 10 and all(r.tp + r.fp + r.tn + r.fn == r.n_test for r in rows)
     assert all(a.n_train <= b.n_train for a, b in zip(rows, rows[1:]))
+
+
+def test_versions_known_at_each_quarter(spark):
+    # Made-up deliveries: exam 1 is corrected twice, the higher correction arriving first; exam 2 comes late.
+    day = lambda text: datetime.datetime.fromisoformat(f"{text}T12:00")
+    rows = [(1, 1, day("2024-01-10"), day("2024-01-11")), (1, 3, day("2024-01-10"), day("2024-05-01")),
+            (1, 2, day("2024-01-10"), day("2024-08-01")), (2, 1, day("2024-02-01"), day("2024-11-01")),
+            (3, 1, None, day("2024-02-01"))]
+    deliveries = spark.createDataFrame(rows, "exam_id long, revision int, exam_ts timestamp, ingested_at timestamp")
+    versions = validation.versions_in_time(deliveries).collect()
+    for month in (1, 4, 7, 10, 13):
+        start = datetime.date(2024 + month // 13, month % 12, 1)
+        known = deliveries.filter((F.col("exam_ts") < F.lit(start)) & (F.col("ingested_at") < F.lit(start)))
+        got = {(r.exam_id, r.revision) for r in versions if r.known_after and r.known_after < start
+               and not (r.replaced_after and r.replaced_after < start)}
+        assert got == {(r.exam_id, r.revision) for r in current_exams(known).collect()}
+    assert {(r.exam_id, r.revision) for r in versions if r.latest} == {(1, 3), (2, 1), (3, 1)}
