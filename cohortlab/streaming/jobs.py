@@ -8,7 +8,7 @@ stopped at any point and started again with the same arguments.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from cohortlab import presets as P
 from cohortlab.functions.keys import MICROS_PER_DAY, normalise_site, utc_date
+from cohortlab.operators.curate import latest_per_key
 from cohortlab.operators.model import score_with_stored_trees, stored_trees
 from cohortlab.session import materialize
 from cohortlab.sources import extracts as X
@@ -47,42 +48,35 @@ def read_landing(spark: SparkSession, source: str, schema: StructType, max_files
     return reader.parquet(source)
 
 
-def newest_versions(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Streaming per-key maximum by ``order`` (then the other columns), kept in Spark's state store.
+def newest_versions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: its greatest version by ``order``, then by the other columns."""
+    rest = [c for c in rows.columns if c not in keys and c not in order]
+    return latest_per_key(rows, keys, [*order, *rest])
 
-    In update mode every micro-batch emits, for each key it touched, the key's
-    greatest version so far; an older version arriving late leaves the stored
-    maximum unchanged. Per-batch work is proportional to the batch, and the
-    state is checkpointed, so a restart resumes from the last committed batch.
-    """
-    rest = [c for c in stream.columns if c not in keys and c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_best")
-    return stream.groupBy(*keys).agg(best).select(*keys, "_best.*")
 
+def _write_versions(table: str, checkpoint: str, stream: DataFrame, name: str,
+                    build: Callable[[DataFrame], DataFrame] = lambda newest: newest) -> None:
+    """Write what ``build`` makes of each batch's newest exam versions to the batch's own partition of ``table``.
 
-def _write_versions(table: str, checkpoint: str, versions: DataFrame, name: str) -> None:
+    Work and memory follow the batch: nothing is kept between batches but the table, whose readers take the
+    greatest version over all partitions, so an older one arriving late changes nothing.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(U.partition_path(table, batch_id))
+        build(newest_versions(batch, EXAM_KEY, EXAM_VERSION)).write.mode("overwrite").parquet(U.partition_path(table, batch_id))
 
-    query = versions.writeStream.queryName(name).outputMode("update").foreachBatch(handle) \
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    U.run_available(stream, checkpoint, handle, name)
 
 
 def curate_stream(spark: SparkSession, source: str, schema: StructType, paths: StreamPaths,
                   max_files: int | None = MAX_FILES) -> None:
     """Upsert arriving deliveries into the curated exams table (highest revision, then latest arrival).
 
-    The current version of every exam lives in the stream's state store; each
-    micro-batch writes the current versions of the exams it touched to its own
+    Each micro-batch writes the newest version of the exams it holds to its own
     partition (overwritten if the batch is re-run), and readers keep the
     greatest version per exam.
     """
     stream = read_landing(spark, source, schema, max_files).withColumn("site_norm", normalise_site("site_code"))
-    _write_versions(paths.table("curated_exams"), paths.checkpoint,
-                    newest_versions(stream, EXAM_KEY, EXAM_VERSION), "curate_exams")
+    _write_versions(paths.table("curated_exams"), paths.checkpoint, stream, "curate_exams")
 
 
 def curated_exams(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -93,13 +87,12 @@ def outcome_count_stream(spark: SparkSession, source: str, schema: StructType, p
                          max_files: int | None = MAX_FILES) -> None:
     """Keep the clinic and outcome of every exam's current version as deliveries and corrections arrive.
 
-    The state holds those two values per exam; each micro-batch writes the
-    exams it touched, and ``outcome_counts`` counts the current ones.
+    Each micro-batch writes those two values of the exams it holds, and
+    ``outcome_counts`` counts the current ones.
     """
     stream = read_landing(spark, source, schema, max_files).select(
         *EXAM_KEY, *EXAM_VERSION, normalise_site("site_code").alias("site"), F.col("target").cast("int").alias("target"))
-    _write_versions(paths.table("exam_outcomes"), paths.checkpoint,
-                    newest_versions(stream, EXAM_KEY, EXAM_VERSION), "outcome_counts")
+    _write_versions(paths.table("exam_outcomes"), paths.checkpoint, stream, "outcome_counts")
 
 
 def outcome_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -110,12 +103,11 @@ def outcome_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 def score_stream(spark: SparkSession, source: str, schema: StructType, tree_nodes: DataFrame,
                  paths: StreamPaths, max_files: int | None = MAX_FILES) -> None:
-    """Score each delivery with every stored tree; keep the score of each exam's current version."""
+    """Score each batch's newest exam versions with every stored tree; readers keep the scores of the current version."""
     trees = materialize(spark, stored_trees(tree_nodes, P.FEATURES), "stored_trees")
-    scored = score_with_stored_trees(read_landing(spark, source, schema, max_files), trees, P.FEATURES,
-                                     [*EXAM_KEY, *EXAM_VERSION])
-    _write_versions(paths.table("tree_scores"), paths.checkpoint,
-                    newest_versions(scored, SCORE_KEY, EXAM_VERSION), "score_exams")
+    stream = read_landing(spark, source, schema, max_files).select(*EXAM_KEY, *EXAM_VERSION, *P.FEATURES)
+    _write_versions(paths.table("tree_scores"), paths.checkpoint, stream, "score_exams",
+                    lambda newest: score_with_stored_trees(newest, trees, P.FEATURES, [*EXAM_KEY, *EXAM_VERSION]))
 
 
 def stream_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:

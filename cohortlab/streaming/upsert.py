@@ -1,13 +1,12 @@
 """A keyed, versioned table that streaming micro-batches write to idempotently.
 
-The table is a folder of per-batch partitions ``batch_id=<n>``. A streaming
-job keeps the current version of every key in Spark's state store and, in
-each micro-batch, writes the current versions of the keys that batch touched
+The table is a folder of per-batch partitions ``batch_id=<n>``. In micro-batch
+``n`` a streaming job writes the newest versions of the keys that the batch holds
 to partition ``n``. Re-running batch ``n`` after a failure overwrites its own
 partition with the same rows, which together with the checkpoint makes every
-batch exactly-once. An older version arriving late never becomes current,
-because the stored maximum only grows. Readers take the greatest version per
-key across partitions; ``compact`` folds the partitions into one snapshot.
+batch exactly-once. Readers take the greatest version per key across partitions,
+so an older version arriving late never becomes current; ``compact`` folds the
+partitions into one snapshot.
 """
 
 from __future__ import annotations

@@ -42,6 +42,7 @@ def test_curate_stream_is_order_free_idempotent_and_restartable(spark, tmp_path)
     want = {r.exam_id: (r.revision, r.chol) for r in current_exams(everything).collect()}
     assert {k: v[:2] for k, v in got.items()} == want
     assert got[1][2] == "CLN-108" and got[3][2] is None
+    assert not (tmp_path / "ck" / "state").exists()
     snapshot = U.compact(spark, paths.table("curated_exams"), str(tmp_path / "snapshot"), J.EXAM_KEY,
                          J.EXAM_VERSION)
     assert {r.exam_id: (r.revision, r.chol) for r in spark.read.parquet(snapshot).collect()} == want
