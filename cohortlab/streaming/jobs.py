@@ -269,7 +269,10 @@ def compact_curated(spark: SparkSession, paths: StreamPaths, snapshot: str, expe
     folded = spark.read.parquet(snapshot)
     if expected is not None:
         expected = expected.select(folded.columns)
-        differing = folded.exceptAll(expected).union(expected.exceptAll(folded)).count()
+        # Every distinct row once, with how many times more the snapshot holds it: both sides are read and moved once.
+        sides = folded.withColumn("_times", F.lit(1)).union(expected.withColumn("_times", F.lit(-1)))
+        surplus = sides.groupBy(*folded.columns).agg(F.sum("_times").alias("_times"))
+        differing = surplus.agg(F.sum(F.abs("_times"))).first()[0]
         if differing:
             raise ValueError(f"{differing} rows of the snapshot and the curated exams differ")
     return folded

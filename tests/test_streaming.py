@@ -185,3 +185,15 @@ def test_no_deliveries_no_silence(spark, tmp_path):
     _land(spark, [], EXAM_SCHEMA, str(tmp_path / "landing/b0"))
     J.silent_site_stream(spark, f"{tmp_path}/landing/*", spark.createDataFrame([], EXAM_SCHEMA).schema, sites, paths)
     assert J.silent_sites(spark, paths).isEmpty()
+
+
+def test_compaction_counts_differing_rows(spark, tmp_path):
+    # Made-up deliveries; the other source lacks exam 3, repeats exam 1 and has another value for exam 2.
+    rows = [(1, 1, BASE, "CLN-101", 0, 200), (2, 1, BASE, "CLN-101", None, 210), (3, 1, BASE, None, 1, 220)]
+    paths = J.StreamPaths(str(tmp_path / "ck"), str(tmp_path / "tables"))
+    table = spark.createDataFrame(rows, EXAM_SCHEMA)
+    table.write.parquet(f"{paths.table('curated_exams')}/batch_id=0")
+    assert J.compact_curated(spark, paths, str(tmp_path / "same"), table).count() == 3
+    other = spark.createDataFrame([rows[0], rows[0], (*rows[1][:5], 211)], EXAM_SCHEMA)
+    with pytest.raises(ValueError, match="^4 rows"):
+        J.compact_curated(spark, paths, str(tmp_path / "other"), other)
