@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cohortlab.llm.text import column_bytes, spans
 
@@ -27,41 +28,47 @@ def load_tokenizer(path: str):
 
 
 class KnownPieces:
-    """Ids of text pieces seen by this Python worker; forgotten when there are too many."""
+    """Ids of text pieces seen by this Python worker; when there are too many, the half met most often stays.
 
-    def __init__(self, path: str, most: int = 300_000):
+    Pieces are held in an Arrow array, which is far smaller than a dictionary of strings.
+    """
+
+    def __init__(self, path: str, most: int = 600_000):
         self.tokenizer, self.most = load_tokenizer(path), most
-        self.forget()
-
-    def forget(self) -> None:
-        self.index: dict[str, int] = {}
-        self.ids, self.ends = np.empty(1 << 20, np.uint32), np.zeros(1 << 18, np.int64)
-
-    def look_up(self, pieces: list[str]) -> np.ndarray:
-        """The number of every piece; its ids are ``ids[ends[k]:ends[k + 1]]``."""
-        if len(self.index) > self.most:
-            self.forget()
-        index = self.index
-        new = [p for p in pieces if p not in index]
-        if new:
+        self.pieces = pa.array([], pa.large_string())
+        self.ids, self.ends, self.times = np.empty(0, np.uint32), np.zeros(1, np.int64), np.empty(0, np.int32)
+
+    def forget_rare(self) -> None:
+        """Keep half of ``most`` pieces; how often they were met counts half from now on."""
+        keep = np.sort(np.argsort(-self.times, kind="stable")[:self.most // 2])
+        sizes = np.diff(self.ends)
+        chosen = np.zeros(len(sizes), bool)
+        chosen[keep] = True
+        self.ids = self.ids[np.repeat(chosen, sizes)]
+        self.ends = np.concatenate(([0], np.cumsum(sizes[keep])))
+        self.pieces, self.times = self.pieces.take(pa.array(keep)), self.times[keep] // 2
+
+    def look_up(self, pieces: pa.Array) -> np.ndarray:
+        """The number of every one of some distinct pieces; its ids are ``ids[ends[k]:ends[k + 1]]``."""
+        if len(self.pieces) > self.most:
+            self.forget_rare()
+        found = pc.index_in(pieces, self.pieces)
+        new = pieces.filter(found.is_null())
+        have = len(self.pieces)
+        which = found.fill_null(-1).to_numpy().astype(np.int64)
+        which[which < 0] = np.arange(have, have + len(new))
+        if len(new):
+            ids, sizes = [self.ids], []
             # In small lists: what the tokenizer returns for a piece takes far more memory than its ids.
-            coded = [e.ids for k in range(0, len(new), 10_000)
-                     for e in self.tokenizer.encode_batch_fast(new[k:k + 10_000], add_special_tokens=False)]
-            have = len(index)
-            ends = self.ends[have] + np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)))
-            self.ends = grown(self.ends, have + len(new) + 1)
-            self.ids = grown(self.ids, int(ends[-1]))
-            self.ids[self.ends[have]:ends[-1]] = np.fromiter(chain.from_iterable(coded), np.uint32)
-            self.ends[have + 1:have + len(new) + 1] = ends
-            index.update(zip(new, range(have, have + len(new))))
-        return np.fromiter(map(index.__getitem__, pieces), np.int64, len(pieces))
-
-
-def grown(values: np.ndarray, size: int) -> np.ndarray:
-    """``values`` with room for ``size`` items at least."""
-    if size <= len(values):
-        return values
-    return np.concatenate((values, np.zeros(max(size - len(values), len(values)), values.dtype)))
+            for k in range(0, len(new), 10_000):
+                coded = [e.ids for e in self.tokenizer.encode_batch_fast(new.slice(k, 10_000).to_pylist(), add_special_tokens=False)]
+                sizes += map(len, coded)
+                ids.append(np.fromiter(chain.from_iterable(coded), np.uint32))
+            self.ids, self.pieces = np.concatenate(ids), pa.concat_arrays([self.pieces, new])
+            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
+            self.times = np.concatenate((self.times, np.zeros(len(new), np.int32)))
+        self.times[which] += 1
+        return which
 
 
 @lru_cache(maxsize=2)
@@ -106,7 +113,7 @@ def encode_column(column, path: str, end_id: int | None = None) -> tuple[np.ndar
         pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1,
                                        [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(part))])
         coded = pieces.dictionary_encode()
-        which = known.look_up(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        which = known.look_up(coded.dictionary)[coded.indices.to_numpy(zero_copy_only=False)]
         heads = known.ends[which]
         ends = np.concatenate(([0], np.cumsum(known.ends[which + 1] - heads)))
         ids = known.ids[np.repeat(heads - ends[:-1], np.diff(ends)) + np.arange(ends[-1])]

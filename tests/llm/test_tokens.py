@@ -5,13 +5,14 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.llm import queries
 from cohortlab.llm.curve_packing import hilbert_index, pack_along_curve
 from cohortlab.llm.token_files import (in_order, pack_bits, read_documents, read_stretch, unpack_bits, write_tokens)
-from cohortlab.llm.tokens import encode_column, load_tokenizer
+from cohortlab.llm.tokens import KnownPieces, encode_column, load_tokenizer
 from cohortlab.session import fresh_dir
 
 # Made up for the tests.
@@ -30,12 +31,22 @@ def encoded(path, texts, end_id):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_piecewise_ids_equal_whole_text_ids(tokenizer, name):
-    import pyarrow as pa
-
     ids, ends = encode_column(pa.array(ODD_TEXTS), tokenizer(name), 2)
     assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == encoded(tokenizer(name), ODD_TEXTS, 2)
 
 
+def test_frequent_pieces_stay_known(tokenizer):
+    known, often = KnownPieces(tokenizer("word_bpe_49k.json"), most=8), [" the", " documentation"]
+    for k in range(6):
+        pieces = [f" rare{k}", often[0], f" seldom{k}", often[1], f" odd{k}"]
+        before = known.pieces.to_pylist()
+        which = known.look_up(pa.array(pieces, pa.large_string()))
+        assert k == 0 or set(often) <= set(before) & set(known.pieces.to_pylist()[:len(before)])
+        assert len(known.pieces) <= 8 + len(pieces)
+        ids = [known.ids[known.ends[n]:known.ends[n + 1]].tolist() for n in which]
+        assert ids == [i[:-1] for i in encoded(tokenizer("word_bpe_49k.json"), pieces, 2)]
+
+
 @pytest.mark.parametrize("bits", [1, 7, 15, 16, 17, 24])
 def test_bits_round_trip_and_random_access(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1001).astype(np.uint32)
