@@ -6,6 +6,8 @@ run of bytes that are not ASCII white space (space, tab to carriage return).
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -89,12 +91,24 @@ def spans(offsets: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[int, int]]
         first = last
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps Python workers for later tasks, also of other jobs; without this, each holds on to the most it ever used.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
+
+
 def parts(batches: Iterable[pa.RecordBatch], column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes of text each, so that working arrays stay small."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         for first, last in spans(np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))), size):
             yield batch.slice(first, last - first)
+        release_memory()
 
 
 def word_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

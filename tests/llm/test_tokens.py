@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.llm import queries
 from cohortlab.llm.curve_packing import hilbert_index, pack_along_curve
+from cohortlab.llm.text import parts
 from cohortlab.llm.token_files import (in_order, pack_bits, read_documents, read_stretch, unpack_bits, write_tokens)
 from cohortlab.llm.tokens import KnownPieces, encode_column, load_tokenizer
 from cohortlab.session import fresh_dir
@@ -47,6 +49,19 @@ def test_frequent_pieces_stay_known(tokenizer):
         assert ids == [i[:-1] for i in encoded(tokenizer("word_bpe_49k.json"), pieces, 2)]
 
 
+def test_workers_return_freed_memory():
+    def resident():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * 4096
+
+    blocks = [b"x" * (2000 + k % 2) for k in range(100_000)]
+    # A few that stay keep the allocator from returning the rest by itself.
+    kept = blocks[::1000]
+    del blocks
+    before = resident()
+    assert len(list(parts([pa.record_batch({"text": ["a", "b"]})], 0))) == 1
+    assert kept and before - resident() > 100_000_000
+
+
 @pytest.mark.parametrize("bits", [1, 7, 15, 16, 17, 24])
 def test_bits_round_trip_and_random_access(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 1001).astype(np.uint32)
