@@ -9,11 +9,14 @@ decide on the rest. Of each component of similar lines the first occurrence stay
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Collection, Iterator, Sequence
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +59,18 @@ def lines_of(column) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return points, visible[low[keep]], visible[high[keep] - 1] + 1, row[keep], number[keep]
 
 
+@cache
+def point_codes() -> np.ndarray:
+    """A random number for every code point."""
+    return mix(np.arange(sys.maxunicode + 1, dtype=U64) * U64(0x9E3779B97F4A7C15) + U64(1))
+
+
 def fingerprints(points: np.ndarray) -> np.ndarray:
     """A fingerprint of every ``SHINGLE`` consecutive code points."""
-    codes, count = mix(points.astype(U64) * U64(0x9E3779B97F4A7C15) + U64(1)), len(points) - SHINGLE + 1
-    total = codes[:count].copy()
+    codes, count = point_codes()[points], len(points) - SHINGLE + 1
+    total, weighted = codes[:count].copy(), np.empty(count, U64)
     for k in range(1, SHINGLE):
-        total += codes[k:k + count] * WEIGHTS[k]
+        total += np.multiply(codes[k:k + count], WEIGHTS[k], out=weighted)
     return total
 
 
@@ -82,13 +91,36 @@ def shingles_of(points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tup
     return out, starts
 
 
-def shingle_sets(lines: set[str]) -> dict[str, np.ndarray]:
-    """The distinct shingles of every line, as ascending fingerprints."""
+def joined_points(lines: Collection[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Code points of all lines, one after another, and where each begins and ends."""
     points = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
-    begins = np.cumsum(sizes + 1) - sizes - 1
-    shingles, starts = shingles_of(points, begins, begins + sizes)
-    return {line: np.unique(part) for line, part in zip(lines, np.split(shingles, starts[1:]))}
+    ends = np.cumsum(sizes + 1) - 1
+    return points, ends - sizes, ends
+
+
+def are_similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Do two sets share at least ``percent`` of all their shingles?"""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate((x, y)))
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
+def distinct_parts(shingles: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Every line's distinct shingles in ascending order."""
+    sets = []
+    for first, last in zip(starts.tolist(), [*starts[1:].tolist(), len(shingles)]):
+        own = np.sort(shingles[first:last])
+        sets.append(own[np.concatenate(([True], own[1:] != own[:-1]))])
+    return sets
+
+
+def shingle_sets(lines: set[str]) -> dict[str, np.ndarray]:
+    """The distinct shingles of every line, as ascending fingerprints."""
+    shingles, starts = shingles_of(*joined_points(lines))
+    return dict(zip(lines, distinct_parts(shingles, starts)))
 
 
 def line_keys(points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -105,7 +137,11 @@ def signatures(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         cells = found[first:last].reshape(-1)
         for k, multiplier in enumerate(MULTIPLIERS):
             hashes = mix(shingles[starts[first]:stop] * multiplier)
-            np.minimum.at(cells, lines + k * BINS + ((hashes >> U64(32)) * U64(BINS) >> U64(32)).view(np.int64), hashes.astype(np.uint32))
+            least = hashes.astype(np.uint32)
+            hashes >>= U64(32)
+            hashes *= U64(BINS)
+            hashes >>= U64(32)
+            np.minimum.at(cells, hashes.view(np.int64) + (lines + k * BINS), least)
     found = found.reshape(-1, BINS)
     rows, bins = np.nonzero(found == NONE)
     filled = found.copy()
@@ -175,6 +211,41 @@ def links_between(sets: list[np.ndarray], roots: np.ndarray, percent: int) -> It
             has[own] = False
 
 
+def links_in_groups(node: np.ndarray, root: np.ndarray, content: pa.ChunkedArray, borders: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of similar lines that join all components (``root``) in which a group has such pairs.
+
+    Groups follow one another, cut at ``borders``. A line is cut into shingles once, however many groups it is in, and in
+    small groups only pairs whose bitmaps allow it are compared.
+    """
+    nodes, places, line = np.unique(node, return_index=True, return_inverse=True)
+    points, begins, ends = joined_points(content.take(pa.array(places)).to_pylist())
+    shingles, starts = shingles_of(points, begins, ends)
+    bits, size = bitmaps(shingles, starts), np.diff(np.append(starts, len(shingles)))
+    sets = distinct_parts(shingles, starts)
+    _, root = np.unique(root, return_inverse=True)
+    joined, compared, links = np.arange(root.max() + 1), set(), []
+    members = np.diff(borders)
+    left = np.repeat(borders[1:], members) - np.arange(len(node))
+    x, step = np.flatnonzero(np.repeat(members <= SMALL_GROUP, members)), 1
+    while len(x := x[left[x] > step]):
+        for part in np.array_split(x, len(x) // 100_000 + 1):
+            part = part[joined[root[part]] != joined[root[part + step]]]
+            a, b = line[part], line[part + step]
+            may = may_be_similar(bits[a], size[a], bits[b], size[b], percent)
+            for i, j, r, q in zip(*(c[may].tolist() for c in (a, b, root[part], root[part + step]))):
+                if joined[r] != joined[q] and (i, j) not in compared:
+                    compared.add((i, j))
+                    if are_similar(sets[i], sets[j], percent):
+                        links.append((i, j))
+                        joined[joined == joined[q]] = joined[r]
+        step += 1
+    for k in np.flatnonzero(members > SMALL_GROUP):
+        own = slice(borders[k], borders[k + 1])
+        held = line[own]
+        links += [(held[i], held[j]) for i, j in links_between([sets[i] for i in held], joined[root[own]], percent)]
+    return nodes[np.array(links, np.int64).reshape(-1, 2)]
+
+
 def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 80,
                          carry: Sequence[str] = ()) -> DataFrame:
     """Keep one line of every group of similar lines: doc_id, text, n_lines, n_removed for each row, and ``carry``.
@@ -234,10 +305,7 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                 nodes += [w["node"] for w in wanted]
                 lines += [own[w["line"]].strip() for w in wanted]
             if lines:
-                points = np.frombuffer("\n".join([*lines, ""]).encode("utf-32-le", "surrogatepass"), "<u4")
-                lengths = np.fromiter(map(len, lines), np.int64, len(lines))
-                begins = np.cumsum(lengths + 1) - lengths - 1
-                shingles, starts = shingles_of(points, begins, begins + lengths)
+                shingles, starts = shingles_of(*joined_points(lines))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(nodes, pa.int64()), pa.array(lines, pa.string()),
                      pa.array([b.tobytes() for b in bitmaps(shingles, starts)], pa.binary()),
@@ -252,12 +320,8 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, 3):
             pairs = list(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()))
-            sets, keep = shingle_sets(set(chain.from_iterable(pairs))), []
-            for x, y in pairs:
-                x, y = sets[x], sets[y]
-                close = 100 * min(len(x), len(y)) >= percent * max(len(x), len(y))
-                shared = len(np.intersect1d(x, y, assume_unique=True)) if close else 0
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            sets = shingle_sets(set(chain.from_iterable(pairs)))
+            keep = [are_similar(sets[x], sets[y], percent) for x, y in pairs]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -297,14 +361,16 @@ def remove_similar_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     def link_members(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("node", "ascending")])
-        key, node, root, links = table["key"].to_numpy(), table["node"].to_numpy(), table["root"].to_numpy(), []
+        key = table["key"].to_numpy()
         borders = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
-        for first, last in zip(borders[:-1], borders[1:]):
-            lines = table["content"].slice(first, last - first).to_pylist()
-            sets = shingle_sets(set(lines))
-            links += [(node[first + x], node[first + y]) for x, y in links_between([sets[k] for k in lines], root[first:last], percent)]
-        a, b = zip(*links) if links else ((), ())
-        return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        sizes = np.concatenate(([0], np.cumsum(pc.binary_length(table["content"]).to_numpy(), dtype=np.int64)))
+        links = [np.empty((0, 2), np.int64)]
+        for first, last in spans(sizes[borders], 1 << 22):
+            part = table.slice(borders[first], borders[last] - borders[first])
+            links.append(links_in_groups(part["node"].to_numpy(), part["root"].to_numpy(), part["content"],
+                                         borders[first:last + 1] - borders[first], percent))
+        a, b = np.concatenate(links).T
+        return pa.table([pa.array(a), pa.array(b)], ["a", "b"])
 
     def across(members: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket")

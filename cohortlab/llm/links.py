@@ -47,11 +47,15 @@ def groups_of(entries: DataFrame, may_link: Filter) -> DataFrame:
     def gather(table: pa.Table) -> pa.Table:
         key, node, rank, size = (np.concatenate(arrays(table[n], kind)) for n, kind in zip(("keys", "nodes", "ranks", "sizes"), KINDS))
         rank, size = (c if len(c) else np.zeros(len(key), np.int32) for c in (rank, size))
-        order = np.lexsort((node, rank, key))
+        # Most keys have one holder, so a plain sort finds the others before members are put in order.
+        order = np.argsort(key)
+        same = key[order[1:]] == key[order[:-1]]
+        order = order[np.concatenate(([False], same)) | np.concatenate((same, [False]))]
+        order = order[np.lexsort((node[order], rank[order], key[order]))]
         key, node, rank, size = key[order], node[order], rank[order], size[order]
-        new = np.concatenate(([True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])))
+        new = np.concatenate(([True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])))[:len(key)]
         key, node, rank, size = key[new], node[new], rank[new], size[new]
-        starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[:len(key)])
         members = np.diff(np.concatenate((starts, [len(key)])))
         first, members = np.repeat(starts, members), np.repeat(members, members)
         near = may_link(rank[first], size[first], rank, size) & (node != node[first])

@@ -39,11 +39,12 @@ def powers(base: int, n: int) -> np.ndarray:
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the 64 output bits."""
-    h = h ^ (h >> U64(32))
+    shifted = h >> U64(32)
+    h = h ^ shifted
     h *= U64(0xD6E8FEB86659FD93)
-    h ^= h >> U64(29)
+    h ^= np.right_shift(h, U64(29), out=shifted)
     h *= U64(0xBF58476D1CE4E5B9)
-    h ^= h >> U64(32)
+    h ^= np.right_shift(h, U64(32), out=shifted)
     return h
 
 

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from cohortlab.llm import line_dedup
 from cohortlab.llm.line_dedup import remove_similar_lines
 from tests.llm.test_shingle_join import plain_components
 
@@ -73,3 +77,14 @@ def test_lines_that_only_begin_alike_stay(table):
     lines = ["Your request was received. Quote this: " + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=16)) for _ in range(700)]
     docs = table([*enumerate(lines), (900, lines[5].replace("Your", "Youd"))])
     assert {r.doc_id: r.n_removed for r in remove_similar_lines(docs).collect() if r.n_removed} == {900: 1}
+
+
+def test_each_pair_is_compared_once_and_only_if_it_may_be_similar(monkeypatch):
+    """Two groups hold the same made-up lines: one, an edited copy and two others."""
+    draw, compared, plain = random.Random(5), [], line_dedup.are_similar
+    first, *others = ("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=90)) for _ in range(3))
+    lines = [first, first[:-1] + "!", *others]
+    monkeypatch.setattr(line_dedup, "are_similar", lambda *args: compared.append(args) or plain(*args))
+    nodes = np.array([11, 12, 13, 14] * 2)
+    links = line_dedup.links_in_groups(nodes, nodes, pa.chunked_array([lines * 2]), np.array([0, 4, 8]), 80)
+    assert links.tolist() == [[11, 12]] and len(compared) == 1
