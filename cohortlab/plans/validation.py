@@ -12,10 +12,11 @@ from cohortlab.operators import metrics as M
 from cohortlab.operators import model as T
 from cohortlab.operators.curate import VERSION_ORDER
 from cohortlab.plans.common import exams
-from cohortlab.plans.modeling import prepared_exams
-from cohortlab.session import fresh_dir, materialize
+from cohortlab.plans.modeling import split_exam_rows
+from cohortlab.session import even_shares, fresh_dir, materialize
 
 FOLDS = 5
+TEST_SIDE = -1
 CANDIDATES = {
     "forest": lambda: RandomForestClassifier(numTrees=20, seed=P.SPLIT_SEED),
     "logistic": lambda: LogisticRegression(),
@@ -47,6 +48,17 @@ def _tried(models: dict, rows: DataFrame) -> dict[str, tuple]:
     return {name: found.get(name, (0, 0, 0, 0, None)) for name in models}
 
 
+def folded_exams(spark: SparkSession, root: str) -> DataFrame:
+    """Each usable exam's ``features`` vector, ``label`` and ``fold`` (``TEST_SIDE`` on the test side), written once.
+
+    Every fit reads its rows several times, so each fold has a folder of its own, in equal shares for all cores.
+    """
+    usable = even_shares(split_exam_rows(spark, root).filter("usable").select("exam_id", "side", "bucket", *P.MEASURES), "exam_id")
+    fold = F.when(F.col("side") == "train", F.col("bucket") % FOLDS).otherwise(TEST_SIDE)
+    return materialize(spark, T.assembler(P.FEATURES).transform(usable)
+                       .select("features", F.col(P.LABEL).cast("double").alias("label"), fold.alias("fold")), "folded_exams", ["fold"])
+
+
 def select_classifier(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validate the candidates on the training side; refit, save and test the best one.
 
@@ -54,10 +66,8 @@ def select_classifier(spark: SparkSession, root: str, out_dir: str | None = None
     the test side lie below ``out_dir``.
     """
     out_dir = out_dir or fresh_dir(spark, "select_classifier")
-    usable = prepared_exams(spark, root).filter("usable").withColumn("label", F.col(P.LABEL).cast("double"))
-    rows = materialize(spark, T.assembler(P.FEATURES).transform(usable)
-                       .select("features", "label", "side", (F.col("bucket") % FOLDS).alias("fold")), "assembled_exams")
-    train = rows.filter("side = 'train'")
+    rows = folded_exams(spark, root)
+    train = rows.filter(F.col("fold") != TEST_SIDE)
     sizes = {r.fold: r["count"] for r in train.groupBy("fold").count().collect()}
     tried = {}
     for fold, n_valid in sorted(sizes.items()):
@@ -72,7 +82,7 @@ def select_classifier(spark: SparkSession, root: str, out_dir: str | None = None
     chosen = min(right, key=lambda name: (-right[name], name))
     if results:
         model = _ready(spark, CANDIDATES[chosen]().fit(train), f"{out_dir}/model")
-        counts = _tried({chosen: model}, rows.filter("side = 'test'"))[chosen]
+        counts = _tried({chosen: model}, rows.filter(F.col("fold") == TEST_SIDE))[chosen]
         spark.createDataFrame([(chosen, *counts)], f"candidate string, {COUNTS}") \
             .write.mode("overwrite").parquet(f"{out_dir}/test_counts")
     return spark.createDataFrame([(*r, r[0] == chosen) for r in results],

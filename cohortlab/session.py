@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job of the library relies on: UTC calendar arithmetic, adaptive
 # execution (partition coalescing and skew-join splitting), and no web UI.
@@ -77,16 +79,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, name: str, folders: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a Parquet table below the work root and return it read back.
 
     Used where a job reads the same derived rows in several passes: the rows
     are computed once, later passes scan only the columns they need, and the
-    written table cuts the lineage a retry would otherwise recompute.
+    written table cuts the lineage a retry would otherwise recompute. Passes that
+    filter by the columns ``folders`` read the folders they need only.
     """
     path = fresh_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("overwrite").partitionBy(*folders).parquet(path)
+    # A table in folders has no file to take the schema from when it is empty.
+    return (spark.read.schema(df.schema) if folders else spark.read).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -103,3 +107,17 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         return df
     return df.repartition(cores) if narrow else df
+
+
+def even_shares(df: DataFrame, key: str) -> DataFrame:
+    """``df`` in as many equal shares as the cluster has cores, dealt out by ``key``.
+
+    For tables that are read in many passes. Partitions cut by size are often one more than
+    there are cores, and then the others wait for the last one in every pass.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return df
+    # Dealt out by the key itself, rows already grouped by it would stay in the partitions they have.
+    return df.repartition(cores, F.xxhash64(key))

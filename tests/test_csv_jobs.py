@@ -83,6 +83,20 @@ def test_classifier_selection(spark, small):
     assert spark.read.parquet(f"{out}/test_counts").first().candidate in chosen
 
 
+def test_folds_are_read_alone_and_in_equal_shares(spark, small):
+    rows = validation.folded_exams(spark, small)
+    assert {r.fold for r in rows.select("fold").distinct().collect()} == {validation.TEST_SIDE, *range(validation.FOLDS)}
+    others = rows.filter(F.col("fold") != validation.TEST_SIDE).filter(F.col("fold") != 2)
+    assert "PartitionFilters: [isnotnull(fold" in others._jdf.queryExecution().toString()
+    shares = [r["count"] for r in others.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == spark.sparkContext.defaultParallelism and max(shares) < 1.5 * sum(shares) / len(shares)
+
+
+def test_classifier_selection_without_exams(spark, small, tmp_path):
+    spark.read.parquet(f"{small}/exams.parquet").limit(0).write.parquet(f"{tmp_path}/exams.parquet")
+    assert validation.select_classifier(spark, str(tmp_path)).collect() == []
+
+
 def test_backtest_by_quarter(spark, small):
     rows = sorted(validation.backtest_tree_quarterly(spark, small).collect())
     assert len(rows) >= 10 and all(r.tp + r.fp + r.tn + r.fn == r.n_test for r in rows)
