@@ -11,11 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlab import presets as P
+from cohortlab.functions.joins import bounded_broadcast
 from cohortlab.functions.keys import MICROS_PER_DAY, normalise_site, utc_date
 from cohortlab.operators.curate import latest_per_key
 from cohortlab.operators.model import score_with_stored_trees, stored_trees
@@ -119,8 +121,8 @@ def extract_stream(spark: SparkSession, source: str, schema: StructType, paths:
                    max_files: int | None = MAX_FILES) -> None:
     """Type landed CSV lines as they arrive, using each file's header even when it came in an earlier batch.
 
-    Headers seen so far are kept in a table of their own, and each batch joins
-    only the headers of the files it holds. Lines whose file header has not
+    Headers seen so far are kept in a table of their own. Those of the files that a
+    batch holds are looked up once, and its lines are classified once. Lines whose file header has not
     arrived yet wait in a pending table and are retried with the next batch,
     so no line is typed without its header. Each batch lists the lines that still wait
     as rejected; once their header lands, they are typed and leave that list.
@@ -135,14 +137,21 @@ def extract_stream(spark: SparkSession, source: str, schema: StructType, paths:
             lines = lines.unionByName(waiting.select("file_name", "line_no", "line"))
         X.header_rows(lines, columns).write.mode("overwrite").parquet(U.partition_path(headers, batch_id))
         files = lines.select("file_name").distinct()
-        known = spark.read.parquet(headers).filter(F.col(U.BATCH_COL) <= batch_id).drop(U.BATCH_COL) \
-            .join(files, "file_name", "left_semi").dropDuplicates(["file_name"])
+        spark.read.parquet(headers).filter(F.col(U.BATCH_COL) <= batch_id).drop(U.BATCH_COL) \
+            .join(files, "file_name", "left_semi").dropDuplicates(["file_name"]) \
+            .write.mode("overwrite").parquet(paths.table("batch_headers"))
+        known = bounded_broadcast(spark.read.parquet(paths.table("batch_headers")))
         ready = lines.join(known.select("file_name"), "file_name", "left_semi")
         lines.join(known.select("file_name"), "file_name", "left_anti") \
             .write.mode("overwrite").parquet(U.partition_path(pending, batch_id))
-        classified = X.classify_lines(ready, columns, decimal_columns, known)
-        X.accepted_rows(classified, columns).write.mode("overwrite").parquet(U.partition_path(typed, batch_id))
-        X.rejected_rows(classified).write.mode("overwrite").parquet(U.partition_path(quarantine, batch_id))
+        # Both tables below come from the same lines. Kept on disk, as a batch may be larger than memory.
+        classified = X.classify_lines(ready, columns, decimal_columns, known) \
+            .select("file_name", "line_no", "line", "status", "reason", *columns).persist(StorageLevel.DISK_ONLY)
+        try:
+            X.accepted_rows(classified, columns).write.mode("overwrite").parquet(U.partition_path(typed, batch_id))
+            X.rejected_rows(classified).write.mode("overwrite").parquet(U.partition_path(quarantine, batch_id))
+        finally:
+            classified.unpersist()
         spark.read.parquet(U.partition_path(pending, batch_id)) \
             .select("file_name", "line_no", F.lit("bad_header").alias("reason"), "line") \
             .write.mode("overwrite").parquet(paths.table("without_header"))

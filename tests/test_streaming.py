@@ -78,6 +78,26 @@ def test_extract_stream_waits_for_a_late_header(spark, tmp_path):
     assert typed == [(f, 2), (f, 4)] and rejected == [(3, "bad_value")]
 
 
+def test_each_line_is_classified_once(spark, tmp_path, monkeypatch):
+    # Made-up extract lines: a repeated one, an empty one and, in file g, no valid header.
+    lines = [(1, "f", 1, ",".join(P.MEASURES), BASE), (2, "f", 2, "52,1,2,131,248,0,1,163,0,1.4,2,1,2,1", BASE),
+             (3, "f", 2, "52,1,2,131,248,0,1,163,0,1.4,2,1,2,1", BASE), (4, "f", 3, "", BASE), (5, "f", 4, "52,1", BASE),
+             (6, "g", 1, "age", BASE), (7, "g", 2, None, BASE), (8, None, 2, "52,1", BASE)]
+    landing, paths = str(tmp_path / "landing"), J.StreamPaths(str(tmp_path / "ck"), str(tmp_path / "tables"))
+    _land(spark, lines, LINE_SCHEMA, f"{landing}/b0")
+    kept = []
+    for name in ("accepted_rows", "rejected_rows"):
+        def spy(classified, *columns, real=getattr(X, name)):
+            kept.append(classified.storageLevel.useDisk)
+            return real(classified, *columns)
+        monkeypatch.setattr(X, name, spy)
+    J.extract_stream(spark, f"{landing}/*", spark.createDataFrame([], LINE_SCHEMA).schema, paths)
+    assert kept == [True, True] and spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert [(r.file_name, r.line_no) for r in J.streamed_measurements(spark, paths).collect()] == [("f", 2), ("f", 2)]
+    rejected = {(r.file_name, r.line_no, r.reason) for r in J.streamed_rejects(spark, paths).collect()}
+    assert rejected == {("f", 4, "field_count"), ("g", 1, "bad_header"), ("g", 2, "bad_header"), (None, 2, "bad_header")}
+
+
 def test_stream_scores_keep_the_current_version(spark, tmp_path):
     # A made-up one-split tree and two versions of one exam arriving newest first.
     trees = spark.createDataFrame(
