@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -265,8 +265,10 @@ def run_stream_job(spark: SparkSession, job: str, source: str, tables: str, chec
     start(spark, source, schema, *([spark.read.parquet(needed[job])] if job in needed else []), paths)
     if job not in DERIVED:
         return read(spark, paths).count()
-    read(spark, paths).write.mode("overwrite").parquet(paths.table("result"))
-    return spark.read.parquet(paths.table("result")).count()
+    written = Observation()
+    read(spark, paths).observe(written, F.count(F.lit(1)).alias("rows")) \
+        .write.mode("overwrite").parquet(paths.table("result"))
+    return written.get["rows"]
 
 
 def compact_curated(spark: SparkSession, paths: StreamPaths, snapshot: str, expected: DataFrame | None = None) -> DataFrame:

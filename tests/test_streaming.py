@@ -182,6 +182,15 @@ def test_outcome_counts_are_written(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(f"{tables}/result").collect()] == [("CLN-101", 0, 2)]
 
 
+def test_results_are_counted_as_they_are_written(spark, tmp_path, monkeypatch):
+    # Made-up deliveries: none at first, then two exams, one of them twice.
+    landing, ends = str(tmp_path / "landing"), (str(tmp_path / "tables"), str(tmp_path / "ck"))
+    monkeypatch.setattr(type(spark.range(1)), "count", lambda table: pytest.fail("the result is read again"))
+    for i, rows in enumerate(([], [(1, 1, BASE, None, 0, 200), (1, 1, BASE, None, 0, 200), (2, 1, BASE, "CLN-101", None, 0)])):
+        _land(spark, rows, EXAM_SCHEMA, f"{landing}/b{i}")
+        assert J.run_stream_job(spark, "curate_exams", f"{landing}/*", *ends) == (0, 2)[i]
+
+
 def test_each_silence_is_reported_once(spark, tmp_path):
     # Made-up deliveries by day: clinic 101 pauses for exactly 14 days, then longer; 102 stops for good; 103 never delivers.
     days = [(0, "CLN-101"), (1, " cln102"), (14, "CLN-101"), (15, "CLN-999"), (16, None), (28.5, "CLN-101"), (29, "CLN-101"), (40, "elsewhere"),
