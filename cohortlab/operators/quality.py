quarantine_summary: count violations and clinic totals in one pass

Symptom: The exams with their broken rules were read and worked out twice, once for the violations and once for each clinic's total.
Evidence: On 0.07 GB the query read 257 MB of shuffled data but had written only 180 MB; two stages each went through the same 1.6 million rows.
Fix: One aggregation counts both, and a window over each clinic's few counts puts the total beside them, in place of a join of the counts with themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 337 s, shuffle 1.80 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 382 -> 281 MB; at 6 GB of input CPU 1728 -> 1244 s, shuffle 10.81 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.93 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 436 -> 504 MB; with hot keys, at 1 GB of input CPU 411 -> 548 s, shuffle 1.76 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 639 -> 404 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.functions.joins import bounded_broadcast
@@ -101,15 +101,14 @@ def violation_summary(checked: DataFrame) -> DataFrame:
     """Per (site, rule): exams breaking it, all exams at the site and the share affected, in one pass.
 
     Every exam contributes one row per broken rule plus one site-total row
-    (rule null); a single aggregation counts both, and the small per-site
-    totals are then matched to the per-rule counts.
+    (rule null); a single aggregation counts both, and a window over the few
+    counts of each site puts its total beside them.
     """
     tagged = F.concat(F.array(F.lit(None).cast("string")), F.transform("broken", lambda b: b["rule"]))
     counts = checked.select("site_norm", F.explode(tagged).alias("rule")) \
         .groupBy(F.col("site_norm").alias("site"), "rule").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.filter(F.col("rule").isNull()).select(F.col("site").alias("_site"), F.col("n").alias("n_exams"))
-    per_rule = counts.filter(F.col("rule").isNotNull())
-    return per_rule.join(totals, per_rule["site"].eqNullSafe(totals["_site"]), "left").select(
+    total = F.max(F.when(F.col("rule").isNull(), F.col("n"))).over(Window.partitionBy("site"))
+    return counts.withColumn("n_exams", total).filter(F.col("rule").isNotNull()).select(
         "site", "rule", F.col("n").alias("n_violations"), "n_exams",
         safe_ratio(F.col("n"), F.col("n_exams")).alias("share"))
 

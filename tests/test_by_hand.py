@@ -85,6 +85,21 @@ def test_rules_and_their_summary(spark):
     assert summary[("CLN-101", "null_x")] == (1, 2, 0.5) and summary[("CLN-999", "range_x")] == (1, 1, 1.0) and len(summary) == 4
 
 
+def test_summary_of_repeated_and_empty_exams(spark):
+    # No clinic code, an empty one, no patient, and an exam that comes twice.
+    exams = spark.createDataFrame([(1, 10, None, None), (1, 10, None, None), (2, None, "", 1.0), (3, 10, None, 1.0)],
+                                  "exam_id int, patient_id int, site_code string, x double")
+    sites, registry = spark.createDataFrame([("CLN-101",)], "site_code string"), spark.createDataFrame([(10,)], "patient_id int")
+
+    def summary(exams):
+        checked = Q.with_broken_rules(exams, sites, registry, ["x"], {"x": (0, 9)})
+        return {(r.site, r.rule): (r.n_violations, r.n_exams) for r in Q.violation_summary(checked).collect()}
+
+    assert summary(exams) == {(None, "null_x"): (2, 3), (None, "unknown_site"): (3, 3),
+                              ("", "unknown_site"): (1, 1), ("", "unknown_patient"): (1, 1)}
+    assert summary(exams.limit(0)) == {}
+
+
 def test_pair_grid_cells(spark):
     rows = [(0, 0, 5), (10, 1, 5), (10, 1, None), (5, 0, 5)]
     cells = D.pair_grid(spark.createDataFrame(rows, "a int, b int, c int"), ["a", "b", "c"], 10).collect()

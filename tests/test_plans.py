@@ -48,6 +48,11 @@ def test_projection_and_filters_reach_the_scan(spark, small):
     assert "EqualTo(prediction,1.0)" in plan
 
 
+def test_violations_and_site_totals_are_counted_in_one_pass(spark, small):
+    plan = plan_text(clinical.quarantine_summary(spark, small))
+    assert plan.count("Generate explode") == 1
+
+
 def test_aggregates_combine_map_side(spark, small):
     plan = plan_text(exploration.frequency_one_scan(spark, small))
     assert "partial_count" in plan
