quarantine_summary: check values before exams move to their patients

Symptom: To find unregistered patients, the query moved all 14 measured values of every exam, though it only needs the rules that they break.
Evidence: On 0.07 GB this shuffle wrote 74 MB, most of it values that no later step read.
Fix: Values are checked, and the clinic looked up, before the join with the patient registry.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 337 s, shuffle 1.80 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 382 -> 281 MB; at 6 GB of input CPU 1728 -> 1244 s, shuffle 10.81 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.93 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 436 -> 504 MB; with hot keys, at 1 GB of input CPU 411 -> 548 s, shuffle 1.76 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 639 -> 404 MB.

@@ -32,11 +32,10 @@ def registered_patients(registry: DataFrame) -> DataFrame:
 def with_reference_flags(exams: DataFrame, sites: DataFrame, registry: DataFrame) -> DataFrame:
     """Add ``site_norm``, ``missing_site`` (null or unknown code) and ``missing_patient``."""
     df = exams.withColumn("site_norm", normalise_site("site_code"))
-    df = df.join(known_sites(sites), F.col("site_norm") == F.col("_known_site"), "left")
+    df = df.join(known_sites(sites), F.col("site_norm") == F.col("_known_site"), "left") \
+           .withColumn("missing_site", F.col("_known_site").isNull()).drop("_known_site")
     df = df.join(registered_patients(registry), F.col("patient_id") == F.col("_reg_patient"), "left")
-    return df.withColumn("missing_site", F.col("_known_site").isNull()) \
-             .withColumn("missing_patient", F.col("_reg_patient").isNull()) \
-             .drop("_known_site", "_reg_patient")
+    return df.withColumn("missing_patient", F.col("_reg_patient").isNull()).drop("_reg_patient")
 
 
 def orphans(exams: DataFrame, sites: DataFrame, registry: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def _as_text(c: Column) -> Column:
     return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
 
 
-def _broken_rules(flagged: DataFrame, columns: list[str], ranges: Mapping[str, tuple]):
+def _broken_value_rules(columns: list[str], ranges: Mapping[str, tuple]) -> Column:
     checks = []
     for c in columns:
         v = F.col(c)
@@ -62,23 +61,29 @@ def _broken_rules(flagged: DataFrame, columns: list[str], ranges: Mapping[str, t
         lo, hi = ranges[c]
         checks.append(F.when(v.isNotNull() & ((v < F.lit(lo)) | (v > F.lit(hi))),
                              F.struct(F.lit(f"range_{c}").alias("rule"), _as_text(v).alias("value_text"))))
-    checks.append(F.when(F.col("missing_site"), F.struct(F.lit("unknown_site").alias("rule"),
-                                                         F.col("site_norm").alias("value_text"))))
-    checks.append(F.when(F.col("missing_patient"), F.struct(F.lit("unknown_patient").alias("rule"),
-                                                            _as_text(F.col("patient_id")).alias("value_text"))))
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
+def _broken_reference_rules() -> Column:
+    site = F.when(F.col("missing_site"), F.struct(F.lit("unknown_site").alias("rule"), F.col("site_norm").alias("value_text")))
+    patient = F.when(F.col("missing_patient"), F.struct(F.lit("unknown_patient").alias("rule"),
+                                                        _as_text(F.col("patient_id")).alias("value_text")))
+    return F.filter(F.array(site, patient), lambda x: x.isNotNull())
+
+
 def with_broken_rules(exams: DataFrame, sites: DataFrame, registry: DataFrame,
                       columns: list[str], ranges: Mapping[str, tuple]) -> DataFrame:
     """Every exam with ``site_norm`` and ``broken``, the array of (rule, value_text) it violates.
 
     Rules: ``null_<col>``, ``range_<col>`` (outside the inclusive range),
     ``unknown_site`` and ``unknown_patient``. Violations, clean exams and the
-    quarantine are all read off this one table.
+    quarantine are all read off this one table. Values are checked before the exams
+    move to their patients, so readers that need no values move none.
     """
-    flagged = with_reference_flags(exams, sites, registry)
-    return flagged.withColumn("broken", _broken_rules(flagged, columns, ranges)).drop("missing_site", "missing_patient")
+    checked = exams.withColumn("_broken_values", _broken_value_rules(columns, ranges))
+    flagged = with_reference_flags(checked, sites, registry)
+    return flagged.withColumn("broken", F.concat("_broken_values", _broken_reference_rules())) \
+        .drop("_broken_values", "missing_site", "missing_patient")
 
 
 def violations(checked: DataFrame) -> DataFrame:

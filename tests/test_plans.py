@@ -53,6 +53,11 @@ def test_violations_and_site_totals_are_counted_in_one_pass(spark, small):
     assert plan.count("Generate explode") == 1
 
 
+def test_values_are_checked_before_exams_move_to_their_patients(spark, small):
+    plan = plan_text(clinical.quarantine_summary(spark, small))
+    assert plan.index("Join [patient_id") < plan.index("null_age")
+
+
 def test_aggregates_combine_map_side(spark, small):
     plan = plan_text(exploration.frequency_one_scan(spark, small))
     assert "partial_count" in plan
