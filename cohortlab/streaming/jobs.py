@@ -271,6 +271,17 @@ def run_stream_job(spark: SparkSession, job: str, source: str, tables: str, chec
     return written.get["rows"]
 
 
+def differing_exams(snapshot: DataFrame, other: DataFrame) -> DataFrame:
+    """Exams that ``other`` doesn't hold just as ``snapshot`` does, which has each exam once.
+
+    Rows meet by exam. Curated exams already lie that way once their newest versions are found, so only the snapshot moves.
+    """
+    ours = snapshot.select(*EXAM_KEY, F.struct("*").alias("_ours"))
+    theirs = other.groupBy(*EXAM_KEY).agg(F.first(F.struct("*")).alias("_theirs"), F.count(F.lit(1)).alias("_times"))
+    same = F.col("_ours").eqNullSafe(F.col("_theirs")) & (F.col("_times") == 1)
+    return theirs.join(ours, EXAM_KEY, "full_outer").filter(~F.coalesce(same, F.lit(False)))
+
+
 def compact_curated(spark: SparkSession, paths: StreamPaths, snapshot: str, expected: DataFrame | None = None) -> DataFrame:
     """Fold the curated table's batches into one snapshot and return it.
 
@@ -278,8 +289,7 @@ def compact_curated(spark: SparkSession, paths: StreamPaths, snapshot: str, expe
     """
     U.compact(spark, paths.table("curated_exams"), snapshot, EXAM_KEY, EXAM_VERSION)
     folded = spark.read.parquet(snapshot)
-    if expected is not None:
-        expected = expected.select(folded.columns)
+    if expected is not None and not differing_exams(folded, expected := expected.select(folded.columns)).isEmpty():
         # Every distinct row once, with how many times more the snapshot holds it: both sides are read and moved once.
         sides = folded.withColumn("_times", F.lit(1)).union(expected.withColumn("_times", F.lit(-1)))
         surplus = sides.groupBy(*folded.columns).agg(F.sum("_times").alias("_times"))

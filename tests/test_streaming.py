@@ -6,6 +6,7 @@ import datetime
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab import presets as P
 from cohortlab.operators.curate import current_exams
@@ -226,3 +227,15 @@ def test_compaction_counts_differing_rows(spark, tmp_path):
     other = spark.createDataFrame([rows[0], rows[0], (*rows[1][:5], 211)], EXAM_SCHEMA)
     with pytest.raises(ValueError, match="^4 rows"):
         J.compact_curated(spark, paths, str(tmp_path / "other"), other)
+
+
+def test_snapshot_is_compared_where_curated_exams_lie(spark):
+    # Made-up exams, among them one without a clinic and an older version.
+    rows = [(1, 1, BASE, "CLN-101", 0, 200), (1, 2, BASE, "CLN-101", 1, 200), (2, 1, BASE, None, None, 210)]
+    deliveries = spark.createDataFrame(rows, EXAM_SCHEMA)
+    snapshot, current = spark.createDataFrame(rows[1:], EXAM_SCHEMA), current_exams(deliveries)
+    differing = J.differing_exams(snapshot, current)
+    assert differing._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert differing.isEmpty()
+    for other in (deliveries, current.union(current), current.limit(1), current.withColumn("site_code", F.lit("CLN-101"))):
+        assert not J.differing_exams(snapshot, other).isEmpty()
